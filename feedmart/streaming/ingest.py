@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from feedmart.plans.catalog import create_table, session_setting
+from feedmart.plans.catalog import create_table, insert
 from feedmart.plans.runs import STEP_JSON_TO_CSV, logged_run
 from feedmart.plans.stages import validate_filedate
 from feedmart.schemas import RAW_SCHEMA
 from feedmart.sources.feed import feed_listings, files_to_lines
-from pyspark.sql.types import StringType, StructField, StructType
 
 INGEST_SCHEMA = StructType(RAW_SCHEMA.fields + [StructField("file_name", StringType())])
 
@@ -65,9 +65,9 @@ def ingest_new(
     target_cols = spark.table(table).columns
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # The batch belongs to the stream's own session; insert() sets the overwrite mode there.
         rows = feed_listings(files_to_lines(batch), default_date)
-        with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            rows.select(*target_cols).write.insertInto(table, overwrite=True)
+        insert(rows.select(*target_cols), table, mode="dynamic")
 
     def run() -> None:
         stream = feed_file_stream(spark, landing, archive)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.operators.history import latest_rows
-from feedmart.plans.catalog import session_setting
 from feedmart.schemas import LOADED_COLUMNS
 from feedmart.workspace import path_exists
 
@@ -37,8 +36,12 @@ def merge_snapshot(
     else:
         combined = new_rows
     merged = latest_rows(combined.drop("bucket")).withColumn("bucket", bucket_of(buckets=buckets))
-    with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(path)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(path)
+    )
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
