@@ -25,6 +25,17 @@ def medium(data_root: str) -> str:
     return os.path.join(data_root, "sf0.01")
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def folder(request, data_root: str) -> str:
+    """Each folder of delivered tables that the comparison tests run over."""
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        path = os.path.join(os.path.dirname(data_root.rstrip("/")), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
