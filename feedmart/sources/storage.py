@@ -17,7 +17,8 @@ from feedmart.schemas import RAW_SCHEMA, listing_schema
 
 # Tab-separated text that round-trips every value: NULL is \N, '' is written quoted,
 # values holding tabs, newlines or quotes are quoted with doubled quotes, and no
-# padding is trimmed. Reading needs multiLine for values holding newlines.
+# padding is trimmed. Reading needs multiLine for values holding newlines, and a fixed
+# line separator so carriage returns inside values are kept as they are.
 TSV_WRITE_OPTIONS = {
     "sep": "\t",
     "header": "false",
@@ -27,6 +28,7 @@ TSV_WRITE_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "lineSep": "\n",
     "encoding": "UTF-8",
 }
 TSV_READ_OPTIONS = {
@@ -39,6 +41,7 @@ TSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
+    "lineSep": "\n",
     "mode": "PERMISSIVE",
     "encoding": "UTF-8",
 }
