@@ -168,9 +168,10 @@ def summary_historical_load(
     spark: SparkSession, folder: str, at: dt.datetime | str = LOAD_TIME, user: str = LOAD_USER
 ) -> DataFrame:
     """Stage three, historical mode: replace the whole ORC summary; the run is logged."""
-    tables = _loaded_tables(spark, folder, "summary_historical")
+    tables = fresh_tables(spark, "summary_historical")
+    listings, dim = src.listing_rows(spark, folder), src.country_codes(spark, folder)
     with logged_run(spark, tables.run_log_table, STEP_LOAD_SUMMARY):
-        return load_summary(spark, tables, at=at, user=user)
+        return load_summary(spark, tables, at=at, user=user, raw=listings, dim=dim)
 
 
 def summary_historical_as_coded(
@@ -178,14 +179,15 @@ def summary_historical_as_coded(
 ) -> DataFrame:
     """Stage three as the original SQL behaves: append the rows (no cuisine filter, only
     NULLs filled), then rewrite the whole table as its distinct rows."""
-    tables = _loaded_tables(spark, folder, "summary_as_coded")
+    tables = fresh_tables(spark, "summary_as_coded")
+    parts = ["p_filedate", "p_country_name"]
     rows = build_summary(
-        spark.table(tables.raw_table), spark.table(tables.dim_table), "as_coded", at, user
+        src.listing_rows(spark, folder), src.country_codes(spark, folder), "as_coded", at, user,
+        distinct=False,
     )
     with logged_run(spark, tables.run_log_table, STEP_LOAD_SUMMARY):
-        insert(rows, tables.summary_table, mode="append", partition_cols=["p_filedate", "p_country_name"])
-        stored = spark.table(tables.summary_table)
-        insert(dedupe(stored), tables.summary_table, mode="dynamic", partition_cols=["p_filedate", "p_country_name"])
+        insert(rows, tables.summary_table, mode="append", partition_cols=parts)
+        insert(dedupe(spark.table(tables.summary_table)), tables.summary_table, mode="dynamic", partition_cols=parts)
     return spark.table(tables.summary_table)
 
 
@@ -199,9 +201,12 @@ def summary_manual_load(
 ) -> DataFrame:
     """Stage three, manual mode: rebuild only the (filedate, country) summary partition."""
     day = validate_filedate(filedate)
-    tables = _loaded_tables(spark, folder, "summary_manual")
+    tables = fresh_tables(spark, "summary_manual")
+    listings, dim = src.listing_rows(spark, folder), src.country_codes(spark, folder)
     with logged_run(spark, tables.run_log_table, STEP_LOAD_SUMMARY):
-        return load_summary(spark, tables, filedate=day, country=country, at=at, user=user)
+        return load_summary(
+            spark, tables, filedate=day, country=country, at=at, user=user, raw=listings, dim=dim
+        )
 
 
 def summary_repeat_load_dedupe(
@@ -214,8 +219,8 @@ def summary_repeat_load_dedupe(
 ) -> DataFrame:
     """Load the summary twice, then rewrite it in place keeping one row per content with
     the first load's audit values."""
-    tables = _loaded_tables(spark, folder, "summary_repeat")
-    raw, dim = spark.table(tables.raw_table), spark.table(tables.dim_table)
+    tables = fresh_tables(spark, "summary_repeat")
+    raw, dim = src.listing_rows(spark, folder), src.country_codes(spark, folder)
     parts = ["p_filedate", "p_country_name"]
     insert(build_summary(raw, dim, "spec", at, user), tables.summary_table, "append", parts)
     insert(build_summary(raw, dim, "spec", later_at, later_user), tables.summary_table, "append", parts)
@@ -581,6 +586,7 @@ def feed_to_flat_export(spark: SparkSession, folder: str, run_date: int = RUN_DA
             src.feed_lines(spark, folder),
             day,
             f"{root}/exports",
+            f"{root}/parsed",
             quarantine_path=f"{root}/quarantine",
             archive_path=f"{root}/archive",
         )

@@ -50,13 +50,15 @@ def build_summary(
     at: dt.datetime | str | None = None,
     user: str | None = None,
     broadcast_limit_rows: int = BROADCAST_LIMIT_ROWS,
+    distinct: bool = True,
 ) -> DataFrame:
     """The summary rows of every file date and country.
 
     spec:     drop blank cuisines, join, classify, fill NULL and blank text with 'NA',
               stamp, lay out, remove repeated rows.
     as_coded: join, classify, fill only NULLs, stamp, lay out, remove repeated rows.
-    Classification always reads the delivered values, before any fill.
+    Classification always reads the delivered values, before any fill. With
+    `distinct=False` repeated rows are kept (for loads that deduplicate the stored table).
     """
     if rules not in RULE_SETS:
         raise ValueError(f"rules must be one of {RULE_SETS}, not {rules!r}")
@@ -66,7 +68,8 @@ def build_summary(
     joined = with_classes(with_country(rows, dim, broadcast_limit_rows))
     fill = fill_blanks if rules == "spec" else fill_nulls
     filled = fill(joined, STRING_COLUMNS + ["country"])
-    return dedupe(to_summary_layout(with_audit(filled, at, user)))
+    laid_out = to_summary_layout(with_audit(filled, at, user))
+    return dedupe(laid_out) if distinct else laid_out
 
 
 def repeat_load_dedupe(summary: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from feedmart.plans.runs import STEP_JSON_TO_CSV, STEP_LOAD_RAW, STEP_LOAD_SUMMA
 from feedmart.plans.stages import exports_to_raw, feed_to_export, load_summary, validate_filedate
 from feedmart.schemas import DIM_COUNTRY_SCHEMA
 from feedmart.sources.feed import read_feed_lines
+from feedmart.workspace import scratch_path
 
 
 @dataclass(frozen=True)
@@ -25,6 +26,7 @@ class RunConfig:
     run_date: int
     quarantine_path: str | None = None
     archive_path: str | None = None
+    staging_path: str | None = None
     at: dt.datetime | str | None = None
     user: str | None = None
     rules: str = "spec"
@@ -63,6 +65,7 @@ def run_pipeline(
                 read_feed_lines(spark, config.landing),
                 config.run_date,
                 config.export_root,
+                config.staging_path or scratch_path(spark, "stage_one"),
                 config.quarantine_path,
                 config.archive_path,
             )

@@ -20,7 +20,7 @@ from feedmart.operators.summary import build_summary
 from feedmart.plans.catalog import Tables, insert
 from feedmart.schemas import RAW_COLUMNS, SUMMARY_COLUMNS
 from feedmart.sources.export import loadable_rows
-from feedmart.sources.feed import feed_listings, rejected_lines
+from feedmart.sources.feed import parse_feed
 from feedmart.sources.storage import export_by_date, read_dated_export
 
 
@@ -40,20 +40,29 @@ def feed_to_export(
     lines: DataFrame,
     run_date: int,
     export_root: str,
+    staging_path: str,
     quarantine_path: str | None = None,
     archive_path: str | None = None,
 ) -> DataFrame:
     """Stage one: flatten feed lines and publish one headerless TSV export per file date.
 
-    Returns the flat rows (20 listing columns, filedate, file_name) as a lazy plan.
-    Rejected lines, with file, line number, reason and full text, are appended to
-    `quarantine_path`; the processed lines are appended to `archive_path`.
+    The lines are parsed once into `staging_path` (listing rows and rejected lines
+    together); the exports, the quarantine and the returned rows all read that table.
+    Returns the flat rows (20 listing columns, filedate, file_name). Rejected lines, with
+    file, line number, reason and full text, are appended to `quarantine_path`; the
+    processed lines are appended to `archive_path`.
     """
     run_date = validate_filedate(run_date)
-    rows = feed_listings(lines, run_date)
+    spark = lines.sparkSession
+    parse_feed(lines, run_date).write.partitionBy("kind").parquet(staging_path)
+    staged = spark.read.parquet(staging_path)
+    rows = staged.where(F.col("kind") == "listing").select(*RAW_COLUMNS, "file_name")
     export_by_date(rows, export_root)
     if quarantine_path:
-        rejected_lines(lines).write.mode("append").parquet(quarantine_path)
+        rejected = staged.where(F.col("kind") == "rejected")
+        rejected.select("file_name", "line_no", "reason", "body").write.mode("append").parquet(
+            quarantine_path
+        )
     if archive_path:
         lines.where(F.col("file_name").endswith(".json")).write.mode("append").partitionBy(
             "file_name"
@@ -84,18 +93,21 @@ def load_summary(
     rules: str = "spec",
     at: dt.datetime | str | None = None,
     user: str | None = None,
+    raw: DataFrame | None = None,
+    dim: DataFrame | None = None,
 ) -> DataFrame:
     """Stage three. With neither filter: build every date and country and replace the table.
 
     With a date and a country name: rebuild only that (p_filedate, p_country_name)
     partition, emptying it when the slice has no rows, and leave the others untouched.
     The date is validated before anything runs; the name is matched exactly, before
-    any 'NA' fill. Returns the stored rows of the slice loaded.
+    any 'NA' fill. `raw` and `dim` default to the raw and dimension tables. Returns the
+    stored rows of the slice loaded.
     """
     if (filedate is None) != (country is None):
         raise ValueError("give both a file date and a country name, or neither")
-    raw = spark.table(tables.raw_table)
-    dim = spark.table(tables.dim_table)
+    raw = spark.table(tables.raw_table) if raw is None else raw
+    dim = spark.table(tables.dim_table) if dim is None else dim
     if filedate is None:
         summary = build_summary(raw, dim, rules=rules, at=at, user=user)
         insert(summary, tables.summary_table, mode="replace", partition_cols=["p_filedate", "p_country_name"])

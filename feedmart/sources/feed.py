@@ -191,6 +191,42 @@ def feed_listings(lines: DataFrame, run_date: int, keep: tuple[str, ...] = ()) -
     )
 
 
+def parse_feed(lines: DataFrame, run_date: int) -> DataFrame:
+    """One parse of the .json lines giving both flat listing rows and rejected lines.
+
+    kind is 'listing' for a restaurant element (20 listing columns, filedate, file_name,
+    line_no) and 'rejected' for a line that gives no page (file_name, line_no, reason and
+    the line's text). The text is carried only for rejected lines, so a long array line is
+    not copied once per restaurant.
+    """
+    parsed = with_pages(only_json_files(lines))
+    reason = F.when(F.col("pages").isNull(), rejection_reason("body"))
+    pages = parsed.select(
+        "file_name",
+        "line_no",
+        reason.alias("reason"),
+        F.when(F.col("pages").isNull(), F.col("body")).alias("body"),
+        F.posexplode_outer("pages").alias("page_index", "page"),
+    ).where(F.col("reason").isNotNull() | F.col("page_index").isNotNull())
+    records = pages.select(
+        "file_name",
+        "line_no",
+        "reason",
+        "body",
+        F.posexplode_outer("page.restaurants").alias("position", "element"),
+    ).where(F.col("reason").isNotNull() | F.col("position").isNotNull())
+    restaurant = F.col("element.restaurant").cast(RECORD_DDL)
+    return records.select(
+        F.when(F.col("reason").isNull(), F.lit("listing")).otherwise(F.lit("rejected")).alias("kind"),
+        *flatten_columns(restaurant),
+        source_filedate("file_name", run_date).alias("filedate"),
+        "file_name",
+        "line_no",
+        "reason",
+        "body",
+    )
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Lines of .json files that give no page, with the reason and their full text."""
     parsed = with_pages(only_json_files(lines))

@@ -132,3 +132,19 @@ def test_feed_to_flat_export_dates(spark, folder, lines):
     for row in rows:
         assert row.filedate == ref.FEED_DATES.get(row.file_name, 20190701)
     assert len(rows) == sum(1 for _ in _records(lines))
+
+
+def test_stage_one_quarantine_and_exports(spark, folder, tmp_path):
+    from feedmart.plans.stages import feed_to_export
+    from feedmart.sources.feed import rejected_lines
+    from feedmart.sources.storage import read_dated_export
+
+    lines = src.feed_lines(spark, folder)
+    root = f"file://{tmp_path}"
+    rows = feed_to_export(lines, 20190701, f"{root}/exports", f"{root}/parsed", f"{root}/quarantine")
+    quarantined = spark.read.parquet(f"{root}/quarantine")
+    expected = rejected_lines(lines).select("file_name", "line_no", "reason", "body")
+    assert quarantined.exceptAll(expected).count() == 0 and expected.exceptAll(quarantined).count() == 0
+    exported = read_dated_export(spark, f"{root}/exports")
+    flat = rows.drop("file_name")
+    assert exported.exceptAll(flat).count() == 0 and flat.exceptAll(exported).count() == 0
