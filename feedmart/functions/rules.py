@@ -66,8 +66,15 @@ def rating_colour(
 
     A pair matching no band gives NULL, as the rule has no ELSE.
     """
-    value = as_decimal(rating)
-    text = _col(text)
+    return rating_colour_of(as_decimal(rating), _col(text), bands)
+
+
+def rating_colour_of(
+    value: Column,
+    text: Column,
+    bands: Sequence[tuple[str, str, str, str]] = RATING_BANDS,
+) -> Column:
+    """As `rating_colour`, for a rating already read as an exact decimal."""
     out = None
     for lo, hi, label, colour in bands:
         cond = _band(value, lo, hi) & (text == F.lit(label))

@@ -518,7 +518,7 @@ def feed_file_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per .json file: lines, pages, restaurants, empty pages and lines giving no page."""
     parsed = feed.with_pages(feed.only_json_files(src.feed_lines(spark, folder)))
     pages = F.col("pages")
-    n_pages = F.coalesce(F.size(pages), F.lit(0))
+    n_pages = F.when(pages.isNotNull(), F.size(pages)).otherwise(0)
     sizes = F.transform(pages, lambda p: F.coalesce(F.size(p.getField("restaurants")), F.lit(0)))
     empties = F.transform(
         pages, lambda p: F.when(F.coalesce(F.size(p.getField("restaurants")), F.lit(0)) <= 0, 1).otherwise(0)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from feedmart.functions.audit import with_audit
 from feedmart.functions.cleaning import fill_blanks, fill_nulls
-from feedmart.functions.rules import cuisine_class, rating_colour
+from feedmart.functions.numbers import as_decimal
+from feedmart.functions.rules import cuisine_class, rating_colour_of
 from feedmart.operators.dedupe import dedupe, dedupe_loads
 from feedmart.operators.filters import drop_blank
 from feedmart.operators.join import BROADCAST_LIMIT_ROWS, with_country
@@ -21,13 +22,17 @@ RULE_SETS = ("spec", "as_coded")
 
 
 def with_classes(df: DataFrame) -> DataFrame:
-    """Add `m_rating_colour` and `m_cuisines`, computed on the values as delivered."""
-    return df.withColumns(
+    """Add `m_rating_colour` and `m_cuisines`, computed on the values as delivered.
+
+    The rating is parsed once per row into a helper column that every band reads.
+    """
+    with_number = df.withColumn("_rating", as_decimal("aggregate_rating"))
+    return with_number.withColumns(
         {
-            "m_rating_colour": rating_colour("aggregate_rating", "rating_text"),
+            "m_rating_colour": rating_colour_of(F.col("_rating"), F.col("rating_text")),
             "m_cuisines": cuisine_class("cuisines"),
         }
-    )
+    ).drop("_rating")
 
 
 def to_summary_layout(df: DataFrame) -> DataFrame:

@@ -84,9 +84,11 @@ def with_pages(lines: DataFrame, body: str = "body") -> DataFrame:
     )
     one_array = F.try_element_at(F.col("_arr"), F.lit(1))
     pages = (
-        F.when(F.size(F.col("_obj")) == 1, F.col("_obj"))
+        F.when(F.col("_obj").isNotNull() & (F.size(F.col("_obj")) == 1), F.col("_obj"))
         .when(
-            (F.size(F.col("_arr")) == 1) & F.forall(one_array, lambda p: p.isNotNull()),
+            F.col("_arr").isNotNull()
+            & (F.size(F.col("_arr")) == 1)
+            & F.forall(one_array, lambda p: p.isNotNull()),
             one_array,
         )
     )
@@ -113,7 +115,8 @@ def explode_pages(lines_with_pages: DataFrame, keep: tuple[str, ...] = ()) -> Da
 
 def restaurant_count(page: Column | str = "page") -> Column:
     """Length of the page's restaurants array; 0 for [], NULL when missing or NULL."""
-    return F.size(_col(page).getField("restaurants")).try_cast("int")
+    rest = _col(page).getField("restaurants")
+    return F.when(rest.isNotNull(), F.size(rest)).cast("int")
 
 
 def explode_restaurants(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
