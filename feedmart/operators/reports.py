@@ -94,11 +94,13 @@ def _differs(c: str) -> Column:
 def conflicting_versions(listings: DataFrame) -> DataFrame:
     """Restaurants with more than one distinct version on one file date, and which columns differ.
 
-    Rows are shuffled once on (restaurant_id, filedate); the distinct versions and the
-    per-group comparison both reuse that partitioning.
+    Both steps aggregate map-side before their shuffle: repeated rows collapse before the
+    distinct's shuffle (keyed on the whole row), and each task sends one partial row per
+    (restaurant, date) to the comparison, so even a restaurant holding a large share of
+    the rows never lands whole in one task.
     """
     keyed = listings.where(F.col("restaurant_id").isNotNull()).select(*RAW_COLUMNS)
-    versions = keyed.repartition("restaurant_id", "filedate").distinct()
+    versions = keyed.distinct()
     others = [c for c in LISTING_COLUMNS if c != "restaurant_id"]
     grouped = versions.groupBy("restaurant_id", "filedate").agg(
         F.count(F.lit(1)).alias("versions"),

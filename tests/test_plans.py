@@ -66,9 +66,10 @@ def test_latest_status_reduces_map_side(spark, small):
     assert text.count("HashAggregate") + text.count("ObjectHashAggregate") + text.count("SortAggregate") >= 2
 
 
-def test_conflicting_versions_shuffle_once(spark, small):
+def test_conflicting_versions_aggregate_before_each_shuffle(spark, small):
     text = plan(jobs.conflicting_listing_versions(spark, small))
-    assert text.count("Exchange hashpartitioning") == 1
+    assert text.count("Exchange hashpartitioning") == 2
+    assert "mode=Partial" in text or "partial_" in text
 
 
 def test_partitioned_write_is_rebalanced(spark, small):
