@@ -111,9 +111,10 @@ def validate_exports(lines: DataFrame) -> DataFrame:
 def read_export_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
     """Delivered export files of a folder as numbered lines: file_name, line_no, line."""
     files = (
-        spark.read.option("wholetext", "true")
+        spark.read.format("text")
+        .option("wholetext", "true")
         .option("pathGlobFilter", pattern)
-        .text(folder)
+        .load(folder)
         .select(
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_modification_time").alias("arrived_at"),

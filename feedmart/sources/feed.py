@@ -256,9 +256,10 @@ def read_feed_lines(spark: SparkSession, folder: str, pattern: str = "*.json") -
     file is therefore the unit of parallelism, and many files read in parallel.
     """
     files = (
-        spark.read.option("wholetext", "true")
+        spark.read.format("text")
+        .option("wholetext", "true")
         .option("pathGlobFilter", pattern)
-        .text(folder)
+        .load(folder)
         .select(
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_modification_time").alias("arrived_at"),

@@ -148,3 +148,17 @@ def test_stage_one_quarantine_and_exports(spark, folder, tmp_path):
     exported = read_dated_export(spark, f"{root}/exports")
     flat = rows.drop("file_name")
     assert exported.exceptAll(flat).count() == 0 and flat.exceptAll(exported).count() == 0
+
+
+def test_feed_files_read_as_numbered_lines(spark, folder, tmp_path):
+    from feedmart.sources.feed import read_feed_lines
+
+    rows = src.feed_lines(spark, folder).collect()
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r.file_name, []).append(r)
+    for name, own in by_file.items():
+        own.sort(key=lambda r: r.line_no)
+        (tmp_path / name).write_text("\n".join(r.body for r in own) + "\n", encoding="utf-8", newline="")
+    back = {(r.file_name, r.line_no, r.body) for r in read_feed_lines(spark, str(tmp_path)).collect()}
+    assert back == {(r.file_name, r.line_no, r.body) for r in rows if r.file_name.endswith(".json")}

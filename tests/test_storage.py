@@ -170,3 +170,34 @@ def test_pipeline_validates_before_running(spark):
     with pytest.raises(ValueError):
         run_pipeline(spark, RunConfig(landing="", export_root="", tables=tables, run_date=20190601), stages=(4,))
     assert not spark.catalog.databaseExists(tables.database)
+
+
+def test_rewrite_distinct_in_place(spark):
+    from feedmart.sources.storage import rewrite_distinct
+
+    rows = spark.createDataFrame(
+        [(1, "a", 20190610), (1, "a", 20190610), (2, None, 20190610), (2, None, 20190610), (3, "c", 20190611)],
+        "id int, v string, filedate int",
+    )
+    path = os.path.join(scratch(), "t")
+    rows.write.partitionBy("filedate").parquet(path)
+    rewrite_distinct(spark, path, ["filedate"], "parquet")
+    rewrite_distinct(spark, path, ["filedate"], "parquet")
+    back = sorted(tuple(r) for r in spark.read.parquet(path).select("id", "v", "filedate").collect())
+    assert back == [(1, "a", 20190610), (2, None, 20190610), (3, "c", 20190611)]
+
+
+def test_export_files_read_as_lines(spark, small):
+    from feedmart.sources.export import read_export_lines
+
+    lines = src.export_lines(spark, small).collect()
+    root = scratch()
+    by_file = {}
+    for r in lines:
+        by_file.setdefault(r.file_name, []).append(r)
+    for name, rows in by_file.items():
+        rows.sort(key=lambda r: r.line_no)
+        with open(os.path.join(root, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(r.line for r in rows) + "\n")
+    back = {tuple(r) for r in read_export_lines(spark, root).collect()}
+    assert back == {(r.file_name, r.line_no, r.line) for r in lines}
