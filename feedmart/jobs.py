@@ -541,6 +541,42 @@ def feed_file_stats(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def feed_page_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages delivered more than once, within or across feed files.
+
+    A page is identified by its content as the pipeline reads it (page counters and every
+    restaurant's parsed fields); each extra copy adds the same listing rows again. Pages
+    are grouped by a SHA-256 digest of that content, so the shuffle carries a short key.
+    """
+    pages = feed.explode_pages(feed.with_pages(feed.only_json_files(src.feed_lines(spark, folder))))
+    keyed = pages.select(
+        F.sha2(F.to_json(F.col("page")), 256).alias("page_key"),
+        "file_name",
+        "line_no",
+        F.col("page_index").cast("int").alias("page_index"),
+        feed.restaurant_count("page").alias("restaurant_count"),
+    )
+    first = F.min(F.struct("file_name", "line_no", "page_index"))
+    return (
+        keyed.groupBy("page_key")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.count_distinct("file_name").alias("files"),
+            first.alias("_first"),
+            F.max("restaurant_count").alias("restaurant_count"),
+        )
+        .where(F.col("copies") > 1)
+        .select(
+            "page_key",
+            "copies",
+            "files",
+            F.col("_first.file_name").alias("first_file"),
+            F.col("_first.line_no").alias("first_line"),
+            "restaurant_count",
+        )
+    )
+
+
 def feed_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of .json files that give no page, with the reason; stored with their full text."""
     path = scratch_path(spark, "quarantine")

@@ -162,3 +162,27 @@ def test_feed_files_read_as_numbered_lines(spark, folder, tmp_path):
         (tmp_path / name).write_text("\n".join(r.body for r in own) + "\n", encoding="utf-8", newline="")
     back = {(r.file_name, r.line_no, r.body) for r in read_feed_lines(spark, str(tmp_path)).collect()}
     assert back == {(r.file_name, r.line_no, r.body) for r in rows if r.file_name.endswith(".json")}
+
+
+def test_feed_page_repeats_matches_python(spark, folder, lines):
+    def content(page):
+        rs = ref.restaurants_of(page)
+        rests = None
+        if rs is not None:
+            rests = tuple(
+                ref.flatten(e.get("restaurant") if isinstance(e, dict) and isinstance(e.get("restaurant"), dict) else None)
+                + (isinstance(e, dict) and isinstance(e.get("restaurant"), dict),)
+                for e in rs
+            )
+        return (ref.text(page.get("results_found")), ref.text(page.get("results_start")),
+                ref.text(page.get("results_shown")), rests)
+
+    groups = {}
+    for r in lines:
+        for pi, page in enumerate(ref.pages_of(r.body) or []):
+            groups.setdefault(content(page), []).append((r.file_name, r.line_no, pi))
+    expected = sorted(
+        (len(v), len({f for f, _, _ in v}), min(v)[0], min(v)[1]) for v in groups.values() if len(v) > 1
+    )
+    got = sorted((r.copies, r.files, r.first_file, r.first_line) for r in jobs.feed_page_repeats(spark, folder).collect())
+    assert got == expected
