@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from feedmart import jobs
 from feedmart.operators.filters import for_country_name, for_filedate

@@ -16,7 +16,7 @@ from feedmart.plans.catalog import Tables, ensure_tables, insert
 from feedmart.plans.pipeline import RunConfig, load_countries, run_pipeline
 from feedmart.plans.runs import logged_run
 from feedmart.plans.stages import load_summary
-from feedmart.schemas import LOADED_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
+from feedmart.schemas import RAW_COLUMNS, RAW_SCHEMA
 from feedmart.sources import tables as src
 from feedmart.sources.storage import (
     export_by_date,
