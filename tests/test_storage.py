@@ -201,3 +201,19 @@ def test_export_files_read_as_lines(spark, small):
             fh.write("\n".join(r.line for r in rows) + "\n")
     back = {tuple(r) for r in read_export_lines(spark, root).collect()}
     assert back == {(r.file_name, r.line_no, r.line) for r in lines}
+
+
+def test_failed_stage_stops_the_run(spark):
+    root = scratch()
+    tables = Tables(root=root, database=unique_name("f"))
+    config = RunConfig(
+        landing=os.path.join(root, "no-such-landing"),
+        export_root=os.path.join(root, "exports"),
+        tables=tables,
+        run_date=20190620,
+    )
+    with pytest.raises(Exception):
+        run_pipeline(spark, config)
+    log = [(r.job_step, r.job_status) for r in spark.table(tables.run_log_table).collect()]
+    assert sorted(log) == [("JSON-TO-CSV", "FAILED"), ("JSON-TO-CSV", "RUNNING")]
+    assert spark.table(tables.summary_table).count() == 0
