@@ -418,6 +418,11 @@ def summary_partition_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.summary_partition_counts(summary_rows(spark, folder))
 
 
+def summary_partition_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Day-over-day change per country in summary rows, restaurants and Indian share."""
+    return reports.partition_drift(summary_rows(spark, folder))
+
+
 def rating_colour_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.rating_colour_counts(summary_rows(spark, folder))
 

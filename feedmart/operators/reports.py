@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.functions.cleaning import has_text
@@ -192,6 +192,27 @@ def summary_partition_counts(summary: DataFrame) -> DataFrame:
     )
 
 
+def partition_drift(summary: DataFrame) -> DataFrame:
+    """Per country and file date: rows, restaurants and Indian share, with the change since
+    the country's previous file date. The window runs over the per-partition counts, so a
+    country holds one row per file date, whatever its volume."""
+    counts = summary_partition_counts(summary).withColumn(
+        "indian_share", F.col("indian_rows") / F.col("rows")
+    )
+    w = Window.partitionBy("p_country_name").orderBy("p_filedate")
+    return counts.select(
+        "p_country_name",
+        "p_filedate",
+        "rows",
+        "restaurants",
+        "indian_share",
+        F.lag("p_filedate").over(w).alias("prev_filedate"),
+        (F.col("rows") - F.lag("rows").over(w)).alias("rows_change"),
+        (F.col("restaurants") - F.lag("restaurants").over(w)).alias("restaurants_change"),
+        (F.col("indian_share") - F.lag("indian_share").over(w)).alias("indian_share_change"),
+    )
+
+
 def rating_colour_counts(summary: DataFrame) -> DataFrame:
     """Rows per (p_filedate, p_country_name, m_rating_colour); NULL colour is its own group."""
     return summary.groupBy("p_filedate", "p_country_name", "m_rating_colour").agg(
