@@ -381,40 +381,49 @@ def run_duration_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unmatched_country_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows the country join would drop, per country code and file date."""
     return reports.unmatched_country_counts(src.listing_rows(spark, folder), src.country_codes(spark, folder))
 
 
 def country_code_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Dimension codes that are NULL or listed more than once, with their names."""
     return reports.country_code_conflicts(src.country_codes(spark, folder))
 
 
 def listing_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL and blank counts of every listing column per file date."""
     return reports.null_profile(src.listing_rows(spark, folder))
 
 
 def duplicate_load_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file date: rows, distinct rows, rows from re-sent files and source files."""
     return reports.duplicate_report(src.listing_rows(spark, folder))
 
 
 def conflicting_listing_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Restaurants with several versions on one file date, and the columns that differ."""
     return reports.conflicting_versions(src.listing_rows(spark, folder))
 
 
 def file_load_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How many whole days after its file date each delivered file was first loaded."""
     return reports.file_load_lag(src.listing_rows(spark, folder))
 
 
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file date, rows at each step from the raw table to the summary."""
     listings, dim = src.listing_rows(spark, folder), src.country_codes(spark, folder)
     summary = build_summary(listings, dim, "spec", LOAD_TIME, LOAD_USER)
     return reports.load_reconciliation(listings, dim, summary)
 
 
 def rating_text_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating texts that disagree with the band of their rating number."""
     return reports.rating_text_mismatch(src.listing_rows(spark, folder))
 
 
 def summary_partition_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, restaurants and Indian rows per summary partition."""
     return reports.summary_partition_counts(summary_rows(spark, folder))
 
 
@@ -424,18 +433,22 @@ def summary_partition_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rating_colour_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary rows per file date, country and rating colour."""
     return reports.rating_colour_counts(summary_rows(spark, folder))
 
 
 def cuisine_class_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of Indian-classified summary rows per country."""
     return reports.cuisine_class_share(summary_rows(spark, folder))
 
 
 def approx_distinct_restaurants(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct restaurants per file date and country code."""
     return reports.approx_distinct_restaurants(src.listing_rows(spark, folder))
 
 
 def approx_cost_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of cost for two per currency."""
     return reports.approx_cost_quantiles(src.listing_rows(spark, folder))
 
 
@@ -450,10 +463,12 @@ def restaurant_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def restaurant_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of each restaurant's tracked attributes across file dates."""
     return history.change_history(src.listing_rows(spark, folder))
 
 
 def restaurant_presence(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last file date, dates listed, rows and first load per restaurant."""
     return history.presence(src.listing_rows(spark, folder))
 
 
