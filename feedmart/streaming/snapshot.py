@@ -30,6 +30,7 @@ def merge_snapshot(
         "bucket", bucket_of(buckets=buckets)
     )
     if path_exists(spark, path):
+        # At most `buckets` rows: a bound fixed by the layout, not by the data.
         touched = F.broadcast(new_rows.select("bucket").distinct())
         current = spark.read.parquet(path).join(touched, "bucket", "left_semi")
         combined = current.select(*LOADED_COLUMNS, "bucket").unionByName(new_rows)
