@@ -607,6 +607,16 @@ def feed_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quarantine_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined feed lines per arrival day (UTC) and reason, with the files involved,
+    to see whether a source starts sending broken files."""
+    rejected = feed.rejected_lines(src.feed_lines(spark, folder))
+    day = F.to_date(F.to_utc_timestamp("arrived_at", F.current_timezone()))
+    return rejected.groupBy(day.alias("arrival_date"), "reason").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("file_name").alias("files")
+    )
+
+
 def feed_key_spelling_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per .json file: restaurant records, key spellings of the order-menu flag, and records
     missing cuisines or a country id."""

@@ -186,3 +186,15 @@ def test_feed_page_repeats_matches_python(spark, folder, lines):
     )
     got = sorted((r.copies, r.files, r.first_file, r.first_line) for r in jobs.feed_page_repeats(spark, folder).collect())
     assert got == expected
+
+
+def test_quarantine_trend_matches_python(spark, folder, lines):
+    groups = {}
+    for r in lines:
+        if ref.pages_of(r.body) is None:
+            g = groups.setdefault((r.arrived_at.date(), ref.reason(r.body)), [0, set()])
+            g[0] += 1
+            g[1].add(r.file_name)
+    expected = {(d, why, n, len(files)) for (d, why), (n, files) in groups.items()}
+    got = {tuple(r) for r in jobs.quarantine_trend(spark, folder).collect()}
+    assert got == expected
