@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feedmart.schemas import DIM_COUNTRY_SCHEMA, RAW_SCHEMA, RUN_LOG_SCHEMA, SUMMARY_SCHEMA, ddl
-from feedmart.sources.storage import rebalanced
+from feedmart.sources.storage import format_options, rebalanced
 from feedmart.workspace import path_exists
 
 
@@ -65,8 +65,11 @@ def create_table(
 ) -> None:
     """CREATE TABLE IF NOT EXISTS, with its data at `location`; existing partitions are registered."""
     parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_cols)})" if partition_cols else ""
+    opts = format_options(fmt)
+    options = (" OPTIONS (" + ", ".join(f"'{k}' = '{v}'" for k, v in opts.items()) + ")") if opts else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING {fmt}{parts} LOCATION '{location}'"
+        f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING {fmt}{options}{parts} "
+        f"LOCATION '{location}'"
     )
     if partition_cols and path_exists(spark, location):
         spark.catalog.recoverPartitions(name.replace("`", ""))
