@@ -67,7 +67,7 @@ def ingest_new(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # The batch belongs to the stream's own session; insert() sets the overwrite mode there.
         rows = feed_listings(files_to_lines(batch), default_date)
-        insert(rows.select(*target_cols), table, mode="dynamic")
+        insert(rows.select(*target_cols), table, mode="dynamic", partition_cols=["filedate", "file_name"])
 
     def run() -> None:
         stream = feed_file_stream(spark, landing, archive)
