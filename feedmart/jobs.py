@@ -177,7 +177,7 @@ def summary_historical_load(
 def summary_historical_as_coded(
     spark: SparkSession, folder: str, at: dt.datetime | str = LOAD_TIME, user: str = LOAD_USER
 ) -> DataFrame:
-    """Stage three as the original SQL behaves: append the rows (no cuisine filter, only
+    """Stage three under the as-coded rules: append the rows (no cuisine filter, only
     NULLs filled), then rewrite the whole table as its distinct rows."""
     tables = fresh_tables(spark, "summary_as_coded")
     parts = ["p_filedate", "p_country_name"]

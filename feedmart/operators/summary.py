@@ -17,7 +17,7 @@ from feedmart.operators.join import BROADCAST_LIMIT_ROWS, with_country
 from feedmart.schemas import LISTING_COLUMNS, STRING_COLUMNS, SUMMARY_COLUMNS
 
 # "spec": the written requirements (drop blank cuisines, fill NULL and blank text).
-# "as_coded": the original SQL (keep every row, fill only NULLs).
+# "as_coded": the long-standing load query (keep every row, fill only NULLs).
 RULE_SETS = ("spec", "as_coded")
 
 

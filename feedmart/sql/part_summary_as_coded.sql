@@ -1,4 +1,4 @@
--- The historical summary as the original SQL behaves: no cuisine filter, only NULLs filled.
+-- The historical summary under the as-coded rules: no cuisine filter, only NULLs filled.
 SELECT DISTINCT
   restaurant_id, coalesce(restaurant_name, 'NA') AS restaurant_name, s.country_code, coalesce(city, 'NA') AS city,
   coalesce(address, 'NA') AS address, coalesce(locality, 'NA') AS locality,
