@@ -26,7 +26,7 @@ from feedmart.operators.dedupe import dedupe, dedupe_loads
 from feedmart.operators.filters import drop_blank, for_country_name, for_filedate
 from feedmart.operators.join import with_country
 from feedmart.operators.summary import build_summary, project_summary
-from feedmart.plans.catalog import Tables, create_table, ensure_tables, insert
+from feedmart.plans.catalog import Tables, create_table, dedupe_table, ensure_tables, insert
 from feedmart.plans.pipeline import load_countries
 from feedmart.plans.runs import (
     STEP_JSON_TO_CSV,
@@ -187,7 +187,7 @@ def summary_historical_as_coded(
     )
     with logged_run(spark, tables.run_log_table, STEP_LOAD_SUMMARY):
         insert(rows, tables.summary_table, mode="append", partition_cols=parts)
-        insert(dedupe(spark.table(tables.summary_table)), tables.summary_table, mode="dynamic", partition_cols=parts)
+        dedupe_table(spark, tables.summary_table, parts)
     return spark.table(tables.summary_table)
 
 
@@ -294,7 +294,7 @@ def table_rewrite(spark: SparkSession, folder: str) -> DataFrame:
     schema = _reorder(src.listing_rows(spark, folder).select(*LOADED_COLUMNS).schema, ordered)
     create_table(spark, name, schema, "parquet", tables.location("listings"), ["filedate"])
     insert(src.listing_rows(spark, folder).select(*ordered), name, mode="dynamic", partition_cols=["filedate"])
-    insert(dedupe(spark.table(name)), name, mode="dynamic", partition_cols=["filedate"])
+    dedupe_table(spark, name, ["filedate"])
     return spark.table(name).select(*LOADED_COLUMNS)
 
 

@@ -129,3 +129,13 @@ def insert(
     overwrite_mode = "dynamic" if mode == "dynamic" else "static"
     with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", overwrite_mode):
         rows.write.insertInto(table, overwrite=True)
+
+
+def dedupe_table(spark: SparkSession, table: str, partition_cols: Sequence[str] = ()) -> None:
+    """Replace a stored table with its own distinct rows, in place.
+
+    Partitioned tables are rewritten with a dynamic overwrite, which Spark allows from the
+    table itself: new files are staged and swapped in after every task has read.
+    """
+    rows = spark.table(table).distinct()
+    insert(rows, table, mode="dynamic" if partition_cols else "replace", partition_cols=partition_cols)

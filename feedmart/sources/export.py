@@ -122,3 +122,9 @@ def read_export_lines(spark: SparkSession, folder: str, pattern: str = "*.csv")
         )
     )
     return files_to_lines(files).select("file_name", "line_no", F.col("body").alias("line"))
+
+
+def read_raw(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """Delivered export files of a folder as the typed raw table plus file_name, line_no
+    and the date read from each file name."""
+    return scan_exports(read_export_lines(spark, folder, pattern))

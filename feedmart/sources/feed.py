@@ -277,3 +277,20 @@ def files_to_lines(files: DataFrame) -> DataFrame:
         "arrived_at",
         F.posexplode(F.split(text, "\n")).alias("pos", "body"),
     ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "arrived_at", "body")
+
+
+def read_feed(spark: SparkSession, path: str, multi_line: bool = False, pattern: str = "*.json") -> DataFrame:
+    """Pages of the JSON feed files at `path`: file_name, line_no, page_index, page.
+
+    Line mode takes each line as a page or an array of pages; multi-line mode takes each
+    file as one document (line_no 1).
+    """
+    lines = read_feed_lines(spark, path, pattern)
+    if multi_line:
+        lines = as_documents(lines)
+    return explode_pages(with_pages(lines))
+
+
+def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages of every .json file of a landing folder in one scan; other files are skipped."""
+    return read_feed(spark, folder, multi_line=False, pattern="*.json")

@@ -217,3 +217,32 @@ def test_failed_stage_stops_the_run(spark):
     log = [(r.job_step, r.job_status) for r in spark.table(tables.run_log_table).collect()]
     assert sorted(log) == [("JSON-TO-CSV", "FAILED"), ("JSON-TO-CSV", "RUNNING")]
     assert spark.table(tables.summary_table).count() == 0
+
+
+def test_read_feed_and_raw_from_files(spark, small, tmp_path):
+    from feedmart.plans.catalog import dedupe_table
+    from feedmart.sources.export import read_raw
+    from feedmart.sources.feed import read_feed, read_feed_folder
+
+    for table, text_col in (("feed_lines", "body"), ("export_lines", "line")):
+        rows = src.read_table(spark, small, table).collect()
+        by_file = {}
+        for r in rows:
+            by_file.setdefault(r.file_name, []).append(r)
+        for name, own in by_file.items():
+            own.sort(key=lambda r: r.line_no)
+            (tmp_path / name).write_text("\n".join(getattr(r, text_col) for r in own) + "\n", encoding="utf-8", newline="")
+    from feedmart import jobs
+
+    pages = read_feed_folder(spark, str(tmp_path)).select("file_name", "line_no", "page_index")
+    assert pages.count() == jobs.json_folder_scan(spark, small).count()
+    assert read_feed(spark, str(tmp_path), multi_line=True).select("file_name").distinct().count() >= 1
+    raw = read_raw(spark, str(tmp_path))
+    expected = jobs.raw_table_scan(spark, small)
+    assert raw.exceptAll(expected).count() == 0 and expected.exceptAll(raw).count() == 0
+
+    tables = _tables(spark)
+    rows = src.listing_rows(spark, small).select(*RAW_COLUMNS)
+    insert(rows.unionAll(rows), tables.raw_table, "dynamic", ["filedate"])
+    dedupe_table(spark, tables.raw_table, ["filedate"])
+    assert spark.table(tables.raw_table).count() == rows.distinct().count()
