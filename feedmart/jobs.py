@@ -617,6 +617,33 @@ def quarantine_trend(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def source_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed source and arrival day (UTC): files, lines, pages, restaurants and lines
+    giving no page. The source is the token in dump_<source>_<n>.json; the fixed-name
+    files (file1.json ...) form the source 'named'."""
+    parsed = feed.with_pages(feed.only_json_files(src.feed_lines(spark, folder)))
+    token = F.regexp_extract("file_name", r"^dump_([^_]+)_", 1)
+    pages = F.col("pages")
+    n_pages = F.when(pages.isNotNull(), F.size(pages)).otherwise(0)
+    sizes = F.transform(pages, lambda p: F.coalesce(F.size(p.getField("restaurants")), F.lit(0)))
+    restaurants = F.coalesce(F.aggregate(sizes, F.lit(0), lambda a, x: a + F.greatest(x, F.lit(0))), F.lit(0))
+    per_line = parsed.select(
+        F.when(token != "", token).otherwise(F.lit("named")).alias("source"),
+        F.to_date(F.to_utc_timestamp("arrived_at", F.current_timezone())).alias("arrival_date"),
+        "file_name",
+        n_pages.alias("_pages"),
+        restaurants.alias("_rest"),
+        F.when(n_pages == 0, 1).otherwise(0).alias("_rejected"),
+    )
+    return per_line.groupBy("source", "arrival_date").agg(
+        F.count_distinct("file_name").alias("files"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("_pages").cast("bigint").alias("pages"),
+        F.sum("_rest").cast("bigint").alias("restaurants"),
+        F.sum("_rejected").cast("bigint").alias("rejected_lines"),
+    )
+
+
 def feed_key_spelling_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per .json file: restaurant records, key spellings of the order-menu flag, and records
     missing cuisines or a country id."""

@@ -198,3 +198,22 @@ def test_quarantine_trend_matches_python(spark, folder, lines):
     expected = {(d, why, n, len(files)) for (d, why), (n, files) in groups.items()}
     got = {tuple(r) for r in jobs.quarantine_trend(spark, folder).collect()}
     assert got == expected
+
+
+def test_source_health_matches_python(spark, folder, lines):
+    import re as _re
+
+    stats = {}
+    for r in lines:
+        m = _re.match(r"^dump_([^_]+)_", r.file_name)
+        key = (m.group(1) if m else "named", r.arrived_at.date())
+        s = stats.setdefault(key, [set(), 0, 0, 0, 0])
+        pages = ref.pages_of(r.body)
+        s[0].add(r.file_name)
+        s[1] += 1
+        s[2] += len(pages or [])
+        s[3] += sum(len(ref.restaurants_of(p) or []) for p in pages or [])
+        s[4] += 0 if pages else 1
+    expected = {k + (len(v[0]), v[1], v[2], v[3], v[4]) for k, v in stats.items()}
+    got = {tuple(r) for r in jobs.source_health(spark, folder).collect()}
+    assert got == expected
