@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.llm import fingerprints
+from feedmart.llm import fingerprints, kneser_ney, toxicity
 from feedmart.llm.common import table
 from feedmart.llm.near_duplicates import near_duplicates
 from feedmart.llm.quality_rules import judge_documents
+from feedmart.llm.repeated_passages import remove_repeated_passages
 from feedmart.llm.url_filter import judge_urls
 
 #: Written URL rules and their verdicts.
@@ -64,3 +65,41 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every document by quality rules on its text and by its source's failure rate."""
     return judge_documents(table(spark, folder, "documents"))
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure what is left of every document once passages that occur elsewhere are cut."""
+    cut = remove_repeated_passages(table(spark, folder, "documents"))
+    size = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        size.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a word-pair model learnt from six sevenths of them.
+
+    The other seventh is held out, so that its scores show how the model does on new text.
+    """
+    docs = table(spark, folder, "documents")
+    held_out = _fold(7) == 2
+    model = kneser_ney.fit(docs.where(~held_out))
+    scored = kneser_ney.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity, learning from four fifths of the labels."""
+    docs, held_out = table(spark, folder, "documents"), _fold(5) == 0
+    model = toxicity.fit(docs, table(spark, folder, "labels").where(~held_out))
+    scored = toxicity.classify(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold, by a checksum of its id's text."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
