@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedmart.llm.common import arrow_map, mix, shingles, stored, texts
 from feedmart.llm.components import components
+from feedmart.llm.hash_counts import count_hashes, shared_folder
 
 #: Signature values per band, and bands. Each permutation gives two values. Two documents
 #: that share 85 % of their shingles meet in some band but for about one pair in 100,000.
@@ -123,12 +126,20 @@ def _confirmed(rows: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
     members = clusters.join(blocks, "component").select(
         F.col("node").alias("id"), "component", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("own")
     )
-    found = arrow_map(
-        rows.join(members, "id").select("id", "component", "blocks", "own", "text"),
-        lambda batch: {n: batch.column(n) for n in ("id", "component", "blocks", "own")}
-        | {"hashes": [shingles(t).tobytes() for t in texts(batch.column("text"))]},
-        "id long, component long, blocks int, own int, hashes binary",
-    )
+    spark = rows.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def ids(batch: pa.RecordBatch) -> Iterator[dict[str, np.ndarray]]:
+        yield {"members": _keys(batch)}
+
+    # workers look members up in sorted files, so texts are read again but never shuffled
+    known = count_hashes(members.select("id"), ids, ["members"], shared_folder(spark, "members"), parts)["members"]
+
+    def sets(batch: pa.RecordBatch) -> dict:
+        batch = batch.filter(pa.array(known.of(_keys(batch)) > 0))
+        return {"id": batch.column("id"), "hashes": [shingles(t).tobytes() for t in texts(batch.column("text"))]}
+
+    found = arrow_map(rows.where("id is not null"), sets, "id long, hashes binary").join(members, "id")
     other = F.explode(
         F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
             F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own"))
@@ -147,6 +158,10 @@ def _confirmed(rows: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
     return pairs.groupBy("component", "i", "j").applyInPandas(compare, "a long, b long")
 
 
+def _keys(batch: pa.RecordBatch) -> np.ndarray:
+    return mix(batch.column("id").to_numpy().view(np.uint64))
+
+
 def overlapping(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the first position that it is connected to by sufficient overlaps."""
     sizes = np.array([len(s) for s in sets])

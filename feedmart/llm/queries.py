@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.llm import fingerprints, kneser_ney, toxicity
-from feedmart.llm.common import table
+from feedmart.llm import fingerprints, kneser_ney, packing, toxicity
+from feedmart.llm.common import stored, table
 from feedmart.llm.near_duplicates import near_duplicates
 from feedmart.llm.quality_rules import judge_documents
 from feedmart.llm.repeated_passages import remove_repeated_passages
+from feedmart.llm.shared_lines import drop_shared_lines
+from feedmart.llm.source_mix import n_words, plan_mix
 from feedmart.llm.url_filter import judge_urls
 
 #: Written URL rules and their verdicts.
@@ -27,6 +29,15 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(table(spark, folder, "documents"))
 
 
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Say how many words of every document a mix of all sources takes, by target weights."""
+    docs = table(spark, folder, "documents").select("doc_id", "source", n_words("text").alias("size"))
+    taken = F.col("size") * F.size("shards")
+    return plan_mix(stored(docs, "sizes"), "size").select(
+        "doc_id", "size", "source_size", "target", taken.alias("taken"), "shards"
+    )
+
+
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint every document and an edited version of it, and compare them.
 
@@ -67,6 +78,17 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judge_documents(table(spark, folder, "documents"))
 
 
+def without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut lines that stand on ten sources or more from every document."""
+    return drop_shared_lines(table(spark, folder, "documents")).select("doc_id", "lines_removed", "text")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into as few sequences of 1024 tokens as possible."""
+    pieces = packing.tokenise(table(spark, folder, "documents"))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Measure what is left of every document once passages that occur elsewhere are cut."""
     cut = remove_repeated_passages(table(spark, folder, "documents"))

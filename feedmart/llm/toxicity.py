@@ -7,8 +7,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.llm.common import arrow_map, stored, texts
@@ -55,10 +56,6 @@ class Classifier:
         n_words = np.bincount(found.text, minlength=len(some)) - 1
         return np.bincount(found.text, ratio[at], len(some)) / np.maximum(n_words, 1)
 
-    def scores(self, rates: np.ndarray) -> np.ndarray:
-        """Probabilities that texts with these rates are toxic."""
-        return 1 / (1 + np.exp(-np.clip(self.intercept + self.slope * _scaled(rates), -30, 30)))
-
 
 def _scaled(rates: np.ndarray) -> np.ndarray:
     return np.log(np.asarray(rates, float) + 0.01)
@@ -132,10 +129,22 @@ def classify(docs: DataFrame, model: Classifier, id_col: str = "doc_id", text_co
     Repeated rows are scored one by one; other columns are ignored.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    scaled = F.log(F.col("rate") + 0.01)
-    score = 1 / (1 + F.exp(-(F.lit(model.intercept) + F.lit(model.slope) * scaled)))
-    return (
-        _rated(rows, model, "id long", ["id"])
-        .select(F.col("id").alias(id_col), score.alias("score"))
-        .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
-    )
+    score = _score(model, F.col("rate")).alias("score")
+    scored = _rated(rows, model, "id long", ["id"]).select(F.col("id").alias(id_col), score)
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def drop_toxic(docs: DataFrame, model: Classifier, text_col: str = "text") -> DataFrame:
+    """The rows of `docs` whose text scores below 0.5, with all their columns."""
+
+    @F.pandas_udf("double")
+    def rate(column: pd.Series) -> pd.Series:
+        lines = texts(pa.array(column, pa.string()))
+        return pd.Series(np.concatenate([np.zeros(0), *[model.rates(some) for some in chunks(lines)]]))
+
+    return docs.where(_score(model, rate(F.col(text_col).cast("string"))) < 0.5)
+
+
+def _score(model: Classifier, rate: Column) -> Column:
+    """Probability that a text with this rate is toxic."""
+    return 1 / (1 + F.exp(-(F.lit(model.intercept) + F.lit(model.slope) * F.log(rate + 0.01))))
