@@ -145,13 +145,15 @@ def _slots(patterns: list[tuple[tuple[int, ...], int]]) -> dict[str, np.ndarray]
 
 
 def plan(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
-    """Patterns of lengths and their repeats that use up `counts` (pieces by length)."""
+    """Patterns of lengths and their repeats that use up `counts` (pieces by length).
+
+    Fitted patterns are used unless best fit alone needs fewer sequences, as it may for few pieces.
+    """
     length = len(counts) - 1
     left = counts.astype(np.int64).copy()
-    made = []
-    if left[length]:
-        made.append(((length,), int(left[length])))
-        left[length] = 0
+    full = [((length,), int(left[length]))] if left[length] else []
+    left[length] = 0
+    alone, made = _best_fit(left), []
     patterns = _patterns(np.flatnonzero(left), length)
     times = np.rint(_fit(patterns, left.astype(float))).astype(np.int64)
     for at in np.argsort(-times, kind="stable"):
@@ -162,7 +164,8 @@ def plan(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
         if repeats := min(int(times[at]), most):
             made.append((sizes, repeats))
             np.subtract.at(left, list(sizes), repeats)
-    return made + _best_fit(left)
+    made += _best_fit(left)
+    return full + min(made, alone, key=lambda plan: sum(times for _, times in plan))
 
 
 def _patterns(sizes: np.ndarray, length: int) -> np.ndarray:

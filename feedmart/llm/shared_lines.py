@@ -26,8 +26,9 @@ def _lines(text: bytes) -> tuple[list[bytes], np.ndarray, np.ndarray]:
 
 
 def _own(hashes: np.ndarray, key: int | None) -> np.ndarray:
-    """Keys of lines within one document."""
-    return mix(hashes ^ mix(np.array([(key or 0) & (2**64 - 1)], np.uint64)))
+    """Keys of lines within one document; one without an id has keys of its own."""
+    key = 2**63 + 1 if key is None else key & (2**64 - 1)
+    return mix(hashes ^ mix(np.array([key], np.uint64)))
 
 
 def drop_shared_lines(

@@ -30,7 +30,7 @@ def targets(sizes: list[int], weights: list[float], most: float = 3) -> list[flo
     out, total = [0.0] * len(sizes), float(sum(sizes))
     left = sum(weights)
     for i in sorted(range(len(sizes)), key=lambda i: most * sizes[i] / weights[i]):
-        out[i] = min(most * sizes[i], total * weights[i] / left)
+        out[i] = float(min(most * sizes[i], total * weights[i] / left))
         total, left = total - out[i], left - weights[i]
     return out
 
@@ -86,7 +86,7 @@ def plan_mix(
     rows = []
     for i, (r, target) in enumerate(zip(sums, wanted, strict=True)):
         passes = min(most, int(target // r["size"])) if r["size"] else 0
-        rows.append((i, r["name"], r["size"], target, -(-r["n"] // BLOCK), passes, target - passes * r["size"]))
+        rows.append((i, r["name"], r["size"], target, -(-r["n"] // BLOCK), passes, float(target - passes * r["size"])))
     kinds = "_source int, _name string, source_size long, target double, _blocks long, _passes int, _rest double"
     sources = spark.createDataFrame(rows, kinds)
     docs = docs.join(F.broadcast(sources), source.eqNullSafe(F.col("_name"))).drop("_name")

@@ -20,7 +20,7 @@ from feedmart.llm.kneser_ney import END, chunks, interpolated, pair_keys, pair_s
 MOST_LABELLED = 50_000
 #: An expression counts only if it was seen this often in all and is this much likelier
 #: (natural log) in toxic texts. For any other, both classes use the shared counts.
-LEAST_SEEN, CLEAR = 5, 2.5
+LEAST_SEEN, CLEAR = 5, 1.5
 
 _LETTERS = re.compile(rb"[a-z0-9\x80-\xff]+")
 
