@@ -34,14 +34,14 @@ def export_token(name: Column | str) -> Column:
 def export_filedate(name: Column | str) -> Column:
     """The export file's date token as an INT when it is all digits, else NULL."""
     token = export_token(name)
-    return F.when(token.rlike(r"^[0-9]+$"), token.try_cast("int"))
+    return F.when(token.rlike(r"^[0-9]+\z"), token.try_cast("int"))
 
 
 def is_calendar_date(token: Column | str) -> Column:
     """True when the text is eight digits forming a real yyyyMMdd calendar date."""
     token = _col(token)
     return F.coalesce(
-        token.rlike(r"^[0-9]{8}$")
+        token.rlike(r"^[0-9]{8}\z")
         & F.try_to_timestamp(token, F.lit("yyyyMMdd")).isNotNull(),
         F.lit(False),
     )

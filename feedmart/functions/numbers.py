@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optionally signed run of digits, nothing else (no spaces, no fraction).
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A plain decimal number: digits with an optional fraction.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -24,13 +24,19 @@ def as_integer(c: Column | str, type_name: str = "int") -> Column:
     return F.when(c.rlike(INTEGER_PATTERN), c.try_cast(type_name))
 
 
-def as_decimal(c: Column | str, precision: int = 38, scale: int = 10) -> Column:
-    """Text read as an exact decimal after removing outer spaces, else NULL.
+# Digits beyond the twentieth decimal place that are not all zeros.
+FINER_DIGITS = r"^([^.]*\.[0-9]{20})0*[1-9][0-9]*\z"
 
-    Exact decimals keep band checks exact: 2.45 lies in no band, and 2.4 stays 2.4.
+
+def as_decimal(c: Column | str) -> Column:
+    """Text read as a decimal after removing outer spaces, else NULL.
+
+    Exact for comparisons with numbers of up to 20 decimal places: finer digits are never
+    rounded away but count as a one in the place after, so 2.4 and a bit stays above 2.4.
     """
     t = F.trim(_col(c))
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(f"decimal({precision},{scale})"))
+    short = F.regexp_replace(t, FINER_DIGITS, "$11")
+    return F.when(t.rlike(DECIMAL_PATTERN), short.try_cast("decimal(38,21)"))
 
 
 def as_number(c: Column | str) -> Column:

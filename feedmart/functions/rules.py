@@ -54,7 +54,7 @@ def cuisine_class(c: Column | str, keywords: Sequence[str] = INDIAN_KEYWORDS) ->
 
 
 def _band(value: Column, lo: str, hi: str) -> Column:
-    return value.between(F.lit(lo).cast("decimal(38,10)"), F.lit(hi).cast("decimal(38,10)"))
+    return value.between(F.lit(lo).cast("decimal(38,21)"), F.lit(hi).cast("decimal(38,21)"))
 
 
 def rating_colour(

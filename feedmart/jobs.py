@@ -511,14 +511,14 @@ def json_folder_scan(spark: SparkSession, folder: str) -> DataFrame:
 def explode_restaurants(spark: SparkSession, folder: str) -> DataFrame:
     """One row per restaurant element of every page."""
     records = feed.feed_records(src.feed_lines(spark, folder))
-    r = F.col("restaurant")
+    restaurant_id, restaurant_name, *_ = feed.flatten_columns("restaurant")
     return records.select(
         "file_name",
         "line_no",
         F.col("page_index").cast("int").alias("page_index"),
         F.col("position").cast("int").alias("position"),
-        as_integer(r.getField("R").getField("res_id"), "bigint").alias("restaurant_id"),
-        r.getField("name").alias("restaurant_name"),
+        restaurant_id,
+        restaurant_name,
     )
 
 
@@ -569,8 +569,13 @@ def feed_page_repeats(spark: SparkSession, folder: str) -> DataFrame:
     are grouped by a SHA-256 digest of that content, so the shuffle carries a short key.
     """
     pages = feed.explode_pages(feed.with_pages(feed.only_json_files(src.feed_lines(spark, folder))))
+    listings = F.transform(
+        "page.restaurants",
+        lambda e: F.struct(*feed.flatten_columns(F.try_variant_get(e, "$.restaurant", "variant"))),
+    )
+    content = F.struct("page.results_found", "page.results_start", "page.results_shown", listings.alias("listings"))
     keyed = pages.select(
-        F.sha2(F.to_json(F.col("page")), 256).alias("page_key"),
+        F.sha2(F.to_json(content), 256).alias("page_key"),
         "file_name",
         "line_no",
         F.col("page_index").cast("int").alias("page_index"),
@@ -647,18 +652,20 @@ def source_health(spark: SparkSession, folder: str) -> DataFrame:
 def feed_key_spelling_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per .json file: restaurant records, key spellings of the order-menu flag, and records
     missing cuisines or a country id."""
-    records = feed.feed_records(src.feed_lines(spark, folder)).where(F.col("restaurant").isNotNull())
-    r = F.col("restaurant")
+    records = feed.feed_records(src.feed_lines(spark, folder))
+    keys = feed.restaurant_keys("restaurant")
+    records = records.select("file_name", keys.alias("r")).where(F.col("r").isNotNull())
+    country = F.try_variant_get(F.try_element_at("r", F.lit("location")), "$.country_id", "string")
 
     def count_if(cond):
         return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
 
     return records.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("records"),
-        count_if(r.getField("switch_to_order_menu").isNotNull()).alias("lower_key"),
-        count_if(r.getField("switch_to_order_menu_capital").isNotNull()).alias("upper_key"),
-        count_if(r.getField("cuisines").isNull()).alias("no_cuisines"),
-        count_if(r.getField("location").getField("country_id").isNull()).alias("no_country"),
+        count_if(F.map_contains_key("r", "switch_to_order_menu")).alias("lower_key"),
+        count_if(F.map_contains_key("r", "Switch_to_order_menu")).alias("upper_key"),
+        count_if(F.try_variant_get(F.try_element_at("r", F.lit("cuisines")), "$", "string").isNull()).alias("no_cuisines"),
+        count_if(country.isNull()).alias("no_country"),
     )
 
 

@@ -54,54 +54,60 @@ def stuck_runs(run_log: DataFrame) -> DataFrame:
     )
 
 
-JOB_ID_PATTERN = r"^application_([^_]+)_([^_]+)$"
+JOB_ID_PATTERN = r"^application_([^_]+)_([^_]+)\z"
+# Time buckets start at an hour and grow sixteenfold per level, up to about 8,000 years.
+BUCKET_SECONDS, BUCKET_GROWTH, BUCKET_LEVELS = 3600, 16, 7
 
 
-def overlapping_runs(run_log: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
-    """Pairs of distinct runs of one step and cluster whose active intervals overlap.
+def overlapping_runs(run_log: DataFrame) -> DataFrame:
+    """Pairs of distinct runs of one step and cluster whose active intervals share some time.
 
-    A range join: each run is replicated into the fixed time buckets its interval covers,
-    candidate pairs meet only within a (step, cluster, bucket), and each pair is kept
-    only in the bucket where its overlap begins, so no pair is emitted twice and runs
-    far apart in time are never compared.
+    A range join over time buckets. Each run belongs to the level whose buckets are just
+    longer than the run, so it touches two of them at most, however long it is. A pair
+    meets at the level of its longer run, in the bucket where the overlap begins; runs far
+    apart in time are never compared. Runs that only touch, or take no time, do not overlap.
     """
     rows = run_log.where(
         F.col("job_id").rlike(JOB_ID_PATTERN) & F.col("job_start_time").isNotNull()
     )
     runs = rows.groupBy("job_id").agg(
-        F.min("job_start_time").alias("start"),
-        F.max("job_end_time").alias("end"),
+        F.unix_micros(F.min("job_start_time")).alias("s"),
+        F.unix_micros(F.max("job_end_time")).alias("e"),
         F.collect_set("job_step").alias("steps"),
-    ).where(F.col("end").isNotNull())
-    s = F.unix_micros("start")
-    e = F.unix_micros("end")
-    width = F.lit(bucket_seconds * 1_000_000)
+    ).where("s < e")
+    widths = [BUCKET_SECONDS * 1_000_000 * BUCKET_GROWTH**i for i in range(BUCKET_LEVELS)]
+    shorter = [(F.col("e") - F.col("s") > w).cast("int") for w in widths[:-1]]
     per_step = runs.select(
         "job_id",
         F.regexp_extract("job_id", JOB_ID_PATTERN, 1).alias("cluster"),
-        s.alias("s"),
-        e.alias("e"),
+        "s",
+        "e",
+        sum(shorter[1:], shorter[0]).alias("own"),
         F.explode("steps").alias("job_step"),
     )
-    buckets = F.sequence(F.floor(F.col("s") / width), F.floor(F.greatest("s", "e") / width))
-    spread = per_step.withColumn("bucket", F.explode(buckets))
-    a = spread.alias("a")
-    b = spread.alias("b")
+    levels = F.array(*[F.struct(F.lit(i).alias("level"), F.lit(w).alias("width")) for i, w in enumerate(widths)])
+    met = per_step.withColumn("at", F.explode(F.filter(levels, lambda x: x["level"] >= F.col("own")))).select(
+        "*", F.col("at.level").alias("level"), F.col("at.width").alias("width")
+    )
+    first, last = F.floor(F.col("s") / F.col("width")), F.floor((F.col("e") - 1) / F.col("width"))
+    met = met.withColumn("bucket", F.explode(F.sequence(first, last)))
+    a, b = met.where("level = own").alias("a"), met.alias("b")
+    begin = F.greatest("a.s", "b.s")
     pairs = a.join(
         b,
         (F.col("a.job_step") == F.col("b.job_step"))
         & (F.col("a.cluster") == F.col("b.cluster"))
+        & (F.col("a.level") == F.col("b.level"))
         & (F.col("a.bucket") == F.col("b.bucket"))
-        & (F.col("a.job_id") < F.col("b.job_id"))
-        & (F.col("a.s") < F.col("b.e"))
-        & (F.col("b.s") < F.col("a.e")),
+        & ((F.col("b.own") < F.col("a.own")) | (F.col("a.job_id") < F.col("b.job_id")))
+        & (begin < F.least("a.e", "b.e"))
+        & (F.col("a.bucket") == F.floor(begin / F.col("a.width"))),
     )
-    first_bucket = F.floor(F.greatest(F.col("a.s"), F.col("b.s")) / width)
-    return pairs.where(F.col("a.bucket") == first_bucket).select(
+    return pairs.select(
         F.col("a.job_step").alias("job_step"),
         F.col("a.cluster").alias("cluster"),
-        F.col("a.job_id").alias("job_id_a"),
-        F.col("b.job_id").alias("job_id_b"),
+        F.least("a.job_id", "b.job_id").alias("job_id_a"),
+        F.greatest("a.job_id", "b.job_id").alias("job_id_b"),
     )
 
 

@@ -11,7 +11,7 @@ from feedmart.functions.audit import with_audit
 from feedmart.functions.cleaning import fill_blanks, fill_nulls
 from feedmart.functions.numbers import as_decimal
 from feedmart.functions.rules import cuisine_class, rating_colour_of
-from feedmart.operators.dedupe import dedupe, dedupe_loads
+from feedmart.operators.dedupe import dedupe
 from feedmart.operators.filters import drop_blank
 from feedmart.operators.join import BROADCAST_LIMIT_ROWS, with_country
 from feedmart.schemas import LISTING_COLUMNS, STRING_COLUMNS, SUMMARY_COLUMNS
@@ -75,8 +75,3 @@ def build_summary(
     filled = fill(joined, STRING_COLUMNS + ["country"])
     laid_out = to_summary_layout(with_audit(filled, at, user))
     return dedupe(laid_out) if distinct else laid_out
-
-
-def repeat_load_dedupe(summary: DataFrame) -> DataFrame:
-    """One row per content across repeated summary loads, with the first load's audit pair."""
-    return dedupe_loads(summary, ["create_datetime", "user_id"])

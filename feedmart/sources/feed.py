@@ -5,10 +5,11 @@ JSON object is one page, and a line holding an array of objects is one page per
 any other line (cut off, empty, a fragment of a pretty-printed file) gives no page and is
 set aside with a reason. In multi-line mode a whole file is one JSON document.
 
-Parsing is one `from_json` per line with a declared schema whose leaves are all strings,
-so quoted and bare numbers read alike and nothing raises. Spark's JSON reader stops after
-the first value of its input; wrapping each line in brackets makes text after that value
-a syntax error, so only lines that parse whole are accepted.
+Each line is parsed once, into a VARIANT value, from which fields are then taken by path. So
+quoted and bare numbers read alike, nothing raises, and one odd element does not take its
+page along. Spark's JSON parser stops after the first value of its input; wrapping each
+line in brackets makes text after that value count, so only lines that parse whole are
+accepted.
 """
 
 from __future__ import annotations
@@ -19,32 +20,10 @@ from pyspark.sql import functions as F
 from feedmart.functions.dates import source_filedate
 from feedmart.functions.numbers import as_integer
 
-# One restaurant record; every leaf is read as text and typed afterwards.
-RESTAURANT_DDL = (
-    "R: struct<res_id: string>, name: string, "
-    "location: struct<country_id: string, city: string, address: string, locality: string, "
-    "locality_verbose: string, longitude: string, latitude: string>, "
-    "cuisines: string, average_cost_for_two: string, currency: string, "
-    "has_table_booking: string, has_online_delivery: string, is_delivering_now: string, "
-    "switch_to_order_menu: string, Switch_to_order_menu: string, price_range: string, "
-    "user_rating: struct<aggregate_rating: string, rating_text: string, votes: string>"
-)
-# The same record with the capitalised order-menu key renamed, so that both spellings
-# stay addressable when column names resolve without regard to case.
-RECORD_DDL = "struct<" + RESTAURANT_DDL.replace(
-    "Switch_to_order_menu: string", "switch_to_order_menu_capital: string"
-) + ">"
-PAGE_DDL = (
-    "struct<results_found: string, results_start: string, results_shown: string, "
-    f"restaurants: array<struct<restaurant: struct<{RESTAURANT_DDL}>>>>"
-)
-
-# Strict JSON: no single quotes, no NaN or Infinity literals.
-JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
+OBJECT = "map<string, variant>"
+ARRAY = "array<variant>"
+# A number written with an exponent, or a whole number with a fraction, as VARIANT prints it.
+LONG_NUMBER = r"^-?[0-9]+\.([0-9]+E-?[0-9]+|0)\z"
 
 LINE_KEY = ["file_name", "line_no"]
 PAGE_KEY = LINE_KEY + ["page_index"]
@@ -60,57 +39,52 @@ def only_json_files(lines: DataFrame, name: str = "file_name") -> DataFrame:
     return lines.where(F.col(name).endswith(".json"))
 
 
-def _first_char(body: Column) -> Column:
-    return F.regexp_extract(body, r"^\s*(\S)", 1)
+def _value(body: Column) -> Column:
+    """The line's only JSON value as VARIANT; NULL when the line is not exactly one value."""
+    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", ARRAY)
+    return F.when(F.size(values) == 1, F.get(values, 0))
+
+
+def _page(page: Column) -> Column:
+    """The fields that jobs use of a page."""
+    names = ("results_found", "results_start", "results_shown")
+    return F.struct(
+        *[F.try_variant_get(page, f"$.{n}", "string").alias(n) for n in names],
+        F.try_variant_get(page, "$.restaurants", ARRAY).alias("restaurants"),
+    )
 
 
 def with_pages(lines: DataFrame, body: str = "body") -> DataFrame:
     """Add `pages`: the line's pages, or NULL when the line is not a page or an array of pages.
 
-    Each line is parsed once: as a wrapped object when it starts with '{', as a wrapped
-    array when it starts with '['. A parse counts only when the wrapper holds exactly
-    one value, i.e. nothing but whitespace follows the line's JSON value.
+    A page is a struct of its three counters, as text, and its restaurants, each a VARIANT.
+    `value` holds the whole parsed line, NULL when it is not exactly one JSON value.
     """
-    b = F.col(body)
-    wrapped = F.concat(F.lit("["), b, F.lit("]"))
-    first = _first_char(b)
-    staged = lines.withColumns(
-        {
-            "_obj": F.when(first == "{", F.from_json(wrapped, f"array<{PAGE_DDL}>", JSON_OPTIONS)),
-            "_arr": F.when(
-                first == "[", F.from_json(wrapped, f"array<array<{PAGE_DDL}>>", JSON_OPTIONS)
-            ),
-        }
-    )
-    one_array = F.try_element_at(F.col("_arr"), F.lit(1))
-    pages = (
-        F.when(F.col("_obj").isNotNull() & (F.size(F.col("_obj")) == 1), F.col("_obj"))
-        .when(
-            F.col("_arr").isNotNull()
-            & (F.size(F.col("_arr")) == 1)
-            & F.forall(one_array, lambda p: p.isNotNull()),
-            one_array,
-        )
-    )
-    return staged.withColumn("pages", pages).drop("_obj", "_arr")
+    staged = lines.withColumn("value", _value(F.col(body)))
+    several = F.try_variant_get("value", "$", ARRAY)
+    alone = F.try_variant_get("value", "$", OBJECT).isNotNull()
+    staged = staged.withColumn("_pages", F.when(alone, F.array("value")).otherwise(several))
+    objects = F.forall("_pages", lambda p: F.try_variant_get(p, "$", OBJECT).isNotNull())
+    return staged.withColumn("pages", F.when(objects, F.transform("_pages", _page))).drop("_pages")
 
 
-def rejection_reason(body: Column | str) -> Column:
+def rejection_reason(body: Column | str, value: Column | str = "value") -> Column:
     """Why a line gives no page: 'empty', 'not_a_page' (valid JSON of another shape) or 'malformed'."""
-    b = _col(body)
-    single_value = F.json_array_length(F.concat(F.lit("["), b, F.lit("]"))) == 1
     return (
-        F.when(~F.coalesce(b.rlike(r"\S"), F.lit(False)), F.lit("empty"))
-        .when(F.coalesce(single_value, F.lit(False)), F.lit("not_a_page"))
+        F.when(~F.coalesce(_col(body).rlike(r"\S"), F.lit(False)), F.lit("empty"))
+        .when(_col(value).isNotNull(), F.lit("not_a_page"))
         .otherwise(F.lit("malformed"))
     )
 
 
 def explode_pages(lines_with_pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per page: file_name, line_no, page_index (0-based within the line), page."""
-    return lines_with_pages.select(
-        *LINE_KEY, *keep, F.posexplode("pages").alias("page_index", "page")
-    )
+    """One row per page: file_name, line_no, page_index (0-based within the line), page.
+
+    The outer explode, filtered afterwards, keeps Spark from parsing the line a second time
+    only to learn whether it has pages.
+    """
+    pages = lines_with_pages.select(*LINE_KEY, *keep, F.posexplode_outer("pages").alias("page_index", "page"))
+    return pages.where(F.col("page_index").isNotNull())
 
 
 def restaurant_count(page: Column | str = "page") -> Column:
@@ -121,11 +95,28 @@ def restaurant_count(page: Column | str = "page") -> Column:
 
 def explode_restaurants(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per element of every page's restaurants array (none for missing, NULL or [])."""
-    return pages.select(
-        *PAGE_KEY,
-        *keep,
-        F.posexplode(F.col("page.restaurants")).alias("position", "element"),
-    ).withColumn("restaurant", F.col("element.restaurant").cast(RECORD_DDL)).drop("element")
+    elements = pages.select(
+        *PAGE_KEY, *keep, F.posexplode_outer(F.col("page.restaurants")).alias("position", "element")
+    )
+    restaurant = F.try_variant_get("element", "$.restaurant", "variant").alias("restaurant")
+    return elements.where(F.col("position").isNotNull()).select(*RECORD_KEY, *keep, restaurant)
+
+
+def restaurant_keys(restaurant: Column | str = "restaurant") -> Column:
+    """The restaurant object as a map; NULL when it is missing or not an object."""
+    return F.try_variant_get(_col(restaurant), "$", OBJECT)
+
+
+def _text(restaurant: Column, path: str) -> Column:
+    return F.try_variant_get(restaurant, f"$.{path}", "string")
+
+
+def _number_text(restaurant: Column, path: str) -> Column:
+    """As `_text`, with bare numbers in shortest decimal form, never with an exponent."""
+    text = _text(restaurant, path)
+    bare = F.schema_of_variant(F.try_variant_get(restaurant, f"$.{path}", "variant")) == "DOUBLE"
+    plain = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"\.?0+\z", "")
+    return F.when(text.rlike(LONG_NUMBER) & bare, F.coalesce(plain, text)).otherwise(text)
 
 
 def _int(c: Column, type_name: str = "int") -> Column:
@@ -139,32 +130,28 @@ def flatten_columns(restaurant: Column | str = "restaurant") -> list[Column]:
     string values as decoded and render bare numbers in shortest decimal form.
     """
     r = _col(restaurant)
-    loc = r.getField("location")
-    rating = r.getField("user_rating")
-    switch = F.coalesce(
-        _int(r.getField("switch_to_order_menu")), _int(r.getField("switch_to_order_menu_capital"))
-    )
+    switch = F.coalesce(_int(_text(r, "switch_to_order_menu")), _int(_text(r, "Switch_to_order_menu")))
     return [
-        _int(r.getField("R").getField("res_id"), "bigint").alias("restaurant_id"),
-        r.getField("name").alias("restaurant_name"),
-        _int(loc.getField("country_id")).alias("country_code"),
-        loc.getField("city").alias("city"),
-        loc.getField("address").alias("address"),
-        loc.getField("locality").alias("locality"),
-        loc.getField("locality_verbose").alias("locality_verbose"),
-        loc.getField("longitude").alias("longitude"),
-        loc.getField("latitude").alias("latitude"),
-        r.getField("cuisines").alias("cuisines"),
-        _int(r.getField("average_cost_for_two")).alias("average_cost_for_two"),
-        r.getField("currency").alias("currency"),
-        _int(r.getField("has_table_booking")).alias("has_table_booking"),
-        _int(r.getField("has_online_delivery")).alias("has_online_delivery"),
-        _int(r.getField("is_delivering_now")).alias("is_delivering_now"),
+        _int(_text(r, "R.res_id"), "bigint").alias("restaurant_id"),
+        _text(r, "name").alias("restaurant_name"),
+        _int(_text(r, "location.country_id")).alias("country_code"),
+        _text(r, "location.city").alias("city"),
+        _text(r, "location.address").alias("address"),
+        _text(r, "location.locality").alias("locality"),
+        _text(r, "location.locality_verbose").alias("locality_verbose"),
+        _number_text(r, "location.longitude").alias("longitude"),
+        _number_text(r, "location.latitude").alias("latitude"),
+        _text(r, "cuisines").alias("cuisines"),
+        _int(_text(r, "average_cost_for_two")).alias("average_cost_for_two"),
+        _text(r, "currency").alias("currency"),
+        _int(_text(r, "has_table_booking")).alias("has_table_booking"),
+        _int(_text(r, "has_online_delivery")).alias("has_online_delivery"),
+        _int(_text(r, "is_delivering_now")).alias("is_delivering_now"),
         switch.alias("switch_to_order_menu"),
-        _int(r.getField("price_range")).alias("price_range"),
-        rating.getField("aggregate_rating").alias("aggregate_rating"),
-        rating.getField("rating_text").alias("rating_text"),
-        rating.getField("votes").alias("votes"),
+        _int(_text(r, "price_range")).alias("price_range"),
+        _number_text(r, "user_rating.aggregate_rating").alias("aggregate_rating"),
+        _text(r, "user_rating.rating_text").alias("rating_text"),
+        _number_text(r, "user_rating.votes").alias("votes"),
     ]
 
 
@@ -174,7 +161,7 @@ def flatten(records: DataFrame, keep: tuple[str, ...] = RECORD_KEY) -> DataFrame
 
 
 def feed_records(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Restaurant records of the .json lines: keys, `keep` columns and the `restaurant` struct."""
+    """Restaurant records of the .json lines: keys, `keep` columns and the `restaurant` object."""
     return explode_restaurants(
         explode_pages(with_pages(only_json_files(lines)), keep=keep), keep=keep
     )
@@ -218,7 +205,7 @@ def parse_feed(lines: DataFrame, run_date: int) -> DataFrame:
         "body",
         F.posexplode_outer("page.restaurants").alias("position", "element"),
     ).where(F.col("reason").isNotNull() | F.col("position").isNotNull())
-    restaurant = F.col("element.restaurant").cast(RECORD_DDL)
+    restaurant = F.try_variant_get("element", "$.restaurant", "variant")
     return records.select(
         F.when(F.col("reason").isNull(), F.lit("listing")).otherwise(F.lit("rejected")).alias("kind"),
         *flatten_columns(restaurant),
@@ -233,9 +220,7 @@ def parse_feed(lines: DataFrame, run_date: int) -> DataFrame:
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Lines of .json files that give no page, with the reason and their full text."""
     parsed = with_pages(only_json_files(lines))
-    return parsed.where(F.col("pages").isNull()).select(
-        *[c for c in lines.columns], rejection_reason("body").alias("reason")
-    )
+    return parsed.where(F.col("pages").isNull()).select(*lines.columns, rejection_reason("body").alias("reason"))
 
 
 def as_documents(lines: DataFrame) -> DataFrame:

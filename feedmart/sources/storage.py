@@ -8,14 +8,15 @@ tasks and merges small ones, instead of sending one date or country to one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from feedmart.schemas import RAW_SCHEMA, listing_schema
 
-# Tab-separated text that round-trips every value: NULL is \N, '' is written quoted,
+# Tab-separated text that round-trips every value: NULL is \N (text like it is escaped), '' is written quoted,
 # values holding tabs, newlines or quotes are quoted with doubled quotes, and no
 # padding is trimmed. Reading needs multiLine for values holding newlines, and a fixed
 # line separator so carriage returns inside values are kept as they are.
@@ -54,6 +55,24 @@ TSV_READ_OPTIONS = {
 ORC_WRITE_OPTIONS = {"orc.compress.size": "65536"}
 
 
+# A value of backslashes and an N could be read as the NULL marker.
+LIKE_NULL = r"^\\+N\z"
+
+
+def escaped(df: DataFrame) -> DataFrame:
+    """Text columns as they are written: one more backslash before anything like the NULL marker."""
+    return _text_columns(df, lambda c: F.when(c.rlike(LIKE_NULL), F.concat(F.lit("\\"), c)).otherwise(c))
+
+
+def unescaped(df: DataFrame) -> DataFrame:
+    """The inverse of `escaped`."""
+    return _text_columns(df, lambda c: F.when(c.rlike(LIKE_NULL), F.substring(c, 2, 2**31 - 1)).otherwise(c))
+
+
+def _text_columns(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    return df.withColumns({f.name: change(F.col(f.name)) for f in df.schema if isinstance(f.dataType, StringType)})
+
+
 def format_options(fmt: str) -> dict[str, str]:
     """Writer options this package uses for a file format."""
     return dict(ORC_WRITE_OPTIONS) if fmt == "orc" else {}
@@ -66,14 +85,14 @@ def rebalanced(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\t") -> None:
     """Headerless delimited text at a new path; fails when the path exists."""
-    df.write.mode("errorifexists").options(**{**TSV_WRITE_OPTIONS, "sep": sep}).csv(path)
+    escaped(df).write.mode("errorifexists").options(**{**TSV_WRITE_OPTIONS, "sep": sep}).csv(path)
 
 
 def read_delimited(
     spark: SparkSession, path: str, schema: StructType = RAW_SCHEMA, sep: str = "\t"
 ) -> DataFrame:
     """Text written by `write_delimited`, typed by `schema`."""
-    return spark.read.schema(schema).options(**{**TSV_READ_OPTIONS, "sep": sep}).csv(path)
+    return unescaped(spark.read.schema(schema).options(**{**TSV_READ_OPTIONS, "sep": sep}).csv(path))
 
 
 def export_by_date(df: DataFrame, root: str, mode: str = "errorifexists") -> None:
@@ -83,7 +102,7 @@ def export_by_date(df: DataFrame, root: str, mode: str = "errorifexists") -> Non
     """
     cols = listing_schema().fieldNames()
     (
-        rebalanced(df.select(*cols, "filedate"), ["filedate"])
+        rebalanced(escaped(df.select(*cols, "filedate")), ["filedate"])
         .write.mode(mode)
         .options(**TSV_WRITE_OPTIONS)
         .partitionBy("filedate")
@@ -121,11 +140,6 @@ def write_partitions(
     writer.save(path)
 
 
-def load_raw(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Create or replace the raw partition of each date in `df`; other dates stay as they are."""
-    write_partitions(df, path, ["filedate"], fmt, mode="overwrite")
-
-
 def write_summary(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Summary rows to ORC partitioned by p_filedate and p_country_name.
 
@@ -133,20 +147,3 @@ def write_summary(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     'replace' replaces the whole table.
     """
     write_partitions(df, path, ["p_filedate", "p_country_name"], "orc", mode=mode)
-
-
-def rewrite_distinct(
-    spark: SparkSession, path: str, partition_cols: Sequence[str], fmt: str
-) -> None:
-    """Replace a stored partitioned table with its own distinct rows, in place.
-
-    Dynamic overwrite stages the new files and swaps only the partitions written,
-    after every task has finished reading, so the source may be the target.
-    """
-    current = spark.read.format(fmt).load(path)
-    write_partitions(current.distinct(), path, partition_cols, fmt, mode="overwrite")
-
-
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
-    """An unpartitioned table; 'overwrite' replaces it whole."""
-    df.write.mode(mode).format(fmt).save(path)

@@ -7,4 +7,4 @@ WITH r AS (
 ), rs AS (SELECT job_id, cluster, s, e, unnest(steps) AS job_step FROM r)
 SELECT a.job_step, a.cluster, a.job_id AS job_id_a, b.job_id AS job_id_b
 FROM rs a JOIN rs b ON a.job_step = b.job_step AND a.cluster = b.cluster AND a.job_id < b.job_id
-WHERE a.s < b.e AND b.s < a.e
+WHERE greatest(a.s, b.s) < least(a.e, b.e)

@@ -92,8 +92,8 @@ def test_key_spelling_report_matches_python(spark, folder, lines):
             continue
         s = stats.setdefault(r.file_name, [0, 0, 0, 0, 0])
         s[0] += 1
-        s[1] += rest.get("switch_to_order_menu") is not None
-        s[2] += rest.get("Switch_to_order_menu") is not None
+        s[1] += "switch_to_order_menu" in rest
+        s[2] += "Switch_to_order_menu" in rest
         s[3] += rest.get("cuisines") is None
         s[4] += ref.get(rest, "location", "country_id") is None
     expected = {(k,) + tuple(v) for k, v in stats.items()}

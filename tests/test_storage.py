@@ -37,7 +37,7 @@ def tricky_rows(spark):
     # Made-up listing rows whose text holds tabs, newlines, quotes, padding and non-ASCII.
     texts = [
         None, "", " padded ", "tab\there", "line\nbreak", 'say "hi"', "back\\slash", "crlf\r\n",
-        "Côte d'Ivoire", "naïve 日本", "  ", "a,b", "\\", '"', "quote\"\ttab\nnl",
+        "Côte d'Ivoire", "naïve 日本", "  ", "a,b", "\\", '"', "quote\"\ttab\nnl", "\\N", "\\\\N",
     ]
     rows = []
     for i, t in enumerate(texts):
@@ -172,21 +172,6 @@ def test_pipeline_validates_before_running(spark):
     assert not spark.catalog.databaseExists(tables.database)
 
 
-def test_rewrite_distinct_in_place(spark):
-    from feedmart.sources.storage import rewrite_distinct
-
-    rows = spark.createDataFrame(
-        [(1, "a", 20190610), (1, "a", 20190610), (2, None, 20190610), (2, None, 20190610), (3, "c", 20190611)],
-        "id int, v string, filedate int",
-    )
-    path = os.path.join(scratch(), "t")
-    rows.write.partitionBy("filedate").parquet(path)
-    rewrite_distinct(spark, path, ["filedate"], "parquet")
-    rewrite_distinct(spark, path, ["filedate"], "parquet")
-    back = sorted(tuple(r) for r in spark.read.parquet(path).select("id", "v", "filedate").collect())
-    assert back == [(1, "a", 20190610), (2, None, 20190610), (3, "c", 20190611)]
-
-
 def test_export_files_read_as_lines(spark, small):
     from feedmart.sources.export import read_export_lines
 
