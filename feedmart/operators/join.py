@@ -1,44 +1,27 @@
-"""The country join: listing rows get their country name from the dimension."""
+"""The country join: listing rows get their country name from the dimension.
+
+Neither side is hinted: Spark broadcasts the dimension while it is small, measured in bytes,
+and joins by shuffle, splitting hot codes, if it ever is not.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The dimension is broadcast only when it has at most this many rows; above it the join
-# shuffles both sides on the code (and adaptive execution may still pick a broadcast).
-BROADCAST_LIMIT_ROWS = 1_000_000
-
-
-def fits_broadcast(df: DataFrame, limit_rows: int = BROADCAST_LIMIT_ROWS) -> bool:
-    """True when `df` has at most `limit_rows` rows; reads no more than limit_rows + 1 of them."""
-    return df.limit(limit_rows + 1).count() <= limit_rows
-
 
-def with_country(
-    rows: DataFrame,
-    dim: DataFrame,
-    broadcast_limit_rows: int = BROADCAST_LIMIT_ROWS,
-) -> DataFrame:
+def with_country(rows: DataFrame, dim: DataFrame) -> DataFrame:
     """Inner equi-join on `country_code`, adding the dimension's `country` as stored.
 
     NULL and unknown codes drop out; a code listed twice yields a row per dimension row.
     The output keeps the columns of `rows`, in order, followed by `country`.
     """
     side = dim.select("country_code", "country").where(F.col("country_code").isNotNull())
-    if fits_broadcast(side, broadcast_limit_rows):
-        side = F.broadcast(side)
     joined = rows.alias("l").join(side.alias("d"), F.col("l.country_code") == F.col("d.country_code"))
     return joined.select(*[F.col(f"l.{c}") for c in rows.columns], F.col("d.country"))
 
 
-def unmatched_rows(
-    rows: DataFrame,
-    dim: DataFrame,
-    broadcast_limit_rows: int = BROADCAST_LIMIT_ROWS,
-) -> DataFrame:
+def unmatched_rows(rows: DataFrame, dim: DataFrame) -> DataFrame:
     """Rows the country join would drop: NULL codes and codes absent from the dimension."""
     codes = dim.select("country_code").where(F.col("country_code").isNotNull()).distinct()
-    if fits_broadcast(codes, broadcast_limit_rows):
-        codes = F.broadcast(codes)
     return rows.join(codes, "country_code", "left_anti").select(*rows.columns)

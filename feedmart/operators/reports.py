@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedmart.functions.cleaning import has_text
 from feedmart.functions.numbers import as_decimal, as_number
 from feedmart.functions.rules import cuisine_class, expected_rating_text, rating_colour
-from feedmart.operators.join import BROADCAST_LIMIT_ROWS, fits_broadcast, unmatched_rows
+from feedmart.operators.join import unmatched_rows
 from feedmart.schemas import LISTING_COLUMNS, LISTING_TYPES, RAW_COLUMNS
 
 
@@ -74,14 +74,17 @@ def null_profile(listings: DataFrame) -> DataFrame:
 
 
 def duplicate_report(listings: DataFrame) -> DataFrame:
-    """Per file date: rows, distinct raw rows, rows from re-sent files and source files."""
-    content = F.struct(*[F.col(c) for c in RAW_COLUMNS])
-    return listings.groupBy("filedate").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(content).alias("distinct_rows"),
-        _count_if(F.col("source_file").endswith("-resent.csv")).alias("resent_rows"),
-        F.count_distinct("source_file").alias("source_files"),
+    """Per file date: rows, distinct raw rows, rows from re-sent files and source files.
+
+    Equal rows collapse first, so that both distinct counts are plain counts of groups.
+    """
+    resent = _count_if(F.col("source_file").endswith("-resent.csv"))
+    contents = listings.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("rows"), resent.alias("resent"))
+    per_date = contents.groupBy("filedate").agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"), F.sum("resent").alias("resent_rows")
     )
+    files = listings.select("filedate", "source_file").distinct().groupBy("filedate")
+    return per_date.join(files.agg(F.count("source_file").alias("source_files")), "filedate")
 
 
 def _differs(c: str) -> Column:
@@ -140,8 +143,6 @@ def load_reconciliation(listings: DataFrame, dim: DataFrame, summary: DataFrame)
         .groupBy("country_code")
         .agg(F.count(F.lit(1)).alias("_dim_rows"))
     )
-    if fits_broadcast(dim_counts, BROADCAST_LIMIT_ROWS):
-        dim_counts = F.broadcast(dim_counts)
     blank = ~has_text("cuisines")
     flagged = listings.select("filedate", "country_code", "cuisines").join(
         dim_counts, "country_code", "left"

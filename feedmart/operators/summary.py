@@ -13,7 +13,7 @@ from feedmart.functions.numbers import as_decimal
 from feedmart.functions.rules import cuisine_class, rating_colour_of
 from feedmart.operators.dedupe import dedupe
 from feedmart.operators.filters import drop_blank
-from feedmart.operators.join import BROADCAST_LIMIT_ROWS, with_country
+from feedmart.operators.join import with_country
 from feedmart.schemas import LISTING_COLUMNS, STRING_COLUMNS, SUMMARY_COLUMNS
 
 # "spec": the written requirements (drop blank cuisines, fill NULL and blank text).
@@ -54,7 +54,6 @@ def build_summary(
     rules: str = "spec",
     at: dt.datetime | str | None = None,
     user: str | None = None,
-    broadcast_limit_rows: int = BROADCAST_LIMIT_ROWS,
     distinct: bool = True,
 ) -> DataFrame:
     """The summary rows of every file date and country.
@@ -70,7 +69,7 @@ def build_summary(
     rows = listings.select(*LISTING_COLUMNS, "filedate")
     if rules == "spec":
         rows = drop_blank(rows, "cuisines")
-    joined = with_classes(with_country(rows, dim, broadcast_limit_rows))
+    joined = with_classes(with_country(rows, dim))
     fill = fill_blanks if rules == "spec" else fill_nulls
     filled = fill(joined, STRING_COLUMNS + ["country"])
     laid_out = to_summary_layout(with_audit(filled, at, user))

@@ -30,6 +30,7 @@ class Tables:
     dim_country: str = "dim_country"
     summary: str = "summary"
     run_log: str = "run_log"
+    intake: str = "intake"
     raw_format: str = "parquet"
 
     def name(self, table: str) -> str:

@@ -9,24 +9,31 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.plans.catalog import Tables, ensure_tables, insert
+from feedmart.plans.intake import ensure_intake, log_loaded, log_taken, not_taken, waiting_exports
 from feedmart.plans.runs import STEP_JSON_TO_CSV, STEP_LOAD_RAW, STEP_LOAD_SUMMARY, logged_run
 from feedmart.plans.stages import exports_to_raw, feed_to_export, load_summary, validate_filedate
 from feedmart.schemas import DIM_COUNTRY_SCHEMA
 from feedmart.sources.feed import read_feed_lines
-from feedmart.workspace import scratch_path
+from feedmart.workspace import scratch_path, stored
 
 
 @dataclass(frozen=True)
 class RunConfig:
-    """Where a daily run reads and writes, and its parameters."""
+    """Where a daily run reads and writes, and its parameters.
+
+    `countries` is the delivered country file; without it the dimension stays as loaded.
+    With `filedate` and `country`, the summary is reloaded for these only (manual mode).
+    """
 
     landing: str
     export_root: str
     tables: Tables
     run_date: int
+    countries: str | None = None
+    filedate: int | None = None
+    country: str | None = None
     quarantine_path: str | None = None
     archive_path: str | None = None
-    staging_path: str | None = None
     at: dt.datetime | str | None = None
     user: str | None = None
     rules: str = "spec"
@@ -45,34 +52,54 @@ def read_countries(spark: SparkSession, path: str, header: bool = False) -> Data
 
 
 def run_pipeline(
-    spark: SparkSession, config: RunConfig, stages: Sequence[int] = (1, 2, 3)
+    spark: SparkSession, config: RunConfig, stages: Sequence[int] = (1, 2, 3), lines: DataFrame | None = None
 ) -> DataFrame | None:
     """Run the chosen stages in order, each logged RUNNING then SUCCESS or FAILED.
 
-    Arguments are validated before any stage starts; a failing stage raises and stops
-    the later ones. Returns the summary table when stage three ran.
+    Made to be run day after day with the same settings. Stage one takes only landed
+    files that no earlier run has taken and writes them to an export of its own; stage two
+    loads every export that still waits; stage three rebuilds the summary. Arguments are
+    validated before any stage starts; a failing stage raises and stops the later ones.
+    `lines` replaces the files of the landing folder. Returns the summary table (in manual
+    mode the slice loaded) when stage three ran.
     """
     chosen = sorted(set(stages))
     if not chosen or any(s not in (1, 2, 3) for s in chosen):
         raise ValueError(f"stages must be drawn from 1, 2, 3: {stages!r}")
     validate_filedate(config.run_date)
+    if (config.filedate is None) != (config.country is None):
+        raise ValueError("give both a file date and a country name, or neither")
+    if config.filedate is not None:
+        validate_filedate(config.filedate)
     tables = ensure_tables(spark, config.tables)
-    log = tables.run_log_table
+    log, intake = tables.run_log_table, ensure_intake(spark, tables)
     result = None
     if 1 in chosen:
-        with logged_run(spark, log, STEP_JSON_TO_CSV, config.command):
-            feed_to_export(
-                read_feed_lines(spark, config.landing),
-                config.run_date,
-                config.export_root,
-                config.staging_path or scratch_path(spark, "stage_one"),
-                config.quarantine_path,
-                config.archive_path,
-            )
+        with logged_run(spark, log, STEP_JSON_TO_CSV, config.command) as job_id:
+            landed = read_feed_lines(spark, config.landing) if lines is None else lines
+            # stored first, so that files landing meanwhile wait for the next run
+            new = stored(not_taken(landed, intake), "landed")
+            if not new.isEmpty():
+                export = f"{config.export_root.rstrip('/')}/{job_id}"
+                feed_to_export(
+                    new,
+                    config.run_date,
+                    export,
+                    scratch_path(spark, "stage_one"),
+                    config.quarantine_path,
+                    config.archive_path,
+                )
+                log_taken(new, export, intake)
     if 2 in chosen:
         with logged_run(spark, log, STEP_LOAD_RAW, config.command):
-            exports_to_raw(spark, config.export_root, tables)
+            for export in waiting_exports(spark, intake):
+                exports_to_raw(spark, export, tables)
+                log_loaded(spark, export, intake)
     if 3 in chosen:
         with logged_run(spark, log, STEP_LOAD_SUMMARY, config.command):
-            result = load_summary(spark, tables, rules=config.rules, at=config.at, user=config.user)
+            if config.countries:
+                load_countries(read_countries(spark, config.countries), tables)
+            result = load_summary(
+                spark, tables, config.filedate, config.country, rules=config.rules, at=config.at, user=config.user
+            )
     return result

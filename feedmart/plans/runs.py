@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import contextlib
 import datetime as dt
+import re
+import time
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,12 +50,22 @@ def run_row(
     return spark.createDataFrame([(job_id, step, command, start, end, status)], RUN_LOG_SCHEMA)
 
 
+def new_job_id(spark: SparkSession) -> str:
+    """An id `application_<cluster>_<sequence>`: the cluster as in Spark's application id, the
+    sequence made of the rest of that id and the time in microseconds."""
+    cluster, *rest = re.findall(r"[0-9]+", spark.sparkContext.applicationId) or ["0"]
+    return f"application_{cluster}_{'-'.join([*rest, str(time.time_ns() // 1000)])}"
+
+
 @contextlib.contextmanager
 def logged_run(
     spark: SparkSession, run_log_table: str, step: str, command: str | None = None
 ) -> Iterator[str]:
-    """Log RUNNING before the block and SUCCESS or FAILED after it; failures re-raise."""
-    job_id = spark.sparkContext.applicationId
+    """Log RUNNING before the block and SUCCESS or FAILED after it; failures re-raise.
+
+    Every call is a run with an id of its own.
+    """
+    job_id = new_job_id(spark)
     start = _now()
     append_run_log(run_row(spark, job_id, step, command, start, None, "RUNNING"), run_log_table)
     try:

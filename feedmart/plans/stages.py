@@ -70,9 +70,9 @@ def feed_to_export(
     return rows
 
 
-def exports_to_raw(spark: SparkSession, export_root: str, tables: Tables) -> DataFrame:
-    """Stage two for this engine's own exports: each date's folder replaces its raw partition."""
-    rows = read_dated_export(spark, export_root)
+def exports_to_raw(spark: SparkSession, export: str, tables: Tables) -> DataFrame:
+    """Stage two for an export of stage one: each date in it replaces its raw partition."""
+    rows = read_dated_export(spark, export)
     insert(rows.select(*RAW_COLUMNS), tables.raw_table, mode="dynamic", partition_cols=["filedate"])
     return spark.table(tables.raw_table)
 
@@ -108,6 +108,8 @@ def load_summary(
         raise ValueError("give both a file date and a country name, or neither")
     raw = spark.table(tables.raw_table) if raw is None else raw
     dim = spark.table(tables.dim_table) if dim is None else dim
+    if dim.where("country_code is not null").isEmpty():
+        raise ValueError("the country dimension is empty: load it before the summary")
     if filedate is None:
         summary = build_summary(raw, dim, rules=rules, at=at, user=user)
         insert(summary, tables.summary_table, mode="replace", partition_cols=["p_filedate", "p_country_name"])

@@ -11,6 +11,7 @@ from feedmart.plans.runs import STEP_JSON_TO_CSV, logged_run
 from feedmart.plans.stages import validate_filedate
 from feedmart.schemas import RAW_SCHEMA
 from feedmart.sources.feed import feed_listings, files_to_lines
+from feedmart.workspace import path_exists
 
 INGEST_SCHEMA = StructType(RAW_SCHEMA.fields + [StructField("file_name", StringType())])
 
@@ -27,7 +28,8 @@ def feed_file_stream(
         .option("wholetext", "true")
         .option("pathGlobFilter", pattern)
         .option("latestFirst", "false")
-        .option("maxFileAge", "3650d")
+        # older than any file: copies that lose their times are dated 1970 and must not be skipped
+        .option("maxFileAge", "100000d")
     )
     if archive:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
@@ -43,6 +45,13 @@ def ensure_ingest_table(spark: SparkSession, table: str, location: str) -> None:
     create_table(spark, table, INGEST_SCHEMA, "parquet", location, ["filedate", "file_name"])
 
 
+def _batch_date(spark: SparkSession, path: str, default_date: int) -> int:
+    """The date that a batch was first run with; recorded at `path` before anything is written."""
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        spark.createDataFrame([(default_date,)], "day int").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).first().day
+
+
 def ingest_new(
     spark: SparkSession,
     landing: str,
@@ -56,9 +65,10 @@ def ingest_new(
 ) -> DataFrame:
     """Load feed files not consumed before into the raw table, then stop.
 
-    Unmapped file names take `default_date`. Each batch replaces the (filedate, file_name)
-    partitions of its own files, so a replayed batch changes nothing, and files of one
-    date arriving in different runs all stay.
+    Unmapped file names take `default_date`, which is recorded beside the checkpoint when a
+    batch first runs. Each batch replaces the (filedate, file_name) partitions of its own
+    files, so a batch replayed later, even with another `default_date`, changes nothing,
+    and files of one date arriving in different runs all stay.
     """
     default_date = validate_filedate(default_date)
     ensure_ingest_table(spark, table, location)
@@ -66,7 +76,8 @@ def ingest_new(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # The batch belongs to the stream's own session; insert() sets the overwrite mode there.
-        rows = feed_listings(files_to_lines(batch), default_date)
+        day = _batch_date(spark, f"{checkpoint.rstrip('/')}-dates/{batch_id}", default_date)
+        rows = feed_listings(files_to_lines(batch), day)
         insert(rows.select(*target_cols), table, mode="dynamic", partition_cols=["filedate", "file_name"])
 
     def run() -> None:

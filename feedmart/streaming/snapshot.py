@@ -3,63 +3,45 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedmart.operators.history import latest_rows
 from feedmart.schemas import LOADED_COLUMNS
-from feedmart.workspace import path_exists
+from feedmart.workspace import complete_versions, drop_folder
 
-SNAPSHOT_BUCKETS = 64
 
-
-def bucket_of(key: str = "restaurant_id", buckets: int = SNAPSHOT_BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def merge_snapshot(
-    spark: SparkSession, batch: DataFrame, path: str, buckets: int = SNAPSHOT_BUCKETS
-) -> None:
+def merge_snapshot(spark: SparkSession, batch: DataFrame, path: str) -> str:
     """Upsert `batch` into the snapshot stored at `path`, keyed by restaurant_id.
 
-    The snapshot is partitioned by a hash bucket of the key. Only buckets holding keys of
-    the batch are read (dynamic partition pruning through a semi-join on at most
-    `buckets` values) and rewritten; an older row never replaces a newer one, and merging
-    a batch again changes nothing.
+    Writes the next version of the whole snapshot and returns its folder. Readers and later
+    merges use the newest finished version, so a crash leaves the one before in use. An older
+    row never replaces a newer one, and merging a batch again changes nothing.
     """
-    new_rows = batch.where(F.col("restaurant_id").isNotNull()).select(*LOADED_COLUMNS).withColumn(
-        "bucket", bucket_of(buckets=buckets)
-    )
-    if path_exists(spark, path):
-        # At most `buckets` rows: a bound fixed by the layout, not by the data.
-        touched = F.broadcast(new_rows.select("bucket").distinct())
-        current = spark.read.parquet(path).join(touched, "bucket", "left_semi")
-        combined = current.select(*LOADED_COLUMNS, "bucket").unionByName(new_rows)
-    else:
-        combined = new_rows
-    merged = latest_rows(combined.drop("bucket")).withColumn("bucket", bucket_of(buckets=buckets))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+    rows = batch.where("restaurant_id is not null").select(*LOADED_COLUMNS)
+    versions = complete_versions(spark, path)
+    if versions:
+        rows = spark.read.schema(rows.schema).parquet(versions[-1]).unionByName(rows)
+    number = int(versions[-1].rsplit("-", 1)[1]) + 1 if versions else 1
+    target = f"{path.rstrip('/')}/version-{number:09d}"
+    latest_rows(rows).write.mode("overwrite").parquet(target)
+    return target
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*LOADED_COLUMNS)
+    """The newest finished version of the snapshot."""
+    return spark.read.parquet(complete_versions(spark, path)[-1]).select(*LOADED_COLUMNS)
 
 
-def snapshot_stream(
-    spark: SparkSession,
-    rows: DataFrame,
-    path: str,
-    checkpoint: str,
-    buckets: int = SNAPSHOT_BUCKETS,
-) -> DataFrame:
-    """Merge every new batch of the listing stream `rows` into the snapshot, then stop."""
+def snapshot_stream(spark: SparkSession, rows: DataFrame, path: str, checkpoint: str) -> DataFrame:
+    """Merge every new batch of the listing stream `rows` into the snapshot, then stop.
+
+    Of the versions that this run makes, only the last two are kept.
+    """
+    made: list[str] = []
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_snapshot(spark, batch, path, buckets)
+        made.append(merge_snapshot(spark, batch, path))
+        if len(made) > 2:
+            drop_folder(spark, made.pop(0))
 
     (
         rows.writeStream.foreachBatch(write_batch)

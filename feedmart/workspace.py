@@ -8,8 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -27,15 +26,45 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/feedmart/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` once to the shared scratch folder and read it back.
+
+    Cuts the lineage, so a lost executor costs no more than the step in progress, and lets
+    several consumers read one result without computing it again.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def unique_name(prefix: str) -> str:
     """A catalog-safe table name unique to this run."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
+def _folder(spark: SparkSession, path: str):
+    """The path and its file system, whichever store it is in."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when `path` exists on the session's file system."""
-    try:
-        spark.read.format("binaryFile").load(path)
-        return True
-    except AnalysisException:
-        return False
+    """True when `path` exists; nothing below it is listed."""
+    target, store = _folder(spark, path)
+    return store.exists(target)
+
+
+def complete_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders `version-<number>` of `path` that were written to the end, oldest first."""
+    target, store = _folder(spark, path)
+    if not store.exists(target):
+        return []
+    found = [status.getPath().toString() for status in store.listStatus(target)]
+    versions = sorted(f for f in found if f.rsplit("/", 1)[1].startswith("version-"))
+    return [v for v in versions if path_exists(spark, f"{v}/_SUCCESS")]
+
+
+def drop_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has itself written in this run."""
+    target, store = _folder(spark, path)
+    store.delete(target, True)
