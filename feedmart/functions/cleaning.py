@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # Java's \S: anything but space, tab, newline, carriage return, vertical tab, form feed.
 NON_BLANK = r"\S"
+# What missing text is filled with.
+NA = "NA"
 
 
 def _col(c: Column | str) -> Column:
@@ -26,12 +28,12 @@ def is_blank(c: Column | str) -> Column:
     return ~has_text(c)
 
 
-def fill_nulls(df: DataFrame, cols: Iterable[str], value: str = "NA") -> DataFrame:
+def fill_nulls(df: DataFrame, cols: Iterable[str], value: str = NA) -> DataFrame:
     """Replace NULL with `value` in `cols`; empty and blank strings stay as they are."""
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(value)) for c in cols})
 
 
-def fill_blanks(df: DataFrame, cols: Iterable[str], value: str = "NA") -> DataFrame:
+def fill_blanks(df: DataFrame, cols: Iterable[str], value: str = NA) -> DataFrame:
     """Replace NULL, empty and whitespace-only text with `value`; other text is kept untrimmed."""
     return df.withColumns(
         {c: F.when(has_text(c), F.col(c)).otherwise(F.lit(value)) for c in cols}

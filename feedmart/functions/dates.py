@@ -19,10 +19,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def source_filedate(name: Column | str, default: int, mapping: dict[str, int] = FEED_FILE_DATES) -> Column:
-    """Exact, case-sensitive name lookup in `mapping`, else the run date `default`."""
+def named_filedate(name: Column | str, mapping: dict[str, int] = FEED_FILE_DATES) -> Column:
+    """The file date of an exact, case-sensitive file name in `mapping`, else NULL."""
     pairs = [x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))]
-    return F.coalesce(F.try_element_at(F.create_map(*pairs), _col(name)), F.lit(int(default)))
+    return F.try_element_at(F.create_map(*pairs), _col(name))
+
+
+def source_filedate(name: Column | str, default: int, mapping: dict[str, int] = FEED_FILE_DATES) -> Column:
+    """As `named_filedate`, with the run date `default` for any other file."""
+    return F.coalesce(named_filedate(name, mapping), F.lit(int(default)))
 
 
 def export_token(name: Column | str) -> Column:

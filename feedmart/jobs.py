@@ -11,6 +11,7 @@ return a DataFrame reading what they stored.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +22,13 @@ from feedmart.functions.cleaning import fill_blanks, fill_nulls
 from feedmart.functions.dates import export_filedate, source_filedate
 from feedmart.functions.numbers import as_integer
 from feedmart.functions.status import format_status
-from feedmart.operators import history, reports, runlog
+from feedmart.operators import event_logs, history, markets, reports, runlog
 from feedmart.operators.dedupe import dedupe, dedupe_loads
 from feedmart.operators.filters import drop_blank, for_country_name, for_filedate
 from feedmart.operators.join import with_country
 from feedmart.operators.summary import build_summary, project_summary
 from feedmart.plans.catalog import Tables, create_table, dedupe_table, ensure_tables, insert
-from feedmart.plans.pipeline import load_countries
+from feedmart.plans.pipeline import RunConfig, load_countries, run_pipeline
 from feedmart.plans.runs import (
     STEP_JSON_TO_CSV,
     STEP_LOAD_RAW,
@@ -42,6 +43,7 @@ from feedmart.schemas import (
     RAW_COLUMNS,
     RUN_LOG_COLUMNS,
     STRING_COLUMNS,
+    SUMMARY_COLUMNS,
 )
 from feedmart.sources import export as exports
 from feedmart.sources import feed
@@ -452,6 +454,84 @@ def approx_cost_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_cost_quantiles(src.listing_rows(spark, folder))
 
 
+def cuisine_market_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Restaurants, ratings, price level and online delivery per country, city and cuisine,
+    with subtotals."""
+    return markets.cuisine_market(src.listing_rows(spark, folder))
+
+
+def city_cuisine_leaders(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The best-rated restaurants of every city for each cuisine."""
+    return markets.cuisine_leaders(src.listing_rows(spark, folder), k)
+
+
+def late_file_alerts(spark: SparkSession, folder: str, max_days: int = 2) -> DataFrame:
+    """Feed files that arrived too long after the file date they carry, with their source's record."""
+    return reports.late_files(src.read_table(spark, folder, "landed_files"), max_days)
+
+
+def loaded_value_audit(spark: SparkSession, folder: str, run_date: int = RUN_DATE) -> DataFrame:
+    """Restaurants and values of the feed files and flat exports that the listing table lacks."""
+    stages = {
+        "feed": feed.feed_listings(src.feed_lines(spark, folder), validate_filedate(run_date)),
+        "export": exports.loadable_rows(src.export_lines(spark, folder)),
+    }
+    return reports.value_audit(stages, src.listing_rows(spark, folder))
+
+
+def execution_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Duration, executors, cores and driver memory of every run, from its Spark event log."""
+    return event_logs.run_statistics(src.read_table(spark, folder, "event_logs"))
+
+
+# ---------------------------------------------------------------- whole runs
+
+
+def _run_config(spark: SparkSession, folder: str, name: str) -> RunConfig:
+    """Settings of a daily run into fresh tables, with the delivered countries loaded."""
+    tables, base = fresh_tables(spark, name), scratch_path(spark, name)
+    load_countries(src.country_codes(spark, folder), tables)
+    return RunConfig(
+        landing=f"{base}/landing",
+        export_root=f"{base}/exports",
+        tables=tables,
+        run_date=RUN_DATE,
+        quarantine_path=f"{base}/quarantine",
+        archive_path=f"{base}/archive",
+        at=LOAD_TIME,
+        user=LOAD_USER,
+    )
+
+
+def full_daily_run(spark: SparkSession, folder: str) -> DataFrame:
+    """All three stages over the landed feed, each logged: exports, raw partitions, summary."""
+    config = _run_config(spark, folder, "daily_run")
+    return run_pipeline(spark, config, lines=src.feed_lines(spark, folder)).select(*SUMMARY_COLUMNS)
+
+
+def manual_correction_run(
+    spark: SparkSession, folder: str, filedate: int = 20190610, country: str = COUNTRY
+) -> DataFrame:
+    """Run everything on the files as first delivered, then, with the files as last delivered,
+    reload the summary for one file date and country only."""
+    config = _run_config(spark, folder, "correction_run")
+    landed = src.read_table(spark, folder, "landed_files").where(F.col("file_name").endswith(".json"))
+    run_pipeline(spark, config, lines=_delivered_lines(landed, F.min_by))
+    later = replace(config, filedate=validate_filedate(filedate), country=country, retake=True, at=LATER_LOAD_TIME)
+    run_pipeline(spark, later, lines=_delivered_lines(landed, F.max_by))
+    return spark.table(config.tables.summary_table).select(*SUMMARY_COLUMNS)
+
+
+def _delivered_lines(landed: DataFrame, pick) -> DataFrame:
+    """Lines of one delivery per source and file name: the first (`min_by`) or last (`max_by`)."""
+    chosen = landed.groupBy("source", "file_name").agg(
+        pick(F.struct("arrived_at", "content"), F.struct("arrived_at", "landing_id")).alias("d")
+    )
+    return feed.files_to_lines(
+        chosen.select("file_name", "d.arrived_at", F.col("d.content").cast("string").alias("value"))
+    )
+
+
 # ---------------------------------------------------------------- restaurant history
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.functions.cleaning import has_text
+from feedmart.functions.dates import export_filedate, export_token, is_calendar_date, named_filedate
 from feedmart.functions.numbers import as_decimal, as_number
 from feedmart.functions.rules import cuisine_class, expected_rating_text, rating_colour
 from feedmart.operators.join import unmatched_rows
@@ -283,3 +284,61 @@ def rating_numbers(listings: DataFrame) -> DataFrame:
         .distinct()
         .select("aggregate_rating", as_number("aggregate_rating").alias("rating_value"))
     )
+
+
+def late_files(landed: DataFrame, max_days: int = 2) -> DataFrame:
+    """Feed files that first arrived more than `max_days` whole days after the date they carry.
+
+    Each row also says how many dated files its source delivered and how many were late.
+    """
+    name = F.col("file_name")
+    exported = name.endswith(".csv") & is_calendar_date(export_token(name))
+    day = F.coalesce(named_filedate(name), F.when(exported, export_filedate(name)))
+    files = landed.groupBy("source", "file_name").agg(F.min("arrived_at").alias("arrived_at"))
+    files = files.withColumn("filedate", day).where("filedate is not null")
+    seconds = F.unix_seconds("arrived_at") - filedate_midnight_seconds("filedate")
+    files = files.withColumn("days_late", F.floor(seconds / 86400).cast("int"))
+    late = F.col("days_late") > max_days
+    sources = files.groupBy(F.col("source").alias("_source")).agg(
+        F.count(F.lit(1)).alias("source_files"), _count_if(late).alias("source_late_files")
+    )
+    return files.where(late).join(sources, F.col("source").eqNullSafe(F.col("_source"))).drop("_source").select(
+        "source", "file_name", "filedate", "arrived_at", "days_late", "source_files", "source_late_files"
+    )
+
+
+def value_audit(stages: dict[str, DataFrame], listings: DataFrame) -> DataFrame:
+    """Per stage and listing column: restaurants and values that the listing table lacks.
+
+    Every restaurant's distinct values are gathered on both sides, then compared as sets, so
+    each side is shuffled once for all columns together. NULL is a value like any other.
+    """
+    columns = [c for c in LISTING_COLUMNS if c != "restaurant_id"]
+
+    def values(rows: DataFrame, prefix: str) -> DataFrame:
+        known = rows.where("restaurant_id is not null").groupBy("restaurant_id")
+        return known.agg(*[F.collect_set(F.struct(F.col(c).alias("v"))).alias(f"{prefix}{c}") for c in columns])
+
+    stored = values(listings, "r_").withColumn("found", F.lit(True))
+    out = None
+    for stage, rows in stages.items():
+        both = values(rows, "s_").join(stored, "restaurant_id", "left")
+        counts = [F.count(F.lit(1)).alias("restaurants"), F.count_if(F.col("found").isNull()).alias("missing")]
+        for c in columns:
+            pairs = F.when(F.col("found"), F.size(f"s_{c}"))
+            unseen = F.when(F.col("found"), F.size(F.array_except(f"s_{c}", f"r_{c}")))
+            counts += [F.coalesce(F.sum(pairs), F.lit(0)).alias(f"p_{c}"), F.coalesce(F.sum(unseen), F.lit(0)).alias(f"u_{c}")]
+        entries = F.array(
+            *[F.struct(F.lit(c).alias("column_name"), F.col(f"p_{c}").alias("pairs"), F.col(f"u_{c}").alias("unseen")) for c in columns]
+        )
+        one = both.agg(*counts).select(F.lit(stage).alias("stage"), "restaurants", "missing", F.explode(entries).alias("x"))
+        one = one.select(
+            "stage",
+            "x.column_name",
+            "restaurants",
+            F.col("missing").alias("missing_restaurants"),
+            F.col("x.pairs").alias("value_pairs"),
+            F.col("x.unseen").alias("unseen_pairs"),
+        )
+        out = one if out is None else out.unionByName(one)
+    return out

@@ -23,6 +23,7 @@ class RunConfig:
 
     `countries` is the delivered country file; without it the dimension stays as loaded.
     With `filedate` and `country`, the summary is reloaded for these only (manual mode).
+    With `retake`, stage one takes all landed files again, as after corrections.
     """
 
     landing: str
@@ -32,6 +33,7 @@ class RunConfig:
     countries: str | None = None
     filedate: int | None = None
     country: str | None = None
+    retake: bool = False
     quarantine_path: str | None = None
     archive_path: str | None = None
     at: dt.datetime | str | None = None
@@ -78,7 +80,7 @@ def run_pipeline(
         with logged_run(spark, log, STEP_JSON_TO_CSV, config.command) as job_id:
             landed = read_feed_lines(spark, config.landing) if lines is None else lines
             # stored first, so that files landing meanwhile wait for the next run
-            new = stored(not_taken(landed, intake), "landed")
+            new = stored(landed if config.retake else not_taken(landed, intake), "landed")
             if not new.isEmpty():
                 export = f"{config.export_root.rstrip('/')}/{job_id}"
                 feed_to_export(

@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart.functions.cleaning import NA
 from feedmart.operators.filters import for_country_name, for_filedate
 from feedmart.operators.summary import build_summary
 from feedmart.plans.catalog import Tables, insert
@@ -22,6 +23,7 @@ from feedmart.schemas import RAW_COLUMNS, SUMMARY_COLUMNS
 from feedmart.sources.export import loadable_rows
 from feedmart.sources.feed import parse_feed
 from feedmart.sources.storage import export_by_date, read_dated_export
+from feedmart.workspace import stored
 
 
 def validate_filedate(filedate: int | str) -> int:
@@ -85,6 +87,13 @@ def delivered_to_raw(export_lines: DataFrame, tables: Tables) -> DataFrame:
     return export_lines.sparkSession.table(tables.raw_table)
 
 
+def _unnamed_countries(spark: SparkSession, tables: Tables, dim: DataFrame, day: int) -> DataFrame:
+    """Stored rows of one date whose country has no name, which share the partition of `NA`."""
+    named = dim.where(F.col("country") == NA).select("country_code")
+    held = spark.table(tables.summary_table).where((F.col("p_filedate") == day) & (F.col("p_country_name") == NA))
+    return stored(held.join(named, "country_code", "left_anti").select(*SUMMARY_COLUMNS), "unnamed")
+
+
 def load_summary(
     spark: SparkSession,
     tables: Tables,
@@ -118,6 +127,8 @@ def load_summary(
     slice_rows = build_summary(
         for_filedate(raw, day), for_country_name(dim, country), rules=rules, at=at, user=user
     )
+    if country == NA:
+        slice_rows = slice_rows.unionByName(_unnamed_countries(spark, tables, dim, day))
     view = f"_slice_{abs(hash((day, country))) % 10**9}"
     slice_rows.createOrReplaceTempView(view)
     content = ", ".join(f"`{c}`" for c in SUMMARY_COLUMNS if c not in ("p_filedate", "p_country_name"))

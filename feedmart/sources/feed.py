@@ -39,7 +39,7 @@ def only_json_files(lines: DataFrame, name: str = "file_name") -> DataFrame:
     return lines.where(F.col(name).endswith(".json"))
 
 
-def _value(body: Column) -> Column:
+def json_value(body: Column) -> Column:
     """The line's only JSON value as VARIANT; NULL when the line is not exactly one value."""
     values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", ARRAY)
     return F.when(F.size(values) == 1, F.get(values, 0))
@@ -60,7 +60,7 @@ def with_pages(lines: DataFrame, body: str = "body") -> DataFrame:
     A page is a struct of its three counters, as text, and its restaurants, each a VARIANT.
     `value` holds the whole parsed line, NULL when it is not exactly one JSON value.
     """
-    staged = lines.withColumn("value", _value(F.col(body)))
+    staged = lines.withColumn("value", json_value(F.col(body)))
     several = F.try_variant_get("value", "$", ARRAY)
     alone = F.try_variant_get("value", "$", OBJECT).isNotNull()
     staged = staged.withColumn("_pages", F.when(alone, F.array("value")).otherwise(several))

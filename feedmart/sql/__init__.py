@@ -2,7 +2,7 @@
 
 Each `<job>.sql` file is a query over the delivered tables registered as views by name
 (`listing_rows`, `country_codes`, `feed_lines`, `export_lines`, `job_runs`,
-`status_lines`). A `{{name}}` marker is replaced by the text of `name.sql`, so shared
+`status_lines`, `landed_files`). A `{{name}}` marker is replaced by the text of `name.sql`, so shared
 steps such as the summary rows are written once. The tests run each file in DuckDB and
 compare its rows with the Spark job's.
 """

@@ -17,7 +17,11 @@ INGEST_SCHEMA = StructType(RAW_SCHEMA.fields + [StructField("file_name", StringT
 
 
 def feed_file_stream(
-    spark: SparkSession, landing: str, archive: str | None = None, pattern: str = "*.json"
+    spark: SparkSession,
+    landing: str,
+    archive: str | None = None,
+    pattern: str = "*.json",
+    max_files_per_batch: int | None = None,
 ) -> DataFrame:
     """New feed files of `landing` as a stream of whole files, oldest modification first.
 
@@ -31,6 +35,8 @@ def feed_file_stream(
         # older than any file: copies that lose their times are dated 1970 and must not be skipped
         .option("maxFileAge", "100000d")
     )
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
     if archive:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
     return reader.load(landing).select(
@@ -54,7 +60,7 @@ def _batch_date(spark: SparkSession, path: str, default_date: int) -> int:
 
 def ingest_new(
     spark: SparkSession,
-    landing: str,
+    landing: str | None,
     table: str,
     location: str,
     checkpoint: str,
@@ -62,13 +68,15 @@ def ingest_new(
     archive: str | None = None,
     run_log_table: str | None = None,
     max_files_per_batch: int | None = None,
+    files: DataFrame | None = None,
 ) -> DataFrame:
     """Load feed files not consumed before into the raw table, then stop.
 
     Unmapped file names take `default_date`, which is recorded beside the checkpoint when a
     batch first runs. Each batch replaces the (filedate, file_name) partitions of its own
     files, so a batch replayed later, even with another `default_date`, changes nothing,
-    and files of one date arriving in different runs all stay.
+    and files of one date arriving in different runs all stay. `files`, a stream of
+    (file_name, arrived_at, value), replaces the files of the landing folder.
     """
     default_date = validate_filedate(default_date)
     ensure_ingest_table(spark, table, location)
@@ -81,10 +89,10 @@ def ingest_new(
         insert(rows.select(*target_cols), table, mode="dynamic", partition_cols=["filedate", "file_name"])
 
     def run() -> None:
-        stream = feed_file_stream(spark, landing, archive)
+        stream = files
+        if stream is None:
+            stream = feed_file_stream(spark, landing, archive, max_files_per_batch=max_files_per_batch)
         writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-        if max_files_per_batch:
-            writer = writer.option("maxFilesPerTrigger", str(max_files_per_batch))
         writer.trigger(availableNow=True).start().awaitTermination()
         spark.catalog.recoverPartitions(table.replace("`", ""))
 

@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-TABLES = ("listing_rows", "country_codes", "feed_lines", "export_lines", "job_runs", "status_lines")
+TABLES = ("listing_rows", "country_codes", "feed_lines", "export_lines", "job_runs", "status_lines", "landed_files")
 
 
 def duckdb_rows(folder: str, sql: str) -> pd.DataFrame:

@@ -152,3 +152,47 @@ def test_summary_stream_forgets_a_renamed_country(spark, tmp_path):
     assert deliver(rows[3:], "New") == [
         (0, 20190620, "Old"), (1, 20190621, "New"), (2, 20190620, "Old"), (3, 20190621, "New"),
     ]
+
+
+def test_manual_correction_run(spark, medium):
+    from pyspark.sql import functions as F
+
+    from feedmart import jobs
+    from feedmart.operators.summary import build_summary
+    from feedmart.sources import feed
+    from feedmart.sources import tables as src
+
+    landed = src.read_table(spark, medium, "landed_files").where("file_name like '%.json'").collect()
+    landed.sort(key=lambda r: (r.arrived_at, r.landing_id))
+    first = {(r.source, r.file_name): r for r in reversed(landed)}
+    last = {(r.source, r.file_name): r for r in landed}
+    corrected = [k[1] for k in first if first[k].content != last[k].content and k[1].startswith("file")]
+    assert corrected
+    day = 20190608 + int(corrected[0][4])
+
+    def summary(deliveries, at):
+        rows = [(r.file_name, i, b) for r in deliveries for i, b in enumerate(bytes(r.content).decode().removesuffix("\n").split("\n"))]
+        lines = spark.createDataFrame(rows, "file_name string, line_no int, body string")
+        return build_summary(feed.feed_listings(lines, jobs.RUN_DATE), src.country_codes(spark, medium), at=at, user=jobs.LOAD_USER)
+
+    def plain(rows):
+        return sorted((tuple(r) for r in rows.collect()), key=repr)
+
+    chosen = (F.col("p_filedate") == day) & (F.col("p_country_name") == "India")
+    want = summary(first.values(), jobs.LOAD_TIME).where(~chosen).unionByName(summary(last.values(), jobs.LATER_LOAD_TIME).where(chosen))
+    found = jobs.manual_correction_run(spark, medium, filedate=day)
+    assert plain(found) == plain(want)
+    assert found.where(chosen).count() > 0
+
+
+def test_manual_load_of_na_keeps_countries_without_a_name(spark, tmp_path):
+    from feedmart.plans.catalog import ensure_tables
+    from feedmart.plans.stages import load_summary
+
+    tables = ensure_tables(spark, Tables(root=f"{tmp_path}/t", database=unique_name("na")))
+    rows = [(i, f"R{i}", i, *[None] * 6, "Goan", *[None] * 10, 20190620) for i in (1, 2)]
+    raw = spark.createDataFrame(rows, RAW_SCHEMA)
+    dim = spark.createDataFrame([(1, None), (2, "NA")], "country_code int, country string")
+    load_summary(spark, tables, raw=raw, dim=dim, user="u")
+    found = load_summary(spark, tables, 20190620, "NA", raw=raw.limit(0), dim=dim, user="u")
+    assert [r.restaurant_id for r in found.collect()] == [1]
