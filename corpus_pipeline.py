@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.llm import packing, toxicity
-from feedmart.llm.common import stored, table
 from feedmart.llm.near_duplicates import drop_near_duplicates
 from feedmart.llm.shared_lines import drop_shared_lines
 from feedmart.llm.source_mix import mix_sources
+from feedmart.sources.tables import read_table as table
+from feedmart.workspace import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Helpers shared by the corpus operators: stored intermediate tables and word hashing."""
+"""Helpers shared by the corpus operators: table access, word hashing and Arrow batches."""
 
 from __future__ import annotations
 
@@ -7,9 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
-
-from feedmart.workspace import scratch_path
+from pyspark.sql import DataFrame
 
 #: Java pattern of one word: a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -18,23 +16,6 @@ SPACE = r"[\x20\x09-\x0D]+"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of a folder that holds a Parquet dataset per table."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write `df` once to the shared scratch folder and read it back.
-
-    Cuts the lineage, so a lost executor costs no more than the step in progress, and lets
-    several consumers read one result without computing it again.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly over the 64-bit range; a one-to-one mapping."""
     x = x ^ (x >> np.uint64(30))

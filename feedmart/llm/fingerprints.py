@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmart.llm.common import SPACE, stored
+from feedmart.llm.common import SPACE
+from feedmart.workspace import stored
 
 #: One shingle in eight is kept; hashes are non-negative 63-bit numbers.
 THRESHOLD = 2**63 // 8

@@ -11,9 +11,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.llm.common import arrow_map, mix, shingles, stored, texts
+from feedmart.llm.common import arrow_map, mix, shingles, texts
 from feedmart.llm.components import components
 from feedmart.llm.hash_counts import count_hashes, shared_folder
+from feedmart.workspace import stored
 
 #: Signature values per band, and bands. Each permutation gives two values. Two documents
 #: that share 85 % of their shingles meet in some band but for about one pair in 100,000.

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.llm.common import SPACE, WORD, stored
+from feedmart.llm.common import SPACE, WORD
 from feedmart.llm.reputation import prior, shrunk, surely_above
+from feedmart.workspace import stored
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.llm import fingerprints, kneser_ney, packing, toxicity
-from feedmart.llm.common import stored, table
 from feedmart.llm.near_duplicates import near_duplicates
 from feedmart.llm.quality_rules import judge_documents
 from feedmart.llm.repeated_passages import remove_repeated_passages
 from feedmart.llm.shared_lines import drop_shared_lines
 from feedmart.llm.source_mix import n_words, plan_mix
 from feedmart.llm.url_filter import judge_urls
+from feedmart.sources.tables import read_table as table
+from feedmart.workspace import stored
 
 #: Written URL rules and their verdicts.
 URL_RULES = {
@@ -66,7 +67,7 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every crawled page by written rules and by its host's reputation.
 
-    Labels share the crawl's ids: a page labelled low-quality or toxic counts against its host.
+    Labels are matched to pages by id; a low-quality or toxic label counts against the page's host.
     """
     bad = ((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int")
     outcomes = table(spark, folder, "labels").select("doc_id", bad.alias("bad"))

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from feedmart.llm.common import arrow_map, mix, stored, texts
+from feedmart.llm.common import arrow_map, mix, texts
 from feedmart.llm.hash_counts import count_hashes, shared_folder
 from feedmart.llm.kneser_ney import chunks
+from feedmart.workspace import stored
 
 
 def _lines(text: bytes) -> tuple[list[bytes], np.ndarray, np.ndarray]:

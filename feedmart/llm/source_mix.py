@@ -10,7 +10,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmart.llm.common import WORD, stored
+from feedmart.llm.common import WORD
+from feedmart.workspace import stored
 
 #: Documents of a block, about; blocks are what is dealt out to shards.
 BLOCK = 1000

@@ -12,9 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.llm.common import arrow_map, stored, texts
+from feedmart.llm.common import arrow_map, texts
 from feedmart.llm.hash_counts import HashCounts, count_hashes, shared_folder
 from feedmart.llm.kneser_ney import END, chunks, interpolated, pair_keys, pair_sides, spread, tokens
+from feedmart.workspace import stored
 
 #: Labelled documents that the models are fitted to at most: those with the least id hash.
 MOST_LABELLED = 50_000
