@@ -25,8 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut lines that stand on many sources."""
-    cut = drop_shared_lines(docs).drop("lines_removed").select(docs.columns)
-    return cut.withColumn("n_chars", F.length("text").cast("long"))
+    return drop_shared_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -81,7 +81,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Cut lines that stand on ten sources or more from every document."""
-    return drop_shared_lines(table(spark, folder, "documents")).select("doc_id", "lines_removed", "text")
+    cut = drop_shared_lines(table(spark, folder, "documents"), count_col="lines_removed")
+    return cut.select("doc_id", "lines_removed", "text")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

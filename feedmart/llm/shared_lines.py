@@ -39,11 +39,12 @@ def drop_shared_lines(
     site_col: str = "source",
     least_sites: int = 10,
     most_shared: float = 0.5,
+    count_col: str | None = None,
 ) -> DataFrame:
     """Remove lines that occur on `least_sites` different sites or more.
 
-    Returns the columns of `docs` with shorter texts, and lines_removed (long; it replaces
-    a column of that name). The document with the least id keeps its first copy of each
+    Returns the columns of `docs` with shorter texts and, if `count_col` is given, the number
+    of lines removed in a column of that name, in place of any other. The document with the least id keeps its first copy of each
     such line. A document with over `most_shared` of its words in such lines is a copy of
     another document rather than a page with boilerplate: it stays whole, for
     deduplication of whole documents. Lines without a word always stay; white space around
@@ -105,7 +106,7 @@ def drop_shared_lines(
         yield {"shared": hashes, "keepers": np.concatenate([np.zeros(0, np.uint64), *keepers])}
 
     known = count_hashes(clear.unionByName(exact), shared, ["shared", "keepers"], folder, parts)
-    docs = docs.drop("lines_removed")
+    docs = docs.drop(count_col) if count_col else docs
     at = docs.columns.index(text_col)
 
     def cut(text: str | None, key: int | None) -> tuple[str | None, int]:
@@ -129,8 +130,10 @@ def drop_shared_lines(
             pairs = zip(batch.column(at).to_pylist(), batch.column(id_col).to_pylist(), strict=True)
             done = [cut(text, key) for text, key in pairs]
             kept = pa.array([t for t, _ in done], batch.schema.field(at).type)
-            yield batch.set_column(at, text_col, kept).append_column(
-                "lines_removed", pa.array([n for _, n in done], pa.int64())
-            )
+            batch = batch.set_column(at, text_col, kept)
+            if count_col:
+                batch = batch.append_column(count_col, pa.array([n for _, n in done], pa.int64()))
+            yield batch
 
-    return docs.mapInArrow(clean, StructType([*docs.schema, StructField("lines_removed", LongType())]))
+    counted = [StructField(count_col, LongType())] if count_col else []
+    return docs.mapInArrow(clean, StructType([*docs.schema, *counted]))

@@ -79,48 +79,51 @@ def plan_mix(
     rows count one by one; documents without words may be taken but add nothing.
     """
     spark = docs.sparkSession
-    docs = docs.drop("source_size", "target", "shards")
-    source, size = F.col(source_col).cast("string"), F.col(size_col)
-    sums = docs.groupBy(source.alias("name")).agg(F.count("*").alias("n"), F.sum(size).alias("size")).collect()
+    row = F.struct(*[c for c in docs.columns if c not in ("source_size", "target", "shards")])
+    docs = docs.select(
+        row.alias("row"), F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("name"), F.col(size_col).alias("size")
+    )
+    sums = docs.groupBy("name").agg(F.count("*").alias("n"), F.sum("size").alias("size")).collect()
     sums.sort(key=lambda r: (r["name"] is None, r["name"] or ""))
     wanted = targets([r["size"] for r in sums], [weights[i % len(weights)] for i in range(len(sums))], most)
     rows = []
     for i, (r, target) in enumerate(zip(sums, wanted, strict=True)):
         passes = min(most, int(target // r["size"])) if r["size"] else 0
         rows.append((i, r["name"], r["size"], target, -(-r["n"] // BLOCK), passes, float(target - passes * r["size"])))
-    kinds = "_source int, _name string, source_size long, target double, _blocks long, _passes int, _rest double"
+    kinds = "source int, of string, source_size long, target double, blocks long, passes int, rest double"
     sources = spark.createDataFrame(rows, kinds)
-    docs = docs.join(F.broadcast(sources), source.eqNullSafe(F.col("_name"))).drop("_name")
-    order = F.xxhash64(F.lit(SEED), F.col(id_col))
-    docs = docs.withColumn("_order", order).withColumn("_block", F.pmod(F.xxhash64("_order"), "_blocks"))
+    docs = docs.join(F.broadcast(sources), F.col("name").eqNullSafe(F.col("of")))
+    docs = docs.withColumn("order", F.xxhash64(F.lit(SEED), "id"))
+    docs = docs.withColumn("block", F.pmod(F.xxhash64("order"), "blocks"))
 
     # whole blocks first, in the order of their numbers; the last one is taken in part
-    cells = docs.groupBy("_source", "_block").agg(F.sum(size).alias("words"))
-    blocks = cells.join(F.broadcast(sources), "_source")
-    before = F.sum("words").over(Window.partitionBy("_source").orderBy("_block")) - F.col("words")
-    blocks = blocks.withColumn("_open", F.col("_rest") - before)
-    blocks = blocks.withColumn("_times", F.col("_passes") + (F.col("_open") > 0).cast("int"))
-    blocks = stored(blocks.select("_source", "_block", "_blocks", "_open", "_times"), "blocks")
-    dealt = blocks.join(_dealt(blocks, shards), ["_source", "_block"], "left")
-
-    inside = Window.partitionBy("_source", "_block").orderBy("_order", id_col, size_col)
-    docs = docs.drop("_blocks").join(dealt.drop("_blocks", "_times"), ["_source", "_block"])
-    docs = docs.withColumn("_end", F.sum(size).over(inside.rowsBetween(Window.unboundedPreceding, 0)))
-    fits = F.col("_end") <= F.col("_open")
-    whole = Window.partitionBy("_source", "_block")
-    gap = F.greatest(F.col("_open"), F.lit(0.0)) - F.coalesce(F.max(F.when(fits, F.col("_end"))).over(whole), F.lit(0))
-    docs = docs.withColumn("_gap", gap)
-    closest = F.when(~fits & (F.abs(size - F.col("_gap")) < F.col("_gap")), F.struct(F.abs(size - F.col("_gap")), "_order", "_end"))
-    docs = docs.withColumn("_closest", closest).withColumn("_best", F.min("_closest").over(whole))
-    extra = (fits & (F.col("_open") > 0)) | F.coalesce(F.col("_closest") == F.col("_best"), F.lit(False))
-    taken = F.slice(F.coalesce("_shards", F.array().cast("array<int>")), 1, F.col("_passes") + extra.cast("int"))
-    return docs.withColumn("shards", taken).select(*[c for c in docs.columns if c[0] != "_"], "shards")
+    cells = docs.groupBy("source", "block").agg(F.sum("size").alias("words"))
+    blocks = cells.join(F.broadcast(sources), "source")
+    before = F.sum("words").over(Window.partitionBy("source").orderBy("block")) - F.col("words")
+    blocks = blocks.withColumn("open", F.col("rest") - before)
+    blocks = blocks.withColumn("times", F.col("passes") + (F.col("open") > 0).cast("int"))
+    blocks = stored(blocks.select("source", "block", "open", "times"), "blocks")
+    dealt = blocks.drop("times").join(_dealt(blocks, shards), ["source", "block"], "left")
+
+    whole = Window.partitionBy("source", "block")
+    inside = whole.orderBy("order", "id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    docs = docs.join(dealt, ["source", "block"]).withColumn("end", F.sum("size").over(inside))
+    fits = F.col("end") <= F.col("open")
+    gap = F.greatest("open", F.lit(0.0)) - F.coalesce(F.max(F.when(fits, F.col("end"))).over(whole), F.lit(0))
+    docs = docs.withColumn("gap", gap).withColumn("miss", F.abs(F.col("size") - F.col("gap")))
+    # one more document where that comes nearer to the target than none
+    closest = F.when(~fits & (F.col("miss") < F.col("gap")), F.struct("miss", "order", "end"))
+    docs = docs.withColumn("closest", closest).withColumn("best", F.min("closest").over(whole))
+    extra = (fits & (F.col("open") > 0)) | F.coalesce(F.col("closest") == F.col("best"), F.lit(False))
+    held = F.coalesce("held", F.array().cast("array<int>"))
+    taken = F.slice(held, 1, F.col("passes") + extra.cast("int"))
+    return docs.select("row.*", "source_size", "target", taken.alias("shards"))
 
 
 def _dealt(blocks: DataFrame, shards: int) -> DataFrame:
     """The shards that each block goes to, one for each time it is taken."""
     spark = blocks.sparkSession
-    quotas = {r[0]: r[1] for r in blocks.groupBy("_source").agg(F.sum("_times")).collect()}
+    quotas = {r[0]: r[1] for r in blocks.groupBy("source").agg(F.sum("times")).collect()}
     names = sorted(quotas)
     counts = np.array([quotas[n] for n in names], np.int64)
     steps = [next((p for p in (1_000_003, 999_983, 999_979) if gcd(p, int(c)) == 1), 1) for c in counts]
@@ -130,30 +133,41 @@ def _dealt(blocks: DataFrame, shards: int) -> DataFrame:
             for shard in frame["id"]:
                 first, count = share(counts, shards, int(shard))
                 place = np.concatenate([np.arange(f, f + c) for f, c in zip(first, count, strict=True)])
-                yield pd.DataFrame({"_source": np.repeat(names, count), "_place": place, "shard": int(shard)})
+                yield pd.DataFrame({"source": np.repeat(names, count), "place": place, "shard": int(shard)})
 
     if not names:
-        return spark.createDataFrame([], "_source int, _block long, _shards array<int>")
-    drawn = spark.range(0, shards, 1, min(shards, 64)).mapInPandas(deal, "_source int, _place long, shard int")
+        return spark.createDataFrame([], "source int, block long, held array<int>")
+    drawn = spark.range(0, shards, 1, min(shards, 64)).mapInPandas(deal, "source int, place long, shard int")
     turns = spark.createDataFrame(
-        [(n, int(c), s) for n, c, s in zip(names, counts, steps, strict=True)], "_source int, _quota long, _step long"
+        [(n, int(c), s) for n, c, s in zip(names, counts, steps, strict=True)], "source int, quota long, step long"
     )
-    units = blocks.where("_times > 0").withColumn("turn", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+    units = blocks.where("times > 0").withColumn("turn", F.explode(F.sequence(F.lit(1), F.col("times"))))
     # units are numbered source by source and permuted by a step that shares no factor with their number
-    number = F.row_number().over(Window.partitionBy("_source").orderBy("turn", "_block")) - 1
-    units = units.withColumn("_number", number).join(F.broadcast(turns), "_source")
-    units = units.withColumn("_place", F.pmod(F.col("_number") * F.col("_step"), F.col("_quota")))
-    held = F.array_sort(F.collect_list(F.struct("turn", "shard")))
+    number = F.row_number().over(Window.partitionBy("source").orderBy("turn", "block")) - 1
+    units = units.withColumn("number", number).join(F.broadcast(turns), "source")
+    units = units.withColumn("place", F.pmod(F.col("number") * F.col("step"), F.col("quota")))
+    dealt = F.array_sort(F.collect_list(F.struct("turn", "shard")))
     return (
-        units.join(drawn, ["_source", "_place"])
-        .groupBy("_source", "_block")
-        .agg(F.transform(held, lambda x: x["shard"]).alias("_shards"))
+        units.join(drawn, ["source", "place"])
+        .groupBy("source", "block")
+        .agg(F.transform(dealt, lambda x: x["shard"]).alias("held"))
     )
 
 
-def mix_sources(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", **options) -> DataFrame:
-    """The mix itself: each document as often as it is taken, shuffled within its shard."""
-    planned = plan_mix(docs.withColumn("_size", n_words(text_col)).withColumnRenamed("_size", "mix_size"), "mix_size", id_col=id_col, **options)
-    copies = planned.select(*docs.columns, F.posexplode("shards").alias("mix_copy", "mix_shard"))
-    order = F.xxhash64(F.lit(SEED + 1), F.col(id_col), "mix_copy")
-    return copies.repartition("mix_shard").sortWithinPartitions("mix_shard", order).select(docs.columns)
+def mix_sources(
+    docs: DataFrame, text_col: str = "text", source_col: str = "source", id_col: str = "doc_id", **options
+) -> DataFrame:
+    """The mix itself: each document as often as it is taken, shuffled within its shard.
+
+    Returns the columns of `docs`. See `plan_mix` for what is taken, and for `options`.
+    """
+    rows = docs.select(
+        F.struct(*docs.columns).alias("doc"),
+        F.col(id_col).alias("id"),
+        F.col(source_col).alias("source"),
+        n_words(text_col).alias("size"),
+    )
+    planned = plan_mix(rows, "size", "source", "id", **options)
+    copies = planned.select("doc", "id", F.posexplode("shards").alias("copy", "shard"))
+    order = F.xxhash64(F.lit(SEED + 1), "id", "copy")
+    return copies.repartition("shard").sortWithinPartitions("shard", order).select("doc.*")

@@ -8,6 +8,8 @@ import corpus_pipeline
 from tests.llm.test_toxicity import invented
 from tests.llm.texts import edited, prose
 
+CLASHING = ["id", "size", "row", "shard", "shards", "target", "lines_removed", "kept", "rate", "component_id", "_block"]
+
 
 def test_stages(spark, tmp_path):
     rng = random.Random(16)
@@ -15,6 +17,8 @@ def test_stages(spark, tmp_path):
     rows = [(i, t, "en", f"site{i % 12}", len(t)) for i, t, _ in invented(400)]
     rows += [(1000 + i, edited(rng, base, i % 3), "en", f"site{i % 4}", 1) for i in range(12)] + [(2000, None, None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    # names that the stages use themselves
+    docs = docs.selectExpr("*", *[f"1 AS {name}" for name in CLASHING])
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     labels = spark.createDataFrame([(i, toxic) for i, _, toxic in invented(400)], "doc_id long, toxic int")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
@@ -23,7 +27,7 @@ def test_stages(spark, tmp_path):
         docs = stage(spark, docs, str(tmp_path))
         results[name] = docs.collect()
         docs = spark.createDataFrame(results[name], docs.schema)
-    assert {len(r) for name in list(results)[:-1] for r in results[name]} == {5}
+    assert {len(r) for name in list(results)[:-1] for r in results[name]} == {5 + len(CLASHING)}
     calm = {r.doc_id for r in results["toxicity"]}
     assert len(calm & {i for i, _, toxic in invented(400) if toxic}) <= 4
     assert len(calm) >= 325

@@ -20,7 +20,7 @@ def test_lines_by_number_of_sites(spark):
     copy = prose(rng, 40)
     rows += [(100 + i, copy, f"site{i}", 1) for i in range(15)] + [(200, None, "x", 1), (201, "", "x", 1), (None, notice + "\nown words here and there", "x", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lines_removed int")
-    found = {r.doc_id: r for r in drop_shared_lines(docs.repartition(4)).collect()}
+    found = {r.doc_id: r for r in drop_shared_lines(docs.repartition(4), count_col="lines_removed").collect()}
     assert len(found) == len(rows)
     for key, text, *_ in rows:
         row = found[key]
