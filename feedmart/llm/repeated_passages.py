@@ -19,7 +19,9 @@ PASSAGE, ANCHOR = 200, 64
 #: Passages are settled in groups by how far they start before their anchor: all at once,
 #: then in groups of 12, then one by one.
 WIDTHS = (PASSAGE - ANCHOR + 1, 12, 1)
-CHUNK = 1_000_000
+#: Bytes of text whose passages are looked up at once, and those hashed at once: few enough
+#: for the arrays to stay in a processor's cache.
+CHUNK, SPAN = 1_000_000, 1 << 15
 
 _RANDOM = np.random.default_rng(7)
 _VALUES = _RANDOM.integers(0, 2**63, 256, np.uint64)
@@ -43,13 +45,17 @@ class Passages:
 
     def __init__(self, some: list[bytes]):
         data = np.frombuffer(b"".join(some), np.uint8)
-        sizes = np.array([len(t) for t in some], np.int64)
-        ends = np.cumsum(sizes)
-        up, self.down = _powers(max(1 << 20, 1 << int(len(data)).bit_length()))
+        self.ends = np.cumsum([len(t) for t in some])
+        up, self.down = _powers(max(1 << 20, 1 << len(data).bit_length()))
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_VALUES[data] * up[: len(data)], out=self.sums[1:])
-        self.first, self.last = np.repeat(ends - sizes, sizes), np.repeat(ends, sizes)
-        self.start = np.flatnonzero(np.arange(len(data)) + PASSAGE <= self.last)
+        for i in range(0, len(data), SPAN):
+            part = self.sums[i + 1 : i + 1 + SPAN]
+            np.cumsum(_VALUES[data[i : i + SPAN]] * up[i : i + len(part)], out=part)
+            part += self.sums[i]
+        whole = np.ones(len(data), bool)
+        for text, end in zip(some, self.ends.tolist(), strict=True):
+            whole[max(end - PASSAGE + 1, end - len(text)) : end] = False
+        self.start = np.flatnonzero(whole)
         self.anchor = self._anchors()[self.start] if len(self.start) else self.start
 
     def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -58,34 +64,47 @@ class Passages:
 
     def _anchors(self) -> np.ndarray:
         """For every place, the place of the least anchor string of a passage that starts there."""
-        n, width = len(self.sums) - ANCHOR, WIDTHS[0]
-        at = np.arange(n)
-        keys = self.hashes(at, at + ANCHOR) & ~_PLACE | at.astype(np.uint64) & _PLACE
-        rows = np.full((-(-n // width) + 1) * width, ~np.uint64(0))
-        rows[:n] = keys
+        size = len(self.sums) - PASSAGE
+        return np.concatenate([self._least(i, min(i + SPAN, size)) for i in range(0, size, SPAN)])
+
+    def _least(self, first: int, last: int) -> np.ndarray:
+        """The anchors of the places from `first` up to `last`."""
+        width, at = WIDTHS[0], np.arange(first, last + WIDTHS[0] - 1)
+        keys = self.sums[at[0] + ANCHOR : at[-1] + ANCHOR + 1] - self.sums[at[0] : at[-1] + 1]
+        keys *= self.down[at[0] : at[-1] + 1]
+        keys ^= keys >> np.uint64(32)
+        keys *= np.uint64(_BASE)
+        keys &= ~_PLACE
+        keys |= at.view(np.uint64) & _PLACE
+        # the least of any `width` neighbours, from the least so far in rows of that width, both ways
+        rows = np.full((-(-len(keys) // width) + 1) * width, ~np.uint64(0))
+        rows[: len(keys)] = keys
         rows = rows.reshape(-1, width)
         ahead = np.minimum.accumulate(rows, axis=1).reshape(-1)
         back = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].reshape(-1)
-        least = np.minimum(back[: n - width + 1], ahead[width - 1 : n])
-        at = at[: len(least)]
-        return at + ((least & _PLACE).astype(np.int64) - at & int(_PLACE))
-
-    def groups(self, chosen: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Groups of the chosen passages: (anchor, nearest offset, each passage's group)."""
-        anchor = self.anchor[chosen]
-        block = (anchor - self.start[chosen]) // width
-        keys, group = np.unique(anchor * PASSAGE + block, return_inverse=True)
-        return keys // PASSAGE, keys % PASSAGE * width, group
-
-    def whole(self, anchor: np.ndarray, offset: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        at = at[: last - first]
+        least = np.minimum(back[: len(at)], ahead[width - 1 : width - 1 + len(at)])
+        return at + ((least & _PLACE).view(np.int64) - at & int(_PLACE))
+
+    def groups(self, chosen: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Groups of passages that start at a place or up to `width` - 1 bytes before it.
+
+        Returns the places and each chosen passage's group. Places lie at fixed offsets
+        before the anchor, so equal passages are in equal groups.
+        """
+        ahead = self.anchor[chosen] - self.start[chosen]
+        return np.unique(self.anchor[chosen] - ahead // width * width, return_inverse=True)
+
+    def whole(self, place: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Hash of the string that spans a whole group, and whether its text has all of it."""
-        start, end = anchor - offset - width + 1, anchor - offset + PASSAGE
-        inside = (start >= self.first[anchor]) & (end <= self.last[anchor])
+        text = np.searchsorted(self.ends, place, side="right")
+        start, end = place - width + 1, place + PASSAGE
+        inside = (start >= np.append(0, self.ends)[text]) & (end <= self.ends[text])
         return self.hashes(np.where(inside, start, 0), np.where(inside, end, 0)), inside
 
-    def core(self, anchor: np.ndarray, offset: np.ndarray, width: int) -> np.ndarray:
+    def core(self, place: np.ndarray, width: int) -> np.ndarray:
         """Hash of the string that all passages of a group contain."""
-        return self.hashes(anchor - offset, anchor - offset - width + 1 + PASSAGE)
+        return self.hashes(place, place - width + 1 + PASSAGE)
 
 
 def _settle(found: Passages, known: dict[str, HashCounts]) -> tuple[np.ndarray, np.ndarray]:
@@ -97,18 +116,18 @@ def _settle(found: Passages, known: dict[str, HashCounts]) -> tuple[np.ndarray,
     """
     sure, left = np.zeros(len(found.start), bool), np.arange(len(found.start))
     for width in WIDTHS:
-        anchor, offset, group = found.groups(left, width)
-        often = None
+        if width > 1 and f"core-{width}" not in known or not len(left):
+            break
+        places, group = found.groups(left, width)
         if width > 1:
-            if f"core-{width}" not in known:
-                return sure, left
-            often = known[f"core-{width}"].of(found.core(anchor, offset, width))[group]
+            often = known[f"core-{width}"].of(found.core(places, width))
+            left, group = left[often[group] > 0], group[often[group] > 0]
         if f"whole-{width}" not in known:
-            return sure, left if often is None else left[often > 0]
-        hashes, inside = found.whole(anchor, offset, width)
-        same = np.where(inside, known[f"whole-{width}"].of(hashes), 0)[group]
-        sure[left[same > 0]] = True
-        left = left[:0] if often is None else left[often > same]
+            break
+        hashes, inside = found.whole(places, width)
+        same = np.where(inside, known[f"whole-{width}"].of(hashes), 0)
+        sure[left[same[group] > 0]] = True
+        left = left[(often > same)[group]] if width > 1 else left[:0]
     return sure, left
 
 
@@ -118,13 +137,12 @@ def _strings(found: Passages, known: dict[str, HashCounts], names: list[str]) ->
     out = {}
     for name in names:
         kind, width = name.split("-")
-        width = int(width)
-        anchor, offset, _ = found.groups(left, width)
+        places, _ = found.groups(left, int(width))
         if kind == "whole":
-            hashes, inside = found.whole(anchor, offset, width)
+            hashes, inside = found.whole(places, int(width))
             out[name] = hashes[inside]
         else:
-            out[name] = found.core(anchor, offset, width)
+            out[name] = found.core(places, int(width))
     return out
 
 
