@@ -42,7 +42,9 @@ def only_json_files(lines: DataFrame, name: str = "file_name") -> DataFrame:
 def json_value(body: Column) -> Column:
     """The line's only JSON value as VARIANT; NULL when the line is not exactly one value."""
     values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", ARRAY)
-    return F.when(F.size(values) == 1, F.get(values, 0))
+    # filtered inside an array of one, so that the plan names, and runs, the parse only once
+    alone = F.filter(F.array(values), lambda v: F.size(v) == 1)
+    return F.get(F.get(alone, 0), 0)
 
 
 def _page(page: Column) -> Column:

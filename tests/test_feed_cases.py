@@ -84,3 +84,34 @@ def test_multi_line_document(spark):
     assert len(pages) == 1 and pages[0].line_no == 1 and len(pages[0].page.restaurants) == 1
     several = feed.as_documents(feed.only_json_files(lines_df(spark)).where("file_name = 'a.json'"))
     assert feed.with_pages(several).first().pages is None
+
+
+def feed_of(spark, *bodies: str):
+    rows = [("a.json", i + 1, body) for i, body in enumerate(bodies)]
+    return spark.createDataFrame(rows, "file_name string, line_no int, body string")
+
+
+def test_an_odd_element_leaves_its_neighbours(spark):
+    rows = feed.feed_listings(feed_of(spark, json.dumps({"restaurants": [R1, 5, "x", None, R2]})), 20190701)
+    assert sorted(r.restaurant_id or 0 for r in rows.collect()) == [0, 0, 0, 1, 2]
+
+
+def test_bare_numbers_in_plain_decimal_form(spark):
+    numbers = {"-0.0005": "-0.0005", "12345678.5": "12345678.5", "4.50": "4.5", "1e-4": "0.0001", "1.5E3": "1500", '"5E-4"': "5E-4", '"4.50"': "4.50"}
+    bodies = ['{"restaurants": [{"restaurant": {"location": {"longitude": %s}}}]}' % n for n in numbers]
+    rows = feed.feed_listings(feed_of(spark, *bodies), 20190701, keep=()).collect()
+    assert sorted(r.longitude for r in rows) == sorted(numbers.values())
+
+
+def test_text_that_is_not_strict_json_is_malformed(spark):
+    lines = feed_of(spark, "{'restaurants': []}", '{"a": "x\ty"}', "[5]", "7", '{"a": 1} {"a": 2}')
+    found = {r.line_no: r.reason for r in feed.rejected_lines(lines).collect()}
+    assert found == {1: "malformed", 2: "malformed", 3: "not_a_page", 4: "not_a_page", 5: "malformed"}
+
+
+def test_keys_that_hold_null_count_as_present(spark, tmp_path):
+    from feedmart import jobs
+
+    page = {"restaurants": [{"restaurant": {"Switch_to_order_menu": None, "cuisines": None}}, {"restaurant": 3}]}
+    feed_of(spark, json.dumps(page)).write.parquet(f"{tmp_path}/feed_lines.parquet")
+    assert [tuple(r) for r in jobs.feed_key_spelling_report(spark, str(tmp_path)).collect()] == [("a.json", 1, 0, 1, 1, 1)]

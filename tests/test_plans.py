@@ -73,3 +73,8 @@ def test_conflicting_versions_aggregate_before_each_shuffle(spark, small):
 def test_partitioned_write_is_rebalanced(spark, small):
     df = jobs.summary_rows(spark, small).hint("rebalance", "p_filedate", "p_country_name")
     assert "REBALANCE_PARTITIONS_BY_COL" in formatted(df)
+
+
+def test_each_feed_line_is_parsed_once(spark, small):
+    for job in (jobs.flatten_fields, jobs.explode_restaurants, jobs.json_folder_scan, jobs.feed_restaurants_by_date):
+        assert plan(job(spark, small)).count("parseJson") == 1
