@@ -13,42 +13,57 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmart.llm.common import stored
+from feedmart.workspace import stored
+
 
 #: Tokens of a sequence, and the token that ends every document.
 LENGTH, END = 1024, 2
-#: Text units whose tokens a worker remembers; beyond that it starts afresh.
-REMEMBERED = 800_000
+#: A worker remembers the tokens of this many text units, and of the units used before these.
+REMEMBERED = 300_000
 
 # Byte-level BPE never merges across these units, so each can be encoded on its own.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_UNITS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+_OTHER = f"(?:_|[^\\w{_SPACE}])"
+_UNITS = re.compile(
+    f"'(?:[stmd]|re|ve|ll)| ?[^\\W_]+| ?{_OTHER}+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
+)
 
 
-@lru_cache(maxsize=1)
-def _encoder(path: str):
-    from tokenizers import Tokenizer
+class Encoder:
+    """A tokenizer that remembers the tokens of units it has met lately."""
 
-    return Tokenizer.from_file(path), {}
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
 
+        self.tokenizer = Tokenizer.from_file(path)
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-def encode(texts: list[str], path: str) -> list[bytes]:
-    """Token ids of whole texts, as little-endian unsigned 32-bit numbers."""
-    tokenizer, known = _encoder(path)
-    out = []
-    for text in texts:
+    def encode(self, text: str) -> bytes:
+        """Token ids of a whole text, as little-endian unsigned 32-bit numbers."""
         units = _UNITS.findall(text)
-        new = [u for u in dict.fromkeys(units) if u not in known]
+        parts = list(map(self.known.get, units))
+        if None in parts:
+            if len(self.known) > REMEMBERED:
+                self.known, self.older = {}, self.known
+            self._learn([u for u in dict.fromkeys(units) if u not in self.known])
+            parts = map(self.known.__getitem__, units)
+        return b"".join(parts)
+
+    def _learn(self, units: list[str]) -> None:
+        self.known.update((u, self.older[u]) for u in units if u in self.older)
+        new = [u for u in units if u not in self.older]
         if new:
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = list(dict.fromkeys(units))
-            found = tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+            found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(found.ids, "<u4").tobytes()
-            ends = 4 * np.cumsum(np.bincount(found.word_ids))
-            known.update(zip(new, map(ids.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist())), strict=True))
-        out.append(b"".join(map(known.__getitem__, units)))
-    return out
+            ends = (4 * np.cumsum(np.bincount(found.word_ids))).tolist()
+            self.known.update(zip(new, map(ids.__getitem__, map(slice, [0, *ends[:-1]], ends)), strict=True))
+
+
+@lru_cache(maxsize=1)
+def encoder(path: str) -> Encoder:
+    """One encoder per worker process, so that tasks share what it remembers."""
+    return Encoder(path)
 
 
 def tokenise(
@@ -72,7 +87,7 @@ def tokenise(
             for at in range(0, batch.num_rows, 500):
                 some = batch.slice(at, 500)
                 rows = []
-                coded = encode([t or "" for t in some.column("text").to_pylist()], path)
+                coded = [encoder(path).encode(t or "") for t in some.column("text").to_pylist()]
                 for key, ids in zip(some.column("id").to_pylist(), coded, strict=True):
                     ids += last
                     size = len(ids) // 4
