@@ -110,13 +110,17 @@ def plan_mix(
     docs = docs.join(dealt, ["source", "block"]).withColumn("end", F.sum("size").over(inside))
     fits = F.col("end") <= F.col("open")
     gap = F.greatest("open", F.lit(0.0)) - F.coalesce(F.max(F.when(fits, F.col("end"))).over(whole), F.lit(0))
-    docs = docs.withColumn("gap", gap).withColumn("miss", F.abs(F.col("size") - F.col("gap")))
-    # one more document where that comes nearer to the target than none
-    closest = F.when(~fits & (F.col("miss") < F.col("gap")), F.struct("miss", "order", "end"))
-    docs = docs.withColumn("closest", closest).withColumn("best", F.min("closest").over(whole))
-    extra = (fits & (F.col("open") > 0)) | F.coalesce(F.col("closest") == F.col("best"), F.lit(False))
+    docs = docs.withColumn("gap", gap).withColumn("extra", fits & (F.col("open") > 0))
+    # fill the gap with the largest documents that fit it, then with one more if that comes nearer than none
+    for limit in (1, 1, 1, 2):
+        miss = F.abs(F.col("size") - F.col("gap"))
+        fitting = ~F.col("extra") & (F.col("size") <= limit * F.col("gap")) & (miss < F.col("gap"))
+        docs = docs.withColumn("next", F.when(fitting, F.struct(miss.alias("miss"), "order", "end", "size")))
+        docs = docs.withColumn("best", F.min("next").over(whole))
+        docs = docs.withColumn("extra", F.col("extra") | F.coalesce(F.col("next") == F.col("best"), F.lit(False)))
+        docs = docs.withColumn("gap", F.col("gap") - F.coalesce("best.size", F.lit(0)))
     held = F.coalesce("held", F.array().cast("array<int>"))
-    taken = F.slice(held, 1, F.col("passes") + extra.cast("int"))
+    taken = F.slice(held, 1, F.col("passes") + F.col("extra").cast("int"))
     return docs.select("row.*", "source_size", "target", taken.alias("shards"))
 
 
