@@ -29,8 +29,8 @@ def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of every group of near duplicates."""
-    return drop_near_duplicates(docs)
+    """Keep one document of every group that shares 80 % of its 5-word shingles."""
+    return drop_near_duplicates(docs, percent=80)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -16,9 +16,10 @@ from feedmart.llm.components import components
 from feedmart.llm.hash_counts import count_hashes, shared_folder
 from feedmart.workspace import stored
 
-#: Signature values per band, and bands. Each permutation gives two values. Two documents
-#: that share 85 % of their shingles meet in some band but for about one pair in 100,000.
+#: Most signature values per band, and bands. Each permutation gives two values.
 ROWS, BANDS = 8, 36
+#: Share of pairs right at the threshold that may meet in no band.
+MISSED = 1 / 50_000
 #: Documents compared at once inside a cluster of candidates; larger clusters are split
 #: into blocks of about this many, and every two blocks meet in a task of their own.
 BLOCK = 256
@@ -39,13 +40,15 @@ def near_duplicates(
 
     1. Every document gets the minimum and the maximum of its shingle hashes under each
        permutation. Equal sets are folded into their least id at once.
-    2. Signatures are cut into bands; documents that agree in a band are candidates and
-       are pointed at the least id of that band's group. No pairs are listed.
+    2. Signatures are cut into bands, shorter ones for a lower `percent`; documents that
+       agree in a band are candidates and are pointed at the least id of that band's
+       group. No pairs are listed.
     3. Clusters of candidates are compared on their full sets, in blocks of bounded size,
        and only links that connect something new leave a task.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    sketch = stored(arrow_map(rows, _sketch, "id long, n_shingles long, content binary, bands array<long>"), "sketch")
+    width = band_width(percent)
+    sketch = stored(arrow_map(rows, lambda batch: _sketch(batch, width), "id long, n_shingles long, content binary, bands array<long>"), "sketch")
     known = sketch.where("id is not null")
     one = known.groupBy("id").agg(F.max(F.struct("n_shingles", "content")).alias("s")).select("id", "s.*")
     classes = (
@@ -78,12 +81,14 @@ def near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85
+) -> DataFrame:
     """Keep one document of every group of near duplicates: the one with the least id.
 
     Of rows that repeat an id, one stays. Rows without an id stay.
     """
-    kept = near_duplicates(docs, id_col, text_col).where("kept").where(F.col(id_col).isNotNull())
+    kept = near_duplicates(docs, id_col, text_col, percent).where("kept").where(F.col(id_col).isNotNull())
     one = docs.join(kept.select(id_col), id_col, "left_semi").dropDuplicates([id_col])
     return one.select(docs.columns).unionByName(docs.where(F.col(id_col).isNull()))
 
@@ -94,12 +99,21 @@ _SHIFTS = _RANDOM.integers(0, 2**32, (ROWS * BANDS // 2, 1), np.uint32)
 _WEIGHTS = _RANDOM.integers(0, 2**63, (BANDS, ROWS), np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def signature(hashes: np.ndarray) -> np.ndarray:
-    """Minimum and maximum of a non-empty shingle set under every permutation."""
+def band_width(percent: int) -> int:
+    """Most values per band with which pairs that overlap by `percent` % still meet, but for `MISSED`.
+
+    Two at least, which is enough from 52 % on.
+    """
+    return next((n for n in range(ROWS, 2, -2) if (1 - (percent / 100) ** n) ** BANDS <= MISSED), 2)
+
+
+def signature(hashes: np.ndarray, width: int = ROWS) -> np.ndarray:
+    """Minimum and maximum of a non-empty shingle set under the permutations for bands of `width` values."""
+    factors, shifts = _FACTORS[: width * BANDS // 2], _SHIFTS[: width * BANDS // 2]
     short = (hashes >> np.uint64(32)).astype(np.uint32)
     low = high = None
     for i in range(0, len(short), 4096):
-        turned = short[None, i : i + 4096] * _FACTORS + _SHIFTS
+        turned = short[None, i : i + 4096] * factors + shifts
         least, most = turned.min(axis=1), turned.max(axis=1)
         low = least if low is None else np.minimum(low, least)
         high = most if high is None else np.maximum(high, most)
@@ -108,16 +122,17 @@ def signature(hashes: np.ndarray) -> np.ndarray:
 
 def band_keys(values: np.ndarray) -> np.ndarray:
     """One 64-bit key per band of a signature."""
-    return mix((values.reshape(BANDS, ROWS).astype(np.uint64) * _WEIGHTS).sum(axis=1, dtype=np.uint64)).view(np.int64)
+    values = values.reshape(BANDS, -1).astype(np.uint64)
+    return mix((values * _WEIGHTS[:, : values.shape[1]]).sum(axis=1, dtype=np.uint64)).view(np.int64)
 
 
-def _sketch(batch: pa.RecordBatch) -> dict:
+def _sketch(batch: pa.RecordBatch, width: int) -> dict:
     sizes, contents, bands = [], [], []
     for text in texts(batch.column("text")):
         found = shingles(text)
         sizes.append(len(found))
         contents.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
-        bands.append(band_keys(signature(found)) if len(found) else None)
+        bands.append(band_keys(signature(found, width)) if len(found) else None)
     return {"id": batch.column("id"), "n_shingles": sizes, "content": contents, "bands": bands}
 
 

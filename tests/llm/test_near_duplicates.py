@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from feedmart.llm.components import components
-from feedmart.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from feedmart.llm.near_duplicates import band_keys, band_width, drop_near_duplicates, near_duplicates, signature
 from tests.llm.texts import edited, prose
 
 
@@ -91,3 +92,14 @@ def test_components_equal_union_find(spark):
     found = {r.node: r.component for r in components(spark.createDataFrame([*links, (None, 3)], "a long, b long")).collect()}
     assert found == {n: r for n, r in want.items() if n in found}
     assert {n for n, r in want.items() if n != r} <= set(found)
+
+
+def test_pairs_at_the_threshold_meet_in_a_band():
+    rng = np.random.default_rng(3)
+    assert (band_width(85), band_width(80)) == (8, 6)
+    for _ in range(3000):
+        hashes = rng.integers(0, 2**64, 180, np.uint64)
+        # 160 of 200 hashes are common to both
+        other = np.concatenate([hashes[:160], rng.integers(0, 2**64, 20, np.uint64)])
+        keys = [band_keys(signature(h, band_width(80))) for h in (hashes, other)]
+        assert (keys[0] == keys[1]).any()

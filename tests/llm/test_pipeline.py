@@ -35,3 +35,11 @@ def test_stages(spark, tmp_path):
     mixed = sorted(r.doc_id for r in results["source mix"])
     assert sorted(r.doc_id for r in results["packing"] if r.piece == 0) == mixed
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == len(results["packing"])
+
+
+def test_copies_that_share_four_fifths_are_dropped(spark):
+    words = prose(random.Random(17), 104).split()
+    # 82 of 100 shingles are common to both texts
+    rows = [(1, " ".join(words)), (2, " ".join(words[:86])), (3, " ".join(words[:70]))]
+    left = corpus_pipeline.drop_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.doc_id for r in left.collect()) == [1]
