@@ -16,6 +16,9 @@ from feedmart.workspace import stored
 #: Documents of a block, about; blocks are what is dealt out to shards.
 BLOCK = 1000
 SEED = 11
+#: Documents of a block that are weighed against each other, at most. Only rows that repeat
+#: an id can make a block much larger than BLOCK.
+WEIGHED = 4 * BLOCK
 
 
 def n_words(text: str) -> Column:
@@ -57,6 +60,45 @@ def share(quotas: np.ndarray, shards: int, shard: int) -> tuple[np.ndarray, np.n
     return first, here
 
 
+def nearest(sizes: list[int], quota: float) -> np.ndarray:
+    """Which of the sizes to take so that their sum comes nearest to `quota`.
+
+    Of all such choices it is the one that takes the first sizes first, so sizes in random
+    order give a random sample. Of more than `WEIGHED` sizes, the first are taken where they fit.
+    """
+    taken = np.zeros(len(sizes), bool)
+    start = max(0, len(sizes) - WEIGHED)
+    for i in range(start):
+        taken[i] = sizes[i] <= quota
+        quota -= sizes[i] * taken[i]
+    # bit k of a number says that the sizes from some place on can make the sum k; one number
+    # in `step` is kept, and those between are made again on the way back
+    last = (1 << (2 * int(quota) + 2)) - 1
+    step = int(len(sizes[start:]) ** 0.5) + 1
+    sums, kept = 1, {len(sizes): 1}
+    for i in range(len(sizes) - 1, start - 1, -1):
+        sums |= (sums << sizes[i]) & last
+        if (i - start) % step == 0:
+            kept[i] = sums
+    below = (sums & ((1 << (int(quota) + 1)) - 1)).bit_length() - 1
+    above = sums >> (int(quota) + 1)
+    left = below
+    if above:
+        next_up = int(quota) + (above & -above).bit_length()
+        left = next_up if next_up - quota < quota - below else below
+    for first in range(start, len(sizes), step):
+        end = min(first + step, len(sizes))
+        after = [kept[end]]
+        for i in range(end - 1, first, -1):
+            after.append(after[-1] | ((after[-1] << sizes[i]) & last))
+        for i in range(first, end):
+            rest = after.pop()
+            if sizes[i] <= left and rest >> (left - sizes[i]) & 1:
+                taken[i] = True
+                left -= sizes[i]
+    return taken
+
+
 def plan_mix(
     docs: DataFrame,
     size_col: str,
@@ -71,8 +113,10 @@ def plan_mix(
     Adds source_size, target (of the document's source) and shards (array of int, one
     entry for each time that the document is taken, none if it is left out). Sources in
     code-point order, null last, get the weights in turn; together they make up as many
-    words as all documents. Documents are taken whole, at most `most` times, and each
-    source comes as near to its target as whole documents allow. Reruns agree.
+    words as all documents. Documents are taken whole, at most `most` times. One block of
+    each source is taken in part, with the documents that together come nearest to what is
+    left of the target; in a source of several blocks, a document longer than all others of
+    its block together can still leave a gap, if nearly the whole source is taken. Reruns agree.
 
     Per source, only its number of documents and words reaches the driver. Documents fall
     into blocks by a hash, so a source of any size is spread over many groups. Repeated
@@ -96,34 +140,39 @@ def plan_mix(
     docs = docs.withColumn("order", F.xxhash64(F.lit(SEED), "id"))
     docs = docs.withColumn("block", F.pmod(F.xxhash64("order"), "blocks"))
 
-    # whole blocks first, in the order of their numbers; the last one is taken in part
-    cells = docs.groupBy("source", "block").agg(F.sum("size").alias("words"))
+    # whole blocks first; the last one is taken in part, so blocks that one document dominates,
+    # and that cannot be divided finely, come at the end
+    cells = docs.groupBy("source", "block").agg(F.sum("size").alias("words"), F.max("size").alias("longest"))
     blocks = cells.join(F.broadcast(sources), "source")
-    before = F.sum("words").over(Window.partitionBy("source").orderBy("block")) - F.col("words")
-    blocks = blocks.withColumn("open", F.col("rest") - before)
+    turn = Window.partitionBy("source").orderBy(4 * F.col("longest") > F.col("words"), "block")
+    blocks = blocks.withColumn("open", F.col("rest") - (F.sum("words").over(turn) - F.col("words")))
     blocks = blocks.withColumn("times", F.col("passes") + (F.col("open") > 0).cast("int"))
-    blocks = stored(blocks.select("source", "block", "open", "times"), "blocks")
+    blocks = stored(blocks.select("source", "block", "words", "open", "times"), "blocks")
     dealt = blocks.drop("times").join(_dealt(blocks, shards), ["source", "block"], "left")
+    dealt = dealt.join(_chosen(docs, blocks), ["source", "block"], "left")
 
-    whole = Window.partitionBy("source", "block")
-    inside = whole.orderBy("order", "id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    docs = docs.join(dealt, ["source", "block"]).withColumn("end", F.sum("size").over(inside))
-    fits = F.col("end") <= F.col("open")
-    gap = F.greatest("open", F.lit(0.0)) - F.coalesce(F.max(F.when(fits, F.col("end"))).over(whole), F.lit(0))
-    docs = docs.withColumn("gap", gap).withColumn("extra", fits & (F.col("open") > 0))
-    # fill the gap with the largest documents that fit it, then with one more if that comes nearer than none
-    for limit in (1, 1, 1, 2):
-        miss = F.abs(F.col("size") - F.col("gap"))
-        fitting = ~F.col("extra") & (F.col("size") <= limit * F.col("gap")) & (miss < F.col("gap"))
-        docs = docs.withColumn("next", F.when(fitting, F.struct(miss.alias("miss"), "order", "end", "size")))
-        docs = docs.withColumn("best", F.min("next").over(whole))
-        docs = docs.withColumn("extra", F.col("extra") | F.coalesce(F.col("next") == F.col("best"), F.lit(False)))
-        docs = docs.withColumn("gap", F.col("gap") - F.coalesce("best.size", F.lit(0)))
+    inside = Window.partitionBy("source", "block").orderBy("order", "size", "id")
+    docs = docs.join(dealt, ["source", "block"]).withColumn("place", F.row_number().over(inside))
+    part = F.coalesce(F.get("chosen", F.col("place") - 1), F.lit(False))
+    docs = docs.withColumn("extra", F.when(F.col("open") < F.col("words"), part).otherwise(F.col("open") > 0))
     held = F.coalesce("held", F.array().cast("array<int>"))
     taken = F.slice(held, 1, F.col("passes") + F.col("extra").cast("int"))
     return docs.select("row.*", "source_size", "target", taken.alias("shards"))
 
 
+def _chosen(docs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """For blocks taken in part: whether each document is taken, in the order of their hashes."""
+
+    @F.pandas_udf("array<boolean>")
+    def choose(sizes: pd.Series, quotas: pd.Series) -> pd.Series:
+        return pd.Series([nearest([int(n) for n in s], q).tolist() for s, q in zip(sizes, quotas, strict=True)])
+
+    part = blocks.where("open > 0 AND open < words").select("source", "block", "open")
+    ordered = F.array_sort(F.collect_list(F.struct("order", "size")))
+    sizes = docs.join(part, ["source", "block"]).groupBy("source", "block", "open").agg(ordered.alias("ordered"))
+    return sizes.select("source", "block", choose(F.transform("ordered", lambda d: d["size"]), "open").alias("chosen"))
+
+
 def _dealt(blocks: DataFrame, shards: int) -> DataFrame:
     """The shards that each block goes to, one for each time it is taken."""
     spark = blocks.sparkSession

@@ -6,8 +6,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from feedmart.llm.source_mix import mix_sources, plan_mix, share, targets
+from feedmart.llm.source_mix import mix_sources, nearest, plan_mix, share, targets
 
 
 def test_targets_equal_repeated_sharing():
@@ -60,6 +61,37 @@ def test_mix_comes_near_its_targets(spark, monkeypatch):
     assert sum({r.source: r.target for r in found}.values()) == pytest.approx(sum(r.size for r in found))
 
 
+def test_nearest_sum_equals_all_choices(monkeypatch):
+    from feedmart.llm import source_mix
+
+    rng = random.Random(18)
+    for _ in range(300):
+        sizes = [rng.choice([0, rng.randint(1, 9), rng.randint(1, 200)]) for _ in range(rng.randint(1, 9))]
+        quota = rng.uniform(0.1, sum(sizes) + 1)
+        sums = {0}
+        for size in sizes:
+            sums |= {size + s for s in sums}
+        found = sum(np.array(sizes)[nearest(sizes, quota)])
+        assert abs(found - quota) == pytest.approx(min(abs(s - quota) for s in sums))
+    assert nearest([5, 3, 4, 1], 8).tolist() == [True, True, False, False]
+    monkeypatch.setattr(source_mix, "WEIGHED", 10)
+    assert nearest([7] * 50 + [1] * 10, 40).sum() == 10
+
+
+@pytest.mark.parametrize("block, targets_up_to", [(1000, 400_000), (100, 60_000)])
+def test_one_very_long_document_does_not_keep_a_source_from_its_target(spark, monkeypatch, block, targets_up_to):
+    from feedmart.llm import source_mix
+
+    monkeypatch.setattr(source_mix, "BLOCK", block)
+    rows = [(s * 1000 + i, f"s{s:02}", 150) for s in range(12) for i in range(400)]
+    rows += [(s * 1000 + 999, f"s{s:02}", 120_000) for s in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    taken = plan_mix(docs, "size", weights=(1, 6)).withColumn("taken", F.col("size") * F.size("shards"))
+    sums = taken.groupBy("source", "target").agg(F.sum("taken").alias("taken")).where(F.col("target") < targets_up_to)
+    for r in sums.collect():
+        assert abs(r.taken - r.target) <= 75
+
+
 def test_mixed_documents(spark):
     rows = [(i, "w " * (i % 7), ["a", "b", None][i % 3], i) for i in range(90)] + [(1, None, "a", 1), (1, None, "a", 1), (None, "x y", "a", 2)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, shards int")
