@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from feedmart.llm.common import arrow_map, mix, texts
 from feedmart.llm.hash_counts import count_hashes, shared_folder
 from feedmart.llm.kneser_ney import chunks
+from feedmart.llm.near_duplicates import near_duplicates
 from feedmart.workspace import stored
 
 
@@ -26,6 +27,15 @@ def _lines(text: bytes) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     return lines, places, np.fromiter((xxhash.xxh3_64_intdigest(bare[i]) for i in places), np.uint64, len(places))
 
 
+def _copied(texts: DataFrame) -> DataFrame:
+    """Keys of the texts (key, text) that stand there again, word for word or nearly."""
+    one = texts.groupBy("key").agg(F.first("text").alias("text"), F.count("*").alias("n"))
+    one = stored(one, "distinct-texts")
+    near = stored(near_duplicates(one, "key", "text", percent=80).where("NOT kept"), "near-copies")
+    again = one.where("n > 1").select("key")
+    return again.unionByName(near.select("key")).unionByName(near.select(F.col("component_id").alias("key"))).distinct()
+
+
 def _own(hashes: np.ndarray, key: int | None) -> np.ndarray:
     """Keys of lines within one document; one without an id has keys of its own."""
     key = 2**63 + 1 if key is None else key & (2**64 - 1)
@@ -45,10 +55,11 @@ def drop_shared_lines(
 
     Returns the columns of `docs` with shorter texts and, if `count_col` is given, the number
     of lines removed in a column of that name, in place of any other. The document with the least id keeps its first copy of each
-    such line. A document with over `most_shared` of its words in such lines is a copy of
-    another document rather than a page with boilerplate: it stays whole, for
-    deduplication of whole documents. Lines without a word always stay; white space around
-    a line does not count. Null texts stay null; a null site is a site of its own.
+    such line. Where documents with over `most_shared` of their words in such lines are
+    copies of each other (80 % of their 5-word shingles), the lines are shared because whole
+    documents were copied: these stay whole, for deduplication of whole documents. Lines
+    without a word always stay; white space around a line does not count. Null texts stay
+    null; a null site is a site of its own.
 
     Lines seen less than `least_sites` times in all cannot qualify and are set aside by
     their counts. Every other line gets a HyperLogLog sketch of its sites, merged as it is
@@ -109,15 +120,36 @@ def drop_shared_lines(
     docs = docs.drop(count_col) if count_col else docs
     at = docs.columns.index(text_col)
 
+    def mostly_shared(lines: list[bytes], places: np.ndarray, common: np.ndarray) -> bool:
+        if not common.any():
+            return False
+        words = np.array([len(lines[i].split()) for i in places])
+        return words[common].sum() > most_shared * words.sum()
+
+    def suspects(batch: pa.RecordBatch) -> dict:
+        found = []
+        for text in texts(batch.column("text")):
+            lines, places, hashes = _lines(text)
+            if mostly_shared(lines, places, known["shared"].of(hashes) > 0):
+                found.append(text)
+        keys = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
+        return {"key": keys.view(np.int64), "text": found}
+
+    def keys(batch: pa.RecordBatch) -> Iterator[dict[str, np.ndarray]]:
+        yield {"copies": batch.column("key").to_numpy().view(np.uint64)}
+
+    copied = _copied(stored(arrow_map(rows, suspects, "key long, text string"), "mostly-shared"))
+    copies = count_hashes(copied, keys, ["copies"], folder, parts)["copies"]
+
     def cut(text: str | None, key: int | None) -> tuple[str | None, int]:
         if not text:
             return text, 0
-        lines, places, hashes = _lines(text.encode())
+        whole = text.encode()
+        lines, places, hashes = _lines(whole)
         common = known["shared"].of(hashes) > 0
         if not common.any():
             return text, 0
-        words = np.array([len(lines[i].split()) for i in places])
-        if words[common].sum() > most_shared * words.sum():
+        if copies.of(np.array([xxhash.xxh3_64_intdigest(whole)], np.uint64))[0]:
             return text, 0
         first = np.zeros(len(hashes), bool)
         first[np.unique(hashes, return_index=True)[1]] = True

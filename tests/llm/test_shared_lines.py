@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from feedmart.llm.shared_lines import drop_shared_lines
-from tests.llm.texts import prose
+from tests.llm.texts import edited, prose
 
 
 def test_lines_by_number_of_sites(spark):
@@ -33,6 +33,20 @@ def test_lines_by_number_of_sites(spark):
             assert (row.text, row.lines_removed) == ("\n".join(want), 2)
 
 
+def test_only_copies_keep_what_is_mostly_shared(spark):
+    rng = random.Random(19)
+    menu = [prose(rng, 8) for _ in range(3)]
+    # short pages, mostly menu, each with words of its own
+    rows = [(i, "\n".join([*menu, prose(rng, 9)]), f"site{i}") for i in range(20)]
+    article = [prose(rng, 40) for _ in range(4)]
+    rows += [(100 + i, "\n".join([*article, prose(rng, 3)]), f"site{i}") for i in range(12)]
+    rows += [(None, "\n".join(article), "x"), (200, "\n".join([*article[:3], edited(rng, article[3], 1)]), "x")]
+    found = drop_shared_lines(spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3))
+    texts = {r.doc_id: r.text for r in found.collect()}
+    for key, text, _ in rows:
+        assert texts[key] == (text.split("\n")[3] if key in range(1, 20) else text)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert drop_shared_lines(docs).count() == 0
