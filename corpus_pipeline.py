@@ -41,9 +41,10 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Place the documents' tokens in sequences of equal length.
 
+    Every piece comes with its token ids; `packing.sequences` joins them into whole sequences.
     Documents that the mix repeats have repeated pieces, each with a place of its own.
     """
-    return packing.pack(packing.tokenise(docs).drop("ids"))
+    return packing.pack(packing.tokenise(docs))
 
 
 STAGES = [

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+from feedmart.llm.packing import sequences
 from tests.llm.test_toxicity import invented
 from tests.llm.texts import edited, prose
 
@@ -34,7 +35,11 @@ def test_stages(spark, tmp_path):
     assert len([r for r in results["near dedup"] if 1000 <= (r.doc_id or 0) < 2000]) == 1
     mixed = sorted(r.doc_id for r in results["source mix"])
     assert sorted(r.doc_id for r in results["packing"] if r.piece == 0) == mixed
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() == len(results["packing"])
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert packed.count() == len(results["packing"])
+    tokens = {r.sequence_id: len(r.ids) // 4 for r in sequences(packed).collect()}
+    assert sum(tokens.values()) == sum(r.length for r in results["packing"])
+    assert max(tokens.values()) <= 1024
 
 
 def test_copies_that_share_four_fifths_are_dropped(spark):
