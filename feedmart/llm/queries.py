@@ -9,6 +9,7 @@ from feedmart.llm import fingerprints, kneser_ney, packing, toxicity
 from feedmart.llm.near_duplicates import near_duplicates
 from feedmart.llm.quality_rules import judge_documents
 from feedmart.llm.repeated_passages import remove_repeated_passages
+from feedmart.llm.shards import deal_shards
 from feedmart.llm.shared_lines import drop_shared_lines
 from feedmart.llm.source_mix import n_words, plan_mix
 from feedmart.llm.url_filter import judge_urls
@@ -124,6 +125,26 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Deal all documents into 40 shards of equal row counts that hold all sources alike."""
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, folder, "documents").select(
+        "doc_id",
+        "source",
+        (F.octet_length(text) + 16).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+    )
+    return deal_shards(stored(docs, "sizes"), 40).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def _fold(folds: int) -> Column:
     """A document's fold, by a checksum of its id's text."""
     return F.crc32(F.col("doc_id").cast("string")) % folds
