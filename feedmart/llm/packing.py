@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,52 +19,26 @@ from feedmart.workspace import stored
 
 #: Tokens of a sequence, and the token that ends every document.
 LENGTH, END = 1024, 2
-#: A worker remembers the tokens of this many text units, and of the units used before these.
-REMEMBERED = 300_000
-
-# Byte-level BPE never merges across these units, so each can be encoded on its own.
-_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_OTHER = f"(?:_|[^\\w{_SPACE}])"
-_UNITS = re.compile(
-    f"'(?:[stmd]|re|ve|ll)| ?[^\\W_]+| ?{_OTHER}+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
-)
-
-
-class Encoder:
-    """A tokenizer that remembers the tokens of units it has met lately."""
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        """Token ids of a whole text, as little-endian unsigned 32-bit numbers."""
-        units = _UNITS.findall(text)
-        parts = list(map(self.known.get, units))
-        if None in parts:
-            if len(self.known) > REMEMBERED:
-                self.known, self.older = {}, self.known
-            self._learn([u for u in dict.fromkeys(units) if u not in self.known])
-            parts = map(self.known.__getitem__, units)
-        return b"".join(parts)
-
-    def _learn(self, units: list[str]) -> None:
-        self.known.update((u, self.older[u]) for u in units if u in self.older)
-        new = [u for u in units if u not in self.older]
-        if new:
-            found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, "<u4").tobytes()
-            ends = (4 * np.cumsum(np.bincount(found.word_ids))).tolist()
-            self.known.update(zip(new, map(ids.__getitem__, map(slice, [0, *ends[:-1]], ends)), strict=True))
+# How a text is cut into the units that byte pairs are merged in, as byte-level BPE files expect.
+_UNITS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str) -> Encoder:
-    """One encoder per worker process, so that tasks share what it remembers."""
-    return Encoder(path)
+def encoder(path: str) -> tiktoken.Encoding:
+    """The byte-level BPE of a `tokenizers` file; one per worker process.
+
+    Its ids give the order of merges, so tiktoken finds the same tokens in half the time.
+    Special tokens are not looked for: a text that spells one out is ordinary text.
+    """
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)
+    special = {token["content"] for token in model["added_tokens"]}
+    # printable bytes stand for themselves, the others for characters from 256 on
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+    ranks = {bytes(map(byte.__getitem__, t)): i for t, i in model["model"]["vocab"].items() if t not in special}
+    return tiktoken.Encoding("byte-bpe", pat_str=_UNITS, mergeable_ranks=ranks, special_tokens={})
 
 
 def tokenise(
@@ -82,12 +57,12 @@ def tokenise(
     last = np.array([END], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        encode = encoder(path).encode_to_numpy
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 some = batch.slice(at, 500)
                 rows = []
-                coded = [encoder(path).encode(t or "") for t in some.column("text").to_pylist()]
+                coded = [encode(t or "", disallowed_special=()).astype("<u4").tobytes() for t in some.column("text").to_pylist()]
                 for key, ids in zip(some.column("id").to_pylist(), coded, strict=True):
                     ids += last
                     size = len(ids) // 4
