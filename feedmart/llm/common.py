@@ -55,15 +55,26 @@ def shingles(text: bytes, width: int = 5) -> np.ndarray:
     return np.unique(mix(out))
 
 
+def slices(batches: Iterator[pa.RecordBatch], size: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in parts of about `size` bytes.
+
+    A worker keeps the memory that it once took, so what it makes of its rows must stay small.
+    """
+    for batch in batches:
+        rows = max(1, batch.num_rows * size // max(batch.nbytes, 1))
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def arrow_map(df: DataFrame, function, schema: str) -> DataFrame:
-    """Apply `function(batch) -> dict of columns` to every Arrow batch of `df`."""
+    """Apply `function(batch) -> dict of columns` to all rows of `df`, in Arrow batches of bounded size."""
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
 
     kind = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             columns = function(batch)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[f.name], f.type) for f in kind], schema=kind

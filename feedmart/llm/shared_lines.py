@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from feedmart.llm.common import arrow_map, mix, texts
+from feedmart.llm.common import arrow_map, mix, slices, texts
 from feedmart.llm.hash_counts import count_hashes, shared_folder
 from feedmart.llm.kneser_ney import chunks
 from feedmart.llm.near_duplicates import near_duplicates
@@ -158,7 +158,7 @@ def drop_shared_lines(
         return b"\n".join(line for i, line in enumerate(lines) if i not in dropped).decode(), len(dropped)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             pairs = zip(batch.column(at).to_pylist(), batch.column(id_col).to_pylist(), strict=True)
             done = [cut(text, key) for text, key in pairs]
             kept = pa.array([t for t, _ in done], batch.schema.field(at).type)

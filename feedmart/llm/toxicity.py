@@ -7,12 +7,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.llm.common import arrow_map, texts
+from feedmart.llm.common import arrow_map, slices, texts
 from feedmart.llm.hash_counts import HashCounts, count_hashes, shared_folder
 from feedmart.llm.kneser_ney import END, chunks, interpolated, pair_keys, pair_sides, spread, tokens
 from feedmart.workspace import stored
@@ -138,12 +137,18 @@ def classify(docs: DataFrame, model: Classifier, id_col: str = "doc_id", text_co
 def drop_toxic(docs: DataFrame, model: Classifier, text_col: str = "text") -> DataFrame:
     """The rows of `docs` whose text scores below 0.5, with all their columns."""
 
-    @F.pandas_udf("double")
-    def rate(column: pd.Series) -> pd.Series:
-        lines = texts(pa.array(column, pa.string()))
-        return pd.Series(np.concatenate([np.zeros(0), *[model.rates(some) for some in chunks(lines)]]))
+    at = docs.columns.index(text_col)
 
-    return docs.where(_score(model, rate(F.col(text_col).cast("string"))) < 0.5)
+    def calm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield batch.filter(pa.array(_probability(model, model.rates(texts(batch.column(at)))) < 0.5))
+
+    return docs.mapInArrow(calm, docs.schema)
+
+
+def _probability(model: Classifier, rates: np.ndarray) -> np.ndarray:
+    """Probability that texts with these rates are toxic."""
+    return 1 / (1 + np.exp(-(model.intercept + model.slope * _scaled(rates))))
 
 
 def _score(model: Classifier, rate: Column) -> Column:
