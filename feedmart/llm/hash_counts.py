@@ -22,6 +22,11 @@ GATHERED = 2_000_000
 #: Counts from here on stand in a small table of their own, so that most take one byte.
 LARGE = 255
 
+#: Texts of average length whose hashes one part can hold.
+ROWS = 20_000
+
+_KINDS = ("keys", "counts", "large", "larger")
+_NOTHING = (np.zeros(0, np.uint64), np.zeros(0, np.uint8), np.zeros(0, np.uint64), np.zeros(0, np.int64))
 _BLOCK = pa.schema([("name", pa.string()), ("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
 
 Emit = Callable[[pa.RecordBatch], Iterator[dict[str, np.ndarray]]]
@@ -82,14 +87,37 @@ def _matches(wanted: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> np.nda
     return np.where(keys[at] == wanted, counts[at], 0).astype(np.int64)
 
 
-@lru_cache(maxsize=4096)
+@lru_cache(maxsize=1)
+def _opened(folder: str) -> dict[tuple[str, int], tuple[np.ndarray, ...]]:
+    """The parts of one folder that this process has mapped; those of the folder before are let go."""
+    return {}
+
+
 def part_arrays(folder: str, name: str, part: int) -> tuple[np.ndarray, ...]:
-    """Memory-mapped keys and one-byte counts of a part, then those with large counts."""
-    if not os.path.exists(f"{folder}/{name}-{part}-keys.npy"):
-        return (np.zeros(0, np.uint64), np.zeros(0, np.uint8), np.zeros(0, np.uint64), np.zeros(0, np.int64))
-    return tuple(
-        np.load(f"{folder}/{name}-{part}-{what}.npy", mmap_mode="r") for what in ("keys", "counts", "large", "larger")
-    )
+    """Memory-mapped keys and one-byte counts of a part, then those with large counts.
+
+    Every part has its files, an empty one too, so a missing file is an error and not a count of 0.
+    """
+    mapped = _opened(folder)
+    if (name, part) not in mapped:
+        mapped[name, part] = tuple(np.load(f"{folder}/{name}-{part}-{what}.npy", mmap_mode="r") for what in _KINDS)
+    return mapped[name, part]
+
+
+def _write_part(folder: str, name: str, part: int, arrays: tuple[np.ndarray, ...]) -> None:
+    for what, array in zip(_KINDS, arrays, strict=True):
+        made = f"{folder}/{uuid.uuid4().hex}.npy"
+        np.save(made, array)
+        os.replace(made, f"{folder}/{name}-{part}-{what}.npy")
+
+
+def parts_for(df: DataFrame) -> int:
+    """Parts for hashes from all words of `df`: as many as shuffles have, more for many rows.
+
+    One task merges a part, so parts must not grow with the input.
+    """
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, df.count() // ROWS)
 
 
 @lru_cache
@@ -129,27 +157,23 @@ def count_hashes(
         del group
         keys, counts = _summed(keys, counts)
         often = [int((counts == n).sum()) for n in (1, 2, 3, 4)]
-        row = [name, len(keys), int(counts.sum()), *often]
+        row = [name, part, len(keys), int(counts.sum()), *often]
         if at_least > 1:
             keys, counts = keys[counts >= at_least], counts[counts >= at_least]
         large = counts >= LARGE
-        for what, array in {
-            "counts": np.minimum(counts, LARGE).astype(np.uint8),
-            "large": keys[large],
-            "larger": counts[large],
-            "keys": keys,
-        }.items():
-            made = f"{folder}/{uuid.uuid4().hex}.npy"
-            np.save(made, array)
-            os.replace(made, f"{folder}/{name}-{part}-{what}.npy")
+        small = np.minimum(counts, LARGE).astype(np.uint8)
+        _write_part(folder, name, part, (keys, small, keys[large], counts[large]))
         return pd.DataFrame([row], columns=fields)
 
-    fields = ["name", "entries", "total", "once", "twice", "thrice", "four_times"]
+    fields = ["name", "part", "entries", "total", "once", "twice", "thrice", "four_times"]
     schema = "name string, " + ", ".join(f"{f} long" for f in fields[1:])
     blocks = df.mapInArrow(gather, "name string, part int, keys binary, counts binary")
     written = blocks.groupBy("name", "part").applyInPandas(merge, schema)
-    sums = written.groupBy("name").agg(*[F.sum(f).alias(f) for f in fields[1:]]).collect()
+    sums = written.groupBy("name").agg(F.collect_set("part").alias("made"), *[F.sum(f).alias(f) for f in fields[2:]]).collect()
     totals = {row["name"]: row.asDict() for row in sums}
+    for name in names:
+        for part in set(range(parts)) - set(totals.get(name, {}).pop("made", [])):
+            _write_part(folder, name, part, _NOTHING)
     return {n: HashCounts(folder=folder, parts=parts, **totals.get(n, {"name": n})) for n in names}
 
 

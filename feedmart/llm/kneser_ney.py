@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.llm.common import arrow_map, lower_words, mix, texts, word_hashes
-from feedmart.llm.hash_counts import HashCounts, count_hashes, part_arrays, shared_folder
+from feedmart.llm.hash_counts import HashCounts, count_hashes, part_arrays, parts_for, shared_folder
 
 #: Stand-ins for the place before a text's first word and for its end, which is a token.
 START, END = mix(np.array([1, 2], np.uint64))
@@ -133,11 +133,11 @@ def fit(docs: DataFrame, text_col: str = "text") -> Model:
     """Count all whole texts of `docs`; null counts as an empty text.
 
     The counts lie as sorted hash arrays in the shared folder that spark.checkpoint.dir
-    names, split into as many parts as spark.sql.shuffle.partitions says. Pairs are made of
+    names, split into parts of bounded size. Pairs are made of
     32-bit word ids, so among 100 million distinct words about 2 % share an id.
     """
     spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = parts_for(docs)
     folder = shared_folder(spark, "word-pairs")
 
     def read(batch: pa.RecordBatch) -> Iterator[dict[str, np.ndarray]]:

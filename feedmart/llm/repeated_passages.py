@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.llm.common import mix, texts
-from feedmart.llm.hash_counts import HashCounts, count_hashes, shared_folder
+from feedmart.llm.hash_counts import HashCounts, count_hashes, parts_for, shared_folder
 from feedmart.llm.kneser_ney import chunks
 
 #: Bytes of a passage, and of the short strings among which each passage has an anchor.
@@ -161,7 +161,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     the edges of repeated text are counted one by one.
     """
     spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = parts_for(docs)
     folder = shared_folder(spark, "passages")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     known: dict[str, HashCounts] = {}

@@ -9,7 +9,7 @@ from pyspark.sql.types import AtomicType
 from feedmart.workspace import stored
 
 #: Rows that are put in order together, about. Any number of tasks can share a source.
-BUCKET = 50_000
+BUCKET = 10_000
 
 _OWN = ["_source", "_key", "_bucket", "_count", "_before", "_all", "_at"]
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from feedmart.llm.common import arrow_map, mix, slices, texts
-from feedmart.llm.hash_counts import count_hashes, shared_folder
+from feedmart.llm.hash_counts import count_hashes, parts_for, shared_folder
 from feedmart.llm.kneser_ney import chunks
 from feedmart.llm.near_duplicates import near_duplicates
 from feedmart.workspace import stored
@@ -66,7 +66,7 @@ def drop_shared_lines(
     aggregated; where the estimate is close to the limit, its sites are counted exactly.
     """
     spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = parts_for(docs)
     folder = shared_folder(spark, "lines")
     rows = docs.select(
         F.col(id_col).cast("long").alias("id"),

@@ -10,7 +10,7 @@ from feedmart.llm import shards
 from feedmart.llm.shards import deal_shards, write_shards
 
 
-@pytest.fixture(params=[50_000, 60])
+@pytest.fixture(params=[10_000, 60])
 def bucket(request, monkeypatch):
     monkeypatch.setattr(shards, "BUCKET", request.param)
 
