@@ -25,9 +25,16 @@ def named_filedate(name: Column | str, mapping: dict[str, int] = FEED_FILE_DATES
     return F.try_element_at(F.create_map(*pairs), _col(name))
 
 
-def source_filedate(name: Column | str, default: int, mapping: dict[str, int] = FEED_FILE_DATES) -> Column:
+def source_filedate(name: Column | str, default: int | Column, mapping: dict[str, int] = FEED_FILE_DATES) -> Column:
     """As `named_filedate`, with the run date `default` for any other file."""
-    return F.coalesce(named_filedate(name, mapping), F.lit(int(default)))
+    return F.coalesce(named_filedate(name, mapping), default if isinstance(default, Column) else F.lit(int(default)))
+
+
+def due_date(arrived_at: Column | str, hour: int) -> Column:
+    """Date (yyyyMMdd) of the first daily run, at `hour` UTC, that starts after a file's arrival."""
+    # days since 1970, whatever the session's time zone
+    days = F.floor((F.unix_micros(_col(arrived_at)) / 3_600_000_000 - hour) / 24) + 1
+    return F.date_format(F.date_from_unix_date(days.cast("int")), "yyyyMMdd").cast("int")
 
 
 def export_token(name: Column | str) -> Column:

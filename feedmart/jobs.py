@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from feedmart.functions.audit import with_audit
 from feedmart.functions.cleaning import fill_blanks, fill_nulls
-from feedmart.functions.dates import export_filedate, source_filedate
+from feedmart.functions.dates import due_date, export_filedate, source_filedate
 from feedmart.functions.numbers import as_integer
 from feedmart.functions.status import format_status
 from feedmart.operators import event_logs, history, markets, reports, runlog
@@ -522,13 +522,32 @@ def manual_correction_run(
     return spark.table(config.tables.summary_table).select(*SUMMARY_COLUMNS)
 
 
+def daily_new_file_runs(spark: SparkSession, folder: str, user: str = LOAD_USER, run_hour: int = 1) -> DataFrame:
+    """The summary after daily runs over all deliveries, each run taking what arrived since the last.
+
+    The days are caught up on in one run, which leaves the tables as runs on each day would.
+    """
+    landed = src.read_table(spark, folder, "landed_files")
+    last = landed.agg(F.max(due_date("arrived_at", run_hour))).first()[0]
+    config = replace(_run_config(spark, folder, "daily_runs"), run_date=last or RUN_DATE, run_hour=run_hour, at=None, user=user)
+    files = landed.where(F.col("file_name").rlike(r"\.(json|csv)\z")).select(
+        "source",
+        "file_name",
+        "arrived_at",
+        F.col("landing_id").cast("long").alias("delivery"),
+        F.col("content").cast("string").alias("value"),
+    )
+    return run_pipeline(spark, config, lines=feed.files_to_lines(files, keep=("source", "delivery"))).select(*SUMMARY_COLUMNS)
+
+
 def _delivered_lines(landed: DataFrame, pick) -> DataFrame:
     """Lines of one delivery per source and file name: the first (`min_by`) or last (`max_by`)."""
     chosen = landed.groupBy("source", "file_name").agg(
         pick(F.struct("arrived_at", "content"), F.struct("arrived_at", "landing_id")).alias("d")
     )
     return feed.files_to_lines(
-        chosen.select("file_name", "d.arrived_at", F.col("d.content").cast("string").alias("value"))
+        chosen.select("source", "file_name", "d.arrived_at", F.col("d.content").cast("string").alias("value")),
+        keep=("source",),
     )
 
 

@@ -1,6 +1,6 @@
 """The three stages of the daily run, each a DataFrame plan with its own writes.
 
-Stage one:   landed JSON feed lines -> flat listing rows -> one tab-separated export per
+Stage one:   landed feed files and flat exports -> flat listing rows -> one tab-separated export per
              file date; rejected lines go to a quarantine table, processed lines to an
              archive table.
 Stage two:   exports -> date partitions of the raw table (only the dates loaded change).
@@ -40,25 +40,38 @@ def validate_filedate(filedate: int | str) -> int:
 
 def feed_to_export(
     lines: DataFrame,
-    run_date: int,
+    run_date: int | str,
     export_root: str,
     staging_path: str,
     quarantine_path: str | None = None,
     archive_path: str | None = None,
 ) -> DataFrame:
-    """Stage one: flatten feed lines and publish one headerless TSV export per file date.
+    """Stage one: flatten landed lines and publish one headerless TSV export per file date.
+
+    `.json` lines are feed pages, `.csv` lines flat listing rows of files dated by their
+    name; other files are skipped. `run_date` is a date, or the name of a column that holds each
+    line's: of several runs that give rows to a file date, only the last one's are published.
 
     The lines are parsed once into `staging_path` (listing rows and rejected lines
     together); the exports, the quarantine and the returned rows all read that table.
-    Returns the flat rows (20 listing columns, filedate, file_name). Rejected lines, with
+    Returns the flat rows (20 listing columns, filedate, file_name). Rejected feed lines, with
     file, line number, reason and full text, are appended to `quarantine_path`; the
     processed lines are appended to `archive_path`.
     """
-    run_date = validate_filedate(run_date)
     spark = lines.sparkSession
-    parse_feed(lines, run_date).write.partitionBy("kind").parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
-    rows = staged.where(F.col("kind") == "listing").select(*RAW_COLUMNS, "file_name")
+    several = isinstance(run_date, str) and run_date in lines.columns
+    day = F.col(run_date) if several else F.lit(validate_filedate(run_date))
+    dated = lines.withColumn("_run_date", day)
+    flat = loadable_rows(dated.where(F.col("file_name").endswith(".csv")), "body", ("file_name", "line_no", "_run_date"))
+    parsed = parse_feed(dated, F.col("_run_date"), ("_run_date",))
+    parsed = parsed.unionByName(flat.withColumn("kind", F.lit("listing")), allowMissingColumns=True)
+    parsed.write.partitionBy("kind").parquet(staging_path)
+    staged = spark.read.schema(parsed.schema).parquet(staging_path)
+    rows = staged.where(F.col("kind") == "listing")
+    if several:
+        last = rows.groupBy("filedate").agg(F.max("_run_date").alias("_run_date"))
+        rows = rows.join(last, ["filedate", "_run_date"])
+    rows = rows.select(*RAW_COLUMNS, "file_name")
     export_by_date(rows, export_root)
     if quarantine_path:
         rejected = staged.where(F.col("kind") == "rejected")
@@ -66,12 +79,15 @@ def feed_to_export(
             quarantine_path
         )
     if archive_path:
-        lines.where(F.col("file_name").endswith(".json")).write.mode("append").partitionBy(
-            "file_name"
-        ).parquet(archive_path)
+        archive(lines, archive_path)
     return rows
 
 
+def archive(lines: DataFrame, path: str) -> None:
+    """Append the lines of processed files to the archive table at `path`."""
+    lines.where(F.col("file_name").rlike(r"\.(json|csv)\z")).write.mode("append").parquet(path)
+
+
 def exports_to_raw(spark: SparkSession, export: str, tables: Tables) -> DataFrame:
     """Stage two for an export of stage one: each date in it replaces its raw partition."""
     rows = read_dated_export(spark, export)
@@ -110,8 +126,8 @@ def load_summary(
     With a date and a country name: rebuild only that (p_filedate, p_country_name)
     partition, emptying it when the slice has no rows, and leave the others untouched.
     The date is validated before anything runs; the name is matched exactly, before
-    any 'NA' fill. `raw` and `dim` default to the raw and dimension tables. Returns the
-    stored rows of the slice loaded.
+    any 'NA' fill. `raw` and `dim` default to the raw and dimension tables. Returns the rows
+    loaded; rows of countries without a name stay in the partition `NA` and are not among them.
     """
     if (filedate is None) != (country is None):
         raise ValueError("give both a file date and a country name, or neither")
@@ -127,8 +143,11 @@ def load_summary(
     slice_rows = build_summary(
         for_filedate(raw, day), for_country_name(dim, country), rules=rules, at=at, user=user
     )
+    loaded = slice_rows
     if country == NA:
-        slice_rows = slice_rows.unionByName(_unnamed_countries(spark, tables, dim, day))
+        # stored first, as the partition is read and replaced
+        loaded = stored(slice_rows, "slice")
+        slice_rows = loaded.unionByName(_unnamed_countries(spark, tables, dim, day))
     view = f"_slice_{abs(hash((day, country))) % 10**9}"
     slice_rows.createOrReplaceTempView(view)
     content = ", ".join(f"`{c}`" for c in SUMMARY_COLUMNS if c not in ("p_filedate", "p_country_name"))
@@ -139,5 +158,7 @@ def load_summary(
         args={"d": day, "c": country},
     )
     spark.catalog.dropTempView(view)
-    stored = spark.table(tables.summary_table)
-    return stored.where((F.col("p_filedate") == F.lit(day)) & (F.col("p_country_name") == F.lit(country)))
+    if country == NA:
+        return loaded
+    summary = spark.table(tables.summary_table)
+    return summary.where((F.col("p_filedate") == F.lit(day)) & (F.col("p_country_name") == F.lit(country)))

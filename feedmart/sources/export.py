@@ -14,7 +14,7 @@ from feedmart.functions.dates import export_filedate, export_token, is_calendar_
 from feedmart.functions.numbers import INTEGER_PATTERN, as_integer
 from feedmart.functions.status import strip_one_cr
 from feedmart.schemas import LISTING_FIELDS
-from feedmart.sources.feed import files_to_lines
+from feedmart.sources.feed import read_lines
 
 NULL_FIELD = "\\N"
 FIELD_COUNT = len(LISTING_FIELDS)
@@ -66,11 +66,11 @@ def scan_exports(lines: DataFrame) -> DataFrame:
     )
 
 
-def loadable_rows(lines: DataFrame) -> DataFrame:
+def loadable_rows(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Rows ready for the raw table: files with a valid calendar date, no empty or header lines."""
     dated = lines.where(is_calendar_date(export_token("file_name")))
-    staged = with_fields(dated).where((F.length("_text") > 0) & ~is_header(F.col("_parts")))
-    return staged.select(*typed_columns(F.col("_parts")), export_filedate("file_name").alias("filedate"))
+    staged = with_fields(dated, line).where((F.length("_text") > 0) & ~is_header(F.col("_parts")))
+    return staged.select(*typed_columns(F.col("_parts")), export_filedate("file_name").alias("filedate"), *keep)
 
 
 def validate_exports(lines: DataFrame) -> DataFrame:
@@ -110,18 +110,7 @@ def validate_exports(lines: DataFrame) -> DataFrame:
 
 def read_export_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
     """Delivered export files of a folder as numbered lines: file_name, line_no, line."""
-    files = (
-        spark.read.format("text")
-        .option("wholetext", "true")
-        .option("pathGlobFilter", pattern)
-        .load(folder)
-        .select(
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_modification_time").alias("arrived_at"),
-            "value",
-        )
-    )
-    return files_to_lines(files).select("file_name", "line_no", F.col("body").alias("line"))
+    return read_lines(spark, folder, pattern).select("file_name", "line_no", F.col("body").alias("line"))
 
 
 def read_raw(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:

@@ -14,11 +14,12 @@ accepted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmart.functions.dates import source_filedate
 from feedmart.functions.numbers import as_integer
+from feedmart.workspace import stored
 
 OBJECT = "map<string, variant>"
 ARRAY = "array<variant>"
@@ -183,19 +184,20 @@ def feed_listings(lines: DataFrame, run_date: int, keep: tuple[str, ...] = ()) -
     )
 
 
-def parse_feed(lines: DataFrame, run_date: int) -> DataFrame:
+def parse_feed(lines: DataFrame, run_date: int | Column, keep: tuple[str, ...] = ()) -> DataFrame:
     """One parse of the .json lines giving both flat listing rows and rejected lines.
 
     kind is 'listing' for a restaurant element (20 listing columns, filedate, file_name,
     line_no) and 'rejected' for a line that gives no page (file_name, line_no, reason and
     the line's text). The text is carried only for rejected lines, so a long array line is
-    not copied once per restaurant.
+    not copied once per restaurant. `run_date` may be a column of `keep`.
     """
     parsed = with_pages(only_json_files(lines))
     reason = F.when(F.col("pages").isNull(), rejection_reason("body"))
     pages = parsed.select(
         "file_name",
         "line_no",
+        *keep,
         reason.alias("reason"),
         F.when(F.col("pages").isNull(), F.col("body")).alias("body"),
         F.posexplode_outer("pages").alias("page_index", "page"),
@@ -203,6 +205,7 @@ def parse_feed(lines: DataFrame, run_date: int) -> DataFrame:
     records = pages.select(
         "file_name",
         "line_no",
+        *keep,
         "reason",
         "body",
         F.posexplode_outer("page.restaurants").alias("position", "element"),
@@ -214,6 +217,7 @@ def parse_feed(lines: DataFrame, run_date: int) -> DataFrame:
         source_filedate("file_name", run_date).alias("filedate"),
         "file_name",
         "line_no",
+        *keep,
         "reason",
         "body",
     )
@@ -236,34 +240,57 @@ def as_documents(lines: DataFrame) -> DataFrame:
     ).select("file_name", F.lit(1).alias("line_no"), "body")
 
 
-def read_feed_lines(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
-    """Feed files of a landing folder as lines: file_name, line_no, arrived_at, body.
+def read_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """Numbered lines of the files of a folder and its subfolders: source, file_name, line_no, arrived_at, body.
 
-    Each file is read whole and split on newlines, which numbers its lines exactly; a
-    file is therefore the unit of parallelism, and many files read in parallel.
+    `source` is the folder that holds the file. Spark splits large files over several tasks,
+    each of which counts the lines of its part; a line's number is its place there after the
+    lines of all earlier parts. Lines end at line feeds; an empty file has none. What is
+    read is kept in the scratch folder first, so that counts and lines come from one scan.
     """
-    files = (
+    parts = ["path", "part"]
+    lines = (
         spark.read.format("text")
-        .option("wholetext", "true")
+        .option("lineSep", "\n")
         .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
         .load(folder)
         .select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("part"),
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_modification_time").alias("arrived_at"),
-            "value",
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("body"),
         )
     )
-    return files_to_lines(files)
+    lines = stored(lines, "lines")
+    counts = lines.groupBy(*parts).agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("path").orderBy("part")) - F.col("n")
+    numbered = lines.join(counts.select(*parts, (before - F.col("first") + 1).alias("before")), parts)
+    return numbered.select(
+        F.regexp_extract("path", "([^/]*)/[^/]*$", 1).alias("source"),
+        "file_name",
+        (F.col("place") + F.col("before")).cast("int").alias("line_no"),
+        "arrived_at",
+        "body",
+    )
+
+
+def read_feed_lines(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
+    """Feed files of a landing folder as lines: file_name, line_no, arrived_at, body."""
+    return read_lines(spark, folder, pattern).drop("source")
 
 
-def files_to_lines(files: DataFrame) -> DataFrame:
+def files_to_lines(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Split whole-file text (`value`) into numbered lines; a final newline ends the last line."""
     text = F.regexp_replace(F.col("value"), r"\n\z", "")
     return files.select(
+        *keep,
         "file_name",
         "arrived_at",
         F.posexplode(F.split(text, "\n")).alias("pos", "body"),
-    ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "arrived_at", "body")
+    ).select(*keep, "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "arrived_at", "body")
 
 
 def read_feed(spark: SparkSession, path: str, multi_line: bool = False, pattern: str = "*.json") -> DataFrame:

@@ -185,6 +185,82 @@ def test_manual_correction_run(spark, medium):
     assert found.where(chosen).count() > 0
 
 
+def test_catching_up_equals_a_run_every_day(spark, medium):
+    import datetime as dt
+
+    from feedmart import jobs
+    from feedmart.operators.summary import build_summary
+    from feedmart.schemas import RAW_COLUMNS
+    from feedmart.sources import export, feed
+    from feedmart.sources import tables as src
+
+    landed = [r for r in src.read_table(spark, medium, "landed_files").collect() if r.file_name.endswith((".json", ".csv"))]
+    landed.sort(key=lambda r: (r.arrived_at, r.landing_id))
+    lines = [
+        (r.landing_id, r.file_name, i, body)
+        for r in landed
+        for i, body in enumerate(bytes(r.content).decode().removesuffix("\n").split("\n"))
+    ]
+    lines = spark.createDataFrame(lines, "id long, file_name string, line_no int, body string").repartition(8)
+    flat = export.loadable_rows(lines.where("file_name like '%.csv'"), "body", ("id",)).select(*RAW_COLUMNS, "id")
+    # file date 0 stands for the date of the run that takes the file
+    held = {}
+    for row in feed.feed_listings(lines, 0, ("id",)).select(*RAW_COLUMNS, "id").unionByName(flat).collect():
+        held.setdefault(row.id, []).append(row[:-1])
+    at = landed[0].arrived_at.replace(hour=1, minute=0, second=0, microsecond=0)
+    by_date, last = {}, None
+    while landed:
+        found = {(r.source, r.file_name): r.landing_id for r in landed if r.arrived_at < at}
+        landed = [r for r in landed if r.arrived_at >= at]
+        new = {}
+        for row in [row for key in found.values() for row in held.get(key, [])]:
+            date = row[-1] or int(f"{at:%Y%m%d}")
+            new.setdefault(date, []).append((*row[:-1], date))
+        by_date |= new
+        last = at if found else last
+        at += dt.timedelta(days=1)
+    raw = spark.createDataFrame([row for rows in by_date.values() for row in rows], RAW_SCHEMA)
+    want = build_summary(raw, src.country_codes(spark, medium), at=last.replace(tzinfo=dt.timezone.utc), user="u")
+    result = jobs.daily_new_file_runs(spark, medium, user="u")
+    assert result.count() > 0
+    assert result.exceptAll(want).count() == 0 and want.exceptAll(result).count() == 0
+
+
+def test_deliveries_belong_to_the_run_after_their_arrival(spark, setup):
+    landing, config = setup
+    config |= {"run_hour": 1, "at": None, "quarantine_path": f"{landing}-bad", "archive_path": f"{landing}-done"}
+
+    def deliver(source, name, text, day, hour):
+        (landing / source).mkdir(exist_ok=True)
+        (landing / source / name).write_text(text)
+        time = 1_560_988_800 + 86_400 * (day - 20) + 3600 * hour  # day 20 is 2019-06-20
+        os.utime(landing / source / name, (time, time))
+
+    def flat(key):
+        return "\t".join([str(key), "R", "1", *["x"] * 6, "Goan", *["1"] * 10]) + "\n"
+
+    deliver("a", "dump_1.json", page(1), 20, 0.9)
+    deliver("a", "dump_2.json", page(2) + "{cut", 20, 1)
+    deliver("b", "dump_2.json", page(3), 21, 0.5)
+    deliver("b", "listings_20190601.csv", flat(4), 20, 5)
+    deliver("b", "late.json", page(9), 22, 2)
+    summary = run_pipeline(spark, RunConfig(**config, run_date=20190622))
+    assert contents(spark, config) == {20190620: {1}, 20190621: {2, 3}, 20190601: {4}}
+    assert {str(r.create_datetime) for r in summary.collect()} == {"2019-06-21 01:00:00"}
+    assert [r.body for r in spark.read.parquet(config["quarantine_path"]).collect()] == ["{cut"]
+    # again: nothing is new
+    log = spark.table(config["tables"].run_log_table)
+    run_pipeline(spark, RunConfig(**config, run_date=20190622))
+    assert {str(r.create_datetime) for r in spark.table(config["tables"].summary_table).collect()} == {"2019-06-21 01:00:00"}
+    assert log.where("job_step = 'LOAD-SUMMARY'").select("job_id").distinct().count() == 1
+    # delivered again, and one that shows up after its run is over
+    deliver("b", "listings_20190601.csv", flat(5), 22, 3)
+    deliver("a", "dump_0.json", page(6), 20, 0.5)
+    run_pipeline(spark, RunConfig(**config, run_date=20190623))
+    assert contents(spark, config) == {20190620: {1}, 20190621: {2, 3}, 20190601: {5}, 20190623: {6, 9}}
+    assert spark.read.parquet(config["archive_path"]).select("source", "file_name", "arrived_at").distinct().count() == 7
+
+
 def test_manual_load_of_na_keeps_countries_without_a_name(spark, tmp_path):
     from feedmart.plans.catalog import ensure_tables
     from feedmart.plans.stages import load_summary
@@ -194,5 +270,7 @@ def test_manual_load_of_na_keeps_countries_without_a_name(spark, tmp_path):
     raw = spark.createDataFrame(rows, RAW_SCHEMA)
     dim = spark.createDataFrame([(1, None), (2, "NA")], "country_code int, country string")
     load_summary(spark, tables, raw=raw, dim=dim, user="u")
-    found = load_summary(spark, tables, 20190620, "NA", raw=raw.limit(0), dim=dim, user="u")
-    assert [r.restaurant_id for r in found.collect()] == [1]
+    assert [r.restaurant_id for r in load_summary(spark, tables, 20190620, "NA", raw=raw, dim=dim, user="v").collect()] == [2]
+    assert {(r.restaurant_id, r.user_id) for r in spark.table(tables.summary_table).collect()} == {(1, "u"), (2, "v")}
+    assert load_summary(spark, tables, 20190620, "NA", raw=raw.limit(0), dim=dim, user="u").count() == 0
+    assert [r.restaurant_id for r in spark.table(tables.summary_table).collect()] == [1]

@@ -217,3 +217,23 @@ def test_source_health_matches_python(spark, folder, lines):
     expected = {k + (len(v[0]), v[1], v[2], v[3], v[4]) for k, v in stats.items()}
     got = {tuple(r) for r in jobs.source_health(spark, folder).collect()}
     assert got == expected
+
+
+def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
+    from feedmart.plans.catalog import session_setting
+    from feedmart.sources.feed import read_feed, read_lines
+
+    (tmp_path / "a").mkdir()
+    big = [f'{{"restaurants": [], "results_found": {i}}}' + "x" * (i % 3 == 0) for i in range(3000)]
+    (tmp_path / "a" / "big.json").write_text("\n".join(big) + "\n")
+    (tmp_path / "small.json").write_text("one\r\n\nthree")
+    (tmp_path / "empty.json").write_text("")
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "5000"):
+        lines = read_lines(spark, str(tmp_path), "*.json")
+        assert spark.read.text(str(tmp_path / "a")).rdd.getNumPartitions() > 10
+        found = {(r.source, r.file_name, r.line_no): r.body for r in lines.collect()}
+        pages = read_feed(spark, str(tmp_path / "a")).collect()
+    want = {("a", "big.json", i + 1): line for i, line in enumerate(big)}
+    want |= {(tmp_path.name, "small.json", i + 1): line for i, line in enumerate(["one\r", "", "three"])}
+    assert found == want
+    assert sorted(r.line_no for r in pages) == [i + 1 for i in range(3000) if i % 3]
