@@ -28,6 +28,11 @@ def as_integer(c: Column | str, type_name: str = "int") -> Column:
 FINER_DIGITS = r"^([^.]*\.[0-9]{20})0*[1-9][0-9]*\z"
 
 
+def is_decimal(c: Column | str) -> Column:
+    """True for text that reads as a decimal number of any size, outer spaces aside."""
+    return F.coalesce(F.trim(_col(c)).rlike(DECIMAL_PATTERN), F.lit(False))
+
+
 def as_decimal(c: Column | str) -> Column:
     """Text read as a decimal after removing outer spaces, else NULL.
 

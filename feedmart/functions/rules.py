@@ -82,11 +82,8 @@ def rating_colour_of(
     return out
 
 
-def expected_rating_text(
-    rating: Column | str, bands: Sequence[tuple[str, str, str, str]] = RATING_BANDS
-) -> Column:
-    """The rating text whose band contains the number, or NULL when it lies in none."""
-    value = as_decimal(rating)
+def expected_rating_text(value: Column, bands: Sequence[tuple[str, str, str, str]] = RATING_BANDS) -> Column:
+    """The rating text whose band contains an exact decimal, or NULL when it lies in none."""
     out = None
     for lo, hi, label, _ in bands:
         cond = _band(value, lo, hi)

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Rows of one stored partition that a task writes, at most about.
+ROWS_PER_TASK = 2_000_000
+
 
 def dedupe(df: DataFrame) -> DataFrame:
     """Rows equal in every column collapse to one; NULLs compare equal.
@@ -17,13 +20,29 @@ def dedupe(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def dedupe_for_write(df: DataFrame, sizes: DataFrame, rows: int = ROWS_PER_TASK) -> DataFrame:
+    """Distinct rows, spread over tasks as a partitioned write needs them: one shuffle does for both.
+
+    `sizes` has the number of rows (`count`) by the columns that the write partitions by, or by
+    others that determine them. Groups of more than `rows` rows are shared out over several
+    tasks by the rows' content, so that equal rows still meet. There is at most one such group
+    for every `rows` rows, so the list of them is small enough to broadcast.
+    """
+    by = [c for c in sizes.columns if c != "count"]
+    large = sizes.where(F.col("count") > rows).select(*by, F.ceil(F.col("count") / rows).cast("int").alias("_tasks"))
+    spread = df.join(F.broadcast(large), by, "left")
+    task = F.pmod(F.xxhash64(*df.columns), F.coalesce("_tasks", F.lit(1)))
+    return spread.select(*df.columns, task.alias("_task")).repartition(*by, "_task").distinct().drop("_task")
+
+
 def dedupe_loads(df: DataFrame, audit: Sequence[str]) -> DataFrame:
     """One row per value of the non-audit columns, keeping the smallest audit tuple.
 
-    `audit` is ordered: the first column decides (earliest load), later ones break ties.
+    `audit` is ordered: the first column decides (earliest load), later ones break ties. A
+    missing value is kept only where no row of the content has one.
     """
     content = [c for c in df.columns if c not in audit]
-    first = F.min(F.struct(*[F.col(c) for c in audit])).alias("_first")
+    first = F.min(F.struct(*[x for c in audit for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])).alias("_first")
     return (
         df.groupBy(*content)
         .agg(first)

@@ -9,6 +9,8 @@ from feedmart.sources.feed import OBJECT, json_value
 
 # Driver memory that Spark uses when a run sets none, in MiB.
 DEFAULT_MEMORY_MB = 1024
+# Milliseconds since 1970 from the first to the last year that a timestamp can be shown with.
+TIMES = (-62_135_596_800_000, 253_402_300_799_999)
 # MiB per unit of a memory setting; kibibytes are divided instead.
 UNITS = {"": 1, "m": 1, "g": 1024, "t": 1024 * 1024}
 
@@ -19,7 +21,7 @@ def memory_mb(text: Column) -> Column:
     number = F.regexp_extract(text, pattern, 1).try_cast("bigint")
     unit = F.lower(F.regexp_extract(text, pattern, 2))
     factor = F.element_at(F.create_map(*[F.lit(x) for pair in UNITS.items() for x in pair]), unit)
-    return F.when(text.rlike(pattern), F.when(unit == "k", F.floor(number / 1024)).otherwise(number * factor))
+    return F.when(text.rlike(pattern), F.when(unit == "k", F.floor(number / 1024)).otherwise(F.try_multiply(number, factor)))
 
 
 def run_statistics(logs: DataFrame) -> DataFrame:
@@ -34,12 +36,13 @@ def run_statistics(logs: DataFrame) -> DataFrame:
     def field(path: str, kind: str) -> Column:
         return F.try_variant_get("e", path, kind)
 
+    time = field("$.Timestamp", "bigint")
     rows = event.select(
         "log_name",
         "line_no",
         field("$.Event", "string").alias("event"),
         field("$['App Name']", "string").alias("app_name"),
-        F.timestamp_millis(field("$.Timestamp", "bigint")).alias("at"),
+        F.when(time.between(*TIMES), F.timestamp_millis(time)).alias("at"),
         field("$['Spark Properties']['spark.driver.memory']", "string").alias("memory"),
         field("$['Executor ID']", "string").alias("executor"),
         field("$['Executor Info']['Total Cores']", "bigint").alias("cores"),

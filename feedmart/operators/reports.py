@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedmart.functions.cleaning import has_text
 from feedmart.functions.dates import export_filedate, export_token, is_calendar_date, named_filedate
-from feedmart.functions.numbers import as_decimal, as_number
+from feedmart.functions.numbers import as_decimal, as_number, is_decimal
 from feedmart.functions.rules import cuisine_class, expected_rating_text, rating_colour
 from feedmart.operators.join import unmatched_rows
 from feedmart.schemas import LISTING_COLUMNS, LISTING_TYPES, RAW_COLUMNS
@@ -84,8 +84,9 @@ def duplicate_report(listings: DataFrame) -> DataFrame:
     per_date = contents.groupBy("filedate").agg(
         F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"), F.sum("resent").alias("resent_rows")
     )
-    files = listings.select("filedate", "source_file").distinct().groupBy("filedate")
-    return per_date.join(files.agg(F.count("source_file").alias("source_files")), "filedate")
+    files = listings.select(F.col("filedate").alias("_date"), "source_file").distinct().groupBy("_date")
+    files = files.agg(F.count("source_file").alias("source_files"))
+    return per_date.join(files, F.col("filedate").eqNullSafe(F.col("_date"))).drop("_date")
 
 
 def _differs(c: str) -> Column:
@@ -156,10 +157,10 @@ def load_reconciliation(listings: DataFrame, dim: DataFrame, summary: DataFrame)
             "joined_rows"
         ),
     )
-    per_date = summary.groupBy(F.col("p_filedate").alias("filedate")).agg(
+    per_date = summary.groupBy(F.col("p_filedate").alias("_date")).agg(
         F.count(F.lit(1)).alias("summary_rows")
     )
-    return steps.join(per_date, "filedate", "left").select(
+    return steps.join(per_date, F.col("filedate").eqNullSafe(F.col("_date")), "left").select(
         "filedate",
         "raw_rows",
         "blank_cuisines",
@@ -170,14 +171,19 @@ def load_reconciliation(listings: DataFrame, dim: DataFrame, summary: DataFrame)
 
 
 def rating_text_mismatch(listings: DataFrame) -> DataFrame:
-    """(rating_text, expected_text) pairs where the text disagrees with the number's band."""
-    expected = expected_rating_text("aggregate_rating")
-    rows = listings.where(as_decimal("aggregate_rating").isNotNull() & F.col("rating_text").isNotNull())
-    rows = rows.select("rating_text", expected.alias("expected_text"))
+    """(rating_text, expected_text) pairs where the text disagrees with the number's band.
+
+    Equal ratings and texts are counted first, then equal numbers, so that the few numbers
+    that are left are each read and compared once.
+    """
+    ratings = listings.where(is_decimal("aggregate_rating") & F.col("rating_text").isNotNull())
+    ratings = ratings.groupBy("aggregate_rating", "rating_text").agg(F.count(F.lit(1)).alias("rows"))
+    numbers = ratings.groupBy(as_decimal("aggregate_rating").alias("_rating"), "rating_text").agg(F.sum("rows").alias("rows"))
+    rows = numbers.select("rating_text", expected_rating_text(F.col("_rating")).alias("expected_text"), "rows")
     return (
         rows.where(F.col("expected_text").isNull() | (F.col("rating_text") != F.col("expected_text")))
         .groupBy("rating_text", "expected_text")
-        .agg(F.count(F.lit(1)).alias("rows"))
+        .agg(F.sum("rows").alias("rows"))
     )
 
 

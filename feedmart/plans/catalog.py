@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from feedmart.operators.dedupe import dedupe_for_write
 from feedmart.schemas import DIM_COUNTRY_SCHEMA, RAW_SCHEMA, RUN_LOG_SCHEMA, SUMMARY_SCHEMA, ddl
 from feedmart.sources.storage import format_options, rebalanced
 from feedmart.workspace import path_exists
@@ -138,5 +139,8 @@ def dedupe_table(spark: SparkSession, table: str, partition_cols: Sequence[str]
     Partitioned tables are rewritten with a dynamic overwrite, which Spark allows from the
     table itself: new files are staged and swapped in after every task has read.
     """
-    rows = spark.table(table).distinct()
-    insert(rows, table, mode="dynamic" if partition_cols else "replace", partition_cols=partition_cols)
+    rows = spark.table(table)
+    if partition_cols:
+        insert(dedupe_for_write(rows, rows.groupBy(*partition_cols).count()), table, mode="dynamic")
+    else:
+        insert(rows.distinct(), table, mode="replace")

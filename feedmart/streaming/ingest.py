@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -13,7 +15,8 @@ from feedmart.schemas import RAW_SCHEMA
 from feedmart.sources.feed import feed_listings, files_to_lines
 from feedmart.workspace import path_exists
 
-INGEST_SCHEMA = StructType(RAW_SCHEMA.fields + [StructField("file_name", StringType())])
+#: `load` names the batch that brought a row, so that a batch can be replayed.
+INGEST_SCHEMA = StructType([*RAW_SCHEMA.fields, StructField("file_name", StringType()), StructField("load", StringType())])
 
 
 def feed_file_stream(
@@ -47,15 +50,19 @@ def feed_file_stream(
 
 
 def ensure_ingest_table(spark: SparkSession, table: str, location: str) -> None:
-    """The raw table of the incremental ingest: partitioned by filedate, then source file."""
-    create_table(spark, table, INGEST_SCHEMA, "parquet", location, ["filedate", "file_name"])
+    """The raw table of the incremental ingest: partitioned by filedate, then by the batch that brought the rows."""
+    create_table(spark, table, INGEST_SCHEMA, "parquet", location, ["filedate", "load"])
+
 
+def _batch(spark: SparkSession, path: str, default_date: int) -> Row:
+    """The date that a batch was first run with, and its name; recorded at `path` before anything is written.
 
-def _batch_date(spark: SparkSession, path: str, default_date: int) -> int:
-    """The date that a batch was first run with; recorded at `path` before anything is written."""
+    Names are unique, so a stream that starts anew with an empty checkpoint replaces nothing.
+    """
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        spark.createDataFrame([(default_date,)], "day int").write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).first().day
+        new = [(default_date, uuid.uuid4().hex)]
+        spark.createDataFrame(new, "day int, load string").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).first()
 
 
 def ingest_new(
@@ -72,10 +79,11 @@ def ingest_new(
 ) -> DataFrame:
     """Load feed files not consumed before into the raw table, then stop.
 
-    Unmapped file names take `default_date`, which is recorded beside the checkpoint when a
-    batch first runs. Each batch replaces the (filedate, file_name) partitions of its own
-    files, so a batch replayed later, even with another `default_date`, changes nothing,
-    and files of one date arriving in different runs all stay. `files`, a stream of
+    Unmapped file names take `default_date`, which is recorded in the checkpoint folder when a
+    batch first runs. Each batch replaces the (filedate, load) partitions that it wrote itself,
+    so a batch replayed later, even with another `default_date`, changes nothing, and files of
+    one date arriving in different runs all stay. A date has a partition for each batch that had
+    rows for it, however many files the batch took. `files`, a stream of
     (file_name, arrived_at, value), replaces the files of the landing folder.
     """
     default_date = validate_filedate(default_date)
@@ -84,9 +92,9 @@ def ingest_new(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # The batch belongs to the stream's own session; insert() sets the overwrite mode there.
-        day = _batch_date(spark, f"{checkpoint.rstrip('/')}-dates/{batch_id}", default_date)
-        rows = feed_listings(files_to_lines(batch), day)
-        insert(rows.select(*target_cols), table, mode="dynamic", partition_cols=["filedate", "file_name"])
+        first = _batch(spark, f"{checkpoint.rstrip('/')}/loads/{batch_id}", default_date)
+        rows = feed_listings(files_to_lines(batch), first.day).withColumn("load", F.lit(first.load))
+        insert(rows.select(*target_cols), table, mode="dynamic", partition_cols=["filedate", "load"])
 
     def run() -> None:
         stream = files

@@ -100,7 +100,9 @@ def test_ingest_takes_very_old_files_and_replays_with_the_first_date(spark, tmp_
     spark.sql(f"CREATE DATABASE {name}")
     args = dict(landing=str(landing), table=f"`{name}`.`raw`", location=f"{tmp_path}/raw", checkpoint=f"{tmp_path}/check")
     (landing / "a.json").write_text(page(1))
+    (landing / "a2.json").write_text(page(3))
     ingest.ingest_new(spark, **args, default_date=20190620)
+    assert spark.sql(f"SHOW PARTITIONS `{name}`.`raw`").count() == 1
     (landing / "b.json").write_text(page(2))
     os.utime(landing / "b.json", (0, 0))
     insert = ingest.insert
@@ -114,8 +116,8 @@ def test_ingest_takes_very_old_files_and_replays_with_the_first_date(spark, tmp_
         ingest.ingest_new(spark, **args, default_date=20190621)
     monkeypatch.setattr(ingest, "insert", insert)
     found = ingest.ingest_new(spark, **args, default_date=20190622)
-    assert {(r.restaurant_id, r.filedate) for r in found.collect()} == {(1, 20190620), (2, 20190621)}
-    assert found.count() == 2
+    assert {(r.restaurant_id, r.filedate) for r in found.collect()} == {(1, 20190620), (3, 20190620), (2, 20190621)}
+    assert found.count() == 3
 
 
 def test_snapshot_survives_empty_batches_and_unfinished_versions(spark, small):
