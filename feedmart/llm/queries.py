@@ -45,13 +45,14 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
     The edited text has its last third replaced by the start of the next document (by
     descending id), which shows how far the fingerprint follows an edit; the likeness to
-    that next document shows how well it tells texts apart.
+    that next document shows how well it tells texts apart. A document without an id has no next
+    one: its edited text just lacks the last third, and near_next is 0.
     """
     docs = table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     rows = fingerprints.with_next(fingerprints.add_sketch(docs, "text", "sketch"), "doc_id", ["text", "sketch"])
     rows = rows.withColumn("n_chars", F.length("text").cast("long"))
     third = F.floor(F.col("n_chars") / 3).cast("int")
-    edited = F.concat(F.left("text", F.col("n_chars").cast("int") - third), F.left("next_text", third))
+    edited = F.concat(F.left("text", F.col("n_chars").cast("int") - third), F.left(F.coalesce("next_text", F.lit("")), third))
     rows = rows.withColumn("edited", edited).drop("text", "next_text")
     rows = fingerprints.add_sketch(rows, "edited", "edited_sketch")
     return rows.select(
