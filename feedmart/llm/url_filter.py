@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,12 @@ from feedmart.workspace import stored
 
 #: The levels that a host's rate is shrunk through, widest first.
 LEVELS = ("suffix", "domain", "host")
+#: Public suffixes of two labels, under which anyone can register a domain.
+SUFFIXES = (
+    "ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "net.au", "org.au", "co.nz", "co.za", "co.in", "co.il", "co.id",
+    "co.jp", "ne.jp", "or.jp", "co.kr", "co.th", "com.ar", "com.br", "com.cn", "com.co", "com.hk", "com.mx", "com.my",
+    "com.ph", "com.pl", "com.sg", "com.tr", "com.tw", "com.ua", "com.vn",
+)
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -21,6 +28,16 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.coalesce(host, F.lit("")), F.coalesce(F.regexp_extract(url, parts, 2), F.lit(""))
 
 
+def registered_domain(host: Column, suffixes: Sequence[str] = SUFFIXES) -> tuple[Column, Column]:
+    """The domain that a host is registered under, and its public suffix.
+
+    The suffix is the last label, or the last two where they are in `suffixes`; the domain has one label more.
+    """
+    long = F.substring_index(host, ".", -2).isin(*suffixes)
+    domain = F.when(long, F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2))
+    return domain, F.when(long, F.substring_index(host, ".", -2)).otherwise(F.substring_index(host, ".", -1))
+
+
 def longest_rule(host: Column, path: Column, rules: list[str]) -> Column:
     """The longest of `rules` (like `example.com/en/`) that fits, else null.
 
@@ -46,8 +63,7 @@ def judge_urls(
 
     `rules` maps written rules to verdicts; the longest that fits decides. Other pages are
     judged by their host: `outcomes` (page id, bad 0/1) counts labelled pages that turned
-    out bad. A host's rate is shrunk towards its registered domain's (its last two labels),
-    that towards its suffix's, and that towards the rate of all. Pages are blocked where
+    out bad. A host's rate is shrunk towards its registered domain's, that towards its suffix's, and that towards the rate of all. Pages are blocked where
     the rate is surely above `worst_rate`; hosts without labels follow their domain.
 
     Null or odd URLs have an empty host, which is judged like any other. Repeated pages
@@ -56,12 +72,13 @@ def judge_urls(
     host, path = host_and_path(F.col(url_col).cast("string"))
     found = pages.select(F.col(id_col).alias("_page"), host.alias("host"), path.alias("path"))
     labels = outcomes.toDF("_page", "bad").where("bad is not null")
+    domain, suffix = registered_domain(F.col("host"))
     hosts = (
         found.join(labels, "_page", "left")
         .groupBy("host")
         .agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
-        .withColumn("domain", F.substring_index("host", ".", -2))
-        .withColumn("suffix", F.substring_index("host", ".", -1))
+        .withColumn("domain", domain)
+        .withColumn("suffix", suffix)
     )
     rates = _rates(stored(hosts, "hosts"))
     rule = longest_rule(F.col("host"), F.col("path"), list(rules))

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedmart.llm.queries import URL_RULES
-from feedmart.llm.url_filter import judge_urls
+from feedmart.llm.url_filter import judge_urls, registered_domain
 
 URLS = [
     "https://Blog.EXAMPLE.com/en/1", "http://www.example.com/en/2?x=/en/", "http://a.www.example.com/en/", "http://example.com",
     "http://com/", "http://xcom/", "http://a.net/es/3#top", "http://a.net/esx", "http://net/fr/", "ftp://a.org/x://y/z", "no scheme",
     "", None, "http://?q", "http://a.com:80/x", "http://example.com/EN/1", "http://notexample.com/en/",
-]
+]
 
 
 def plain(url: str | None) -> tuple:
@@ -23,7 +24,7 @@ def plain(url: str | None) -> tuple:
     fits = [
         r for r in URL_RULES
         if ("." + host).endswith("." + r.split("/", 1)[0]) and path.startswith("/" + r.split("/", 1)[1])
-    ]
+    ]
     return host, path, max(fits, key=len, default=None)
 
 
@@ -46,3 +47,20 @@ def test_reputation_needs_evidence(spark, labelled, verdict):
     found = judge_urls(pages, spark.createDataFrame(labels, "id long, bad int"), {}).collect()
     assert {r.verdict for r in found if r.host == "bad.site.org"} == {verdict}
     assert {r.verdict for r in found if r.host != "bad.site.org"} == {"allow"}
+
+
+def test_registered_domains(spark):
+    hosts = {
+        "a.b.example.co.uk": ("example.co.uk", "co.uk"), "example.co.uk": ("example.co.uk", "co.uk"), "co.uk": ("co.uk", "co.uk"),
+        "www.example.org": ("example.org", "org"), "localhost": ("localhost", "localhost"), "": ("", ""),
+    }
+    found = spark.createDataFrame([(h,) for h in hosts], "host string").select("host", *registered_domain(F.col("host")))
+    assert {r[0]: (r[1], r[2]) for r in found.collect()} == hosts
+
+
+def test_neighbours_under_a_shared_suffix_are_strangers(spark):
+    rows = [(i, f"http://{'www.bad' if i < 900 else f'good{i % 30}'}.co.uk/{i}") for i in range(1800)] + [(9999, "http://new.bad.co.uk/")]
+    labels = [(i, int(i < 900)) for i in range(1800)]
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    rates = {r.host: r.host_rate for r in judge_urls(pages, spark.createDataFrame(labels, "id long, bad int"), {}).collect()}
+    assert rates["new.bad.co.uk"] > 0.9 > 0.1 > rates["good1.co.uk"]
