@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -55,6 +57,18 @@ def shingles(text: bytes, width: int = 5) -> np.ndarray:
     return np.unique(mix(out))
 
 
+def release() -> None:
+    """Give memory that is no longer used back to the system.
+
+    Workers outlive their tasks, and idle ones would otherwise keep what their largest task took.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux":
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], size: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """The rows of all batches in parts of about `size` bytes.
 
@@ -64,6 +78,7 @@ def slices(batches: Iterator[pa.RecordBatch], size: int = 2_000_000) -> Iterator
         rows = max(1, batch.num_rows * size // max(batch.nbytes, 1))
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+        release()
 
 
 def arrow_map(df: DataFrame, function, schema: str) -> DataFrame:

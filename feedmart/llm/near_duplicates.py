@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.llm.common import arrow_map, mix, shingles, texts
+from feedmart.llm.common import arrow_map, mix, release, shingles, texts
 from feedmart.llm.components import components
 from feedmart.llm.hash_counts import count_hashes, shared_folder
 from feedmart.workspace import stored
@@ -169,6 +169,8 @@ def _confirmed(rows: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
         ids = group["id"].to_numpy()
         at = overlapping([np.frombuffer(h, np.uint64) for h in group["hashes"]], percent)
         new = at != np.arange(len(at))
+        if len(at) >= BLOCK // 2:
+            release()
         return pd.DataFrame({"a": ids[new], "b": ids[at[new]]})
 
     return pairs.groupBy("component", "i", "j").applyInPandas(compare, "a long, b long")
