@@ -153,7 +153,7 @@ def test_summary_stream_forgets_a_renamed_country(spark, tmp_path):
     time.sleep(1.1)
     assert deliver(rows[3:], "New") == [
         (0, 20190620, "Old"), (1, 20190621, "New"), (2, 20190620, "Old"), (3, 20190621, "New"),
-    ]
+    ]
 
 
 def test_manual_correction_run(spark, medium):
