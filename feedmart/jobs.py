@@ -278,7 +278,7 @@ def partition_load(spark: SparkSession, folder: str, filedate: int = FILEDATE) -
     rows = src.listing_rows(spark, folder).select(*ordered)
     insert(rows, name, mode="dynamic", partition_cols=["filedate"])
     batch = for_filedate(rows, day).where(~F.col("source_file").endswith("-resent.csv"))
-    insert(batch, name, mode="dynamic", partition_cols=["filedate"])
+    insert(batch, name, mode="switch", partition_cols=["filedate"])
     return spark.table(name).select(*LOADED_COLUMNS)
 
 

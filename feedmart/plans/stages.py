@@ -92,7 +92,7 @@ def archive(lines: DataFrame, path: str) -> None:
 def exports_to_raw(spark: SparkSession, export: str, tables: Tables) -> DataFrame:
     """Stage two for an export of stage one: each date in it replaces its raw partition."""
     rows = read_dated_export(spark, export)
-    insert(rows.select(*RAW_COLUMNS), tables.raw_table, mode="dynamic", partition_cols=["filedate"])
+    insert(rows.select(*RAW_COLUMNS), tables.raw_table, mode="switch", partition_cols=["filedate"])
     return spark.table(tables.raw_table)
 
 
@@ -100,7 +100,7 @@ def delivered_to_raw(export_lines: DataFrame, tables: Tables) -> DataFrame:
     """Stage two for delivered plain exports: files without a valid date in their name are
     rejected; header and empty lines are skipped; each date present replaces its partition."""
     rows = loadable_rows(export_lines)
-    insert(rows.select(*RAW_COLUMNS), tables.raw_table, mode="dynamic", partition_cols=["filedate"])
+    insert(rows.select(*RAW_COLUMNS), tables.raw_table, mode="switch", partition_cols=["filedate"])
     return export_lines.sparkSession.table(tables.raw_table)
 
 

@@ -68,3 +68,20 @@ def drop_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller has itself written in this run."""
     target, store = _folder(spark, path)
     store.delete(target, True)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The folders right below `path`; none if it does not exist."""
+    target, store = _folder(spark, path)
+    if not store.exists(target):
+        return []
+    return [status.getPath().toString() for status in store.listStatus(target) if status.isDirectory()]
+
+
+def move_folder(spark: SparkSession, path: str, to: str) -> None:
+    """Move a folder that the caller has itself written in this run to a new place."""
+    source, store = _folder(spark, path)
+    target, _ = _folder(spark, to)
+    store.mkdirs(target.getParent())
+    if not store.rename(source, target):
+        raise OSError(f"could not move {path} to {to}")
