@@ -17,6 +17,7 @@ import contextlib
 import time
 import uuid
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -210,8 +211,10 @@ def _point_at(spark: SparkSession, table: str, folders: dict[str, str]) -> None:
     new = [f"{_spec(p)} LOCATION {_quoted(at)}" for p, at in folders.items() if p not in known]
     if new:
         spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(new)}")
-    for partition in folders.keys() & known:
-        spark.sql(f"ALTER TABLE {table} {_spec(partition)} SET LOCATION {_quoted(folders[partition])}")
+    moved = [f"ALTER TABLE {table} {_spec(p)} SET LOCATION {_quoted(folders[p])}" for p in folders.keys() & known]
+    # a statement moves one partition and mostly waits for the catalog
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(spark.sql, moved))
     spark.catalog.refreshTable(table)
 
 
