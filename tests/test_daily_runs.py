@@ -148,9 +148,6 @@ def test_summary_stream_forgets_a_renamed_country(spark, tmp_path):
 
     assert deliver([], "Old") == []
     assert len(deliver(rows[:3], "Old")) == 3
-    import time
-
-    time.sleep(1.1)
     assert deliver(rows[3:], "New") == [
         (0, 20190620, "Old"), (1, 20190621, "New"), (2, 20190620, "Old"), (3, 20190621, "New"),
     ]
