@@ -356,7 +356,7 @@ def run_log_append(spark: SparkSession, folder: str) -> DataFrame:
     tables = fresh_tables(spark, "run_log")
     append_run_log(src.job_runs(spark, folder), tables.run_log_table)
     append_run_log(status_rows(src.status_lines(spark, folder)).select(*RUN_LOG_COLUMNS), tables.run_log_table)
-    return spark.table(tables.run_log_table)
+    return spark.table(tables.run_log_table).select(*RUN_LOG_COLUMNS)
 
 
 def latest_step_status(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feedmart.operators.dedupe import dedupe_for_write
-from feedmart.schemas import DIM_COUNTRY_SCHEMA, RAW_SCHEMA, RUN_LOG_SCHEMA, SUMMARY_SCHEMA, ddl
+from feedmart.schemas import DIM_COUNTRY_SCHEMA, RAW_SCHEMA, STORED_RUN_LOG_SCHEMA, SUMMARY_SCHEMA, ddl
 from feedmart.sources.storage import format_options, rebalanced
 from feedmart.workspace import move_folder, path_exists, subfolders
 
@@ -110,7 +110,8 @@ def ensure_tables(spark: SparkSession, tables: Tables) -> Tables:
         tables.location(tables.summary),
         ["p_filedate", "p_country_name"],
     )
-    create_table(spark, tables.run_log_table, RUN_LOG_SCHEMA, "orc", tables.location(tables.run_log))
+    log = tables.location(tables.run_log)
+    create_table(spark, tables.run_log_table, STORED_RUN_LOG_SCHEMA, "orc", log, ["logged_in"])
     return tables
 
 

@@ -19,7 +19,7 @@ from feedmart.plans.intake import (
     waiting,
     waiting_exports,
 )
-from feedmart.plans.runs import STEP_JSON_TO_CSV, STEP_LOAD_RAW, STEP_LOAD_SUMMARY, logged_run
+from feedmart.plans.runs import STEP_JSON_TO_CSV, STEP_LOAD_RAW, STEP_LOAD_SUMMARY, logged_run, merge_run_log
 from feedmart.plans.stages import archive, exports_to_raw, feed_to_export, load_summary, validate_filedate
 from feedmart.schemas import DIM_COUNTRY_SCHEMA
 from feedmart.sources.feed import read_lines
@@ -92,6 +92,7 @@ def run_pipeline(
         validate_filedate(config.filedate)
     tables = ensure_tables(spark, config.tables)
     log, intake = tables.run_log_table, ensure_intake(spark, tables)
+    merge_run_log(spark, log)
     result = None
     if 1 in chosen:
         with logged_run(spark, log, STEP_JSON_TO_CSV, config.command) as job_id:

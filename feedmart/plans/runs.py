@@ -26,8 +26,28 @@ def _now() -> dt.datetime:
 
 
 def append_run_log(runs: DataFrame, table: str) -> None:
-    """Append run rows to the run-log table; existing rows are never rewritten."""
-    insert(runs.select(*RUN_LOG_COLUMNS), table, mode="append")
+    """Append run rows to the run-log table; existing rows stay as they are."""
+    insert(runs.select(*RUN_LOG_COLUMNS, F.lit(_month(_now())).alias("logged_in")), table, mode="append")
+
+
+def _month(at: dt.datetime) -> int:
+    return at.year * 100 + at.month
+
+
+def merge_run_log(spark: SparkSession, table: str, now: dt.datetime | None = None) -> list[int]:
+    """Put the rows of each past month into one file; returns the months merged.
+
+    Every stage run appends two small files. A month is merged once it has been over for a day, when
+    no run writes to it any more, so runs may go on appending meanwhile. The log then has one file for
+    each past month, besides those of the current one. A month with a single file is left alone.
+    """
+    closed = _month((now or _now()) - dt.timedelta(days=1))
+    files = spark.table(table).where(F.col("logged_in") < closed).select("logged_in", "_metadata.file_path").distinct()
+    months = sorted(r[0] for r in files.groupBy("logged_in").count().where("count > 1").collect())
+    if months:
+        rows = spark.table(table).where(F.col("logged_in").isin(months))
+        insert(rows.repartition(len(months), "logged_in"), table, "switch", ["logged_in"], balance=False)
+    return months
 
 
 def status_rows(lines: DataFrame, line: str = "line") -> DataFrame:

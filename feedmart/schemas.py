@@ -107,6 +107,9 @@ RUN_LOG_SCHEMA = StructType(
     ]
 )
 
+#: As stored: by the month (yyyymm, UTC) in which a row was written.
+STORED_RUN_LOG_SCHEMA = StructType([*RUN_LOG_SCHEMA.fields, StructField("logged_in", IntegerType())])
+
 
 def ddl(schema: StructType) -> str:
     """Column list of a schema as SQL DDL text."""

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from feedmart.functions.dates import source_filedate
 from feedmart.plans.catalog import create_table, insert
 from feedmart.plans.runs import STEP_JSON_TO_CSV, logged_run
 from feedmart.plans.stages import validate_filedate
@@ -15,8 +18,12 @@ from feedmart.schemas import RAW_SCHEMA
 from feedmart.sources.feed import feed_listings, files_to_lines
 from feedmart.workspace import path_exists
 
-#: `load` names the batch that brought a row, so that a batch can be replayed.
-INGEST_SCHEMA = StructType([*RAW_SCHEMA.fields, StructField("file_name", StringType()), StructField("load", StringType())])
+#: `load` names the batch that brought a row, so that a batch can be replayed; `part` divides a file date.
+INGEST_SCHEMA = StructType(
+    [*RAW_SCHEMA.fields, *[StructField(name, StringType()) for name in ("file_name", "load", "part")]]
+)
+#: Rows from which on a part takes no further batches. A batch writes the part that it adds to anew.
+FULL_PART = 1_000_000
 
 
 def feed_file_stream(
@@ -49,9 +56,12 @@ def feed_file_stream(
     )
 
 
+PARTITIONS = ["filedate", "part"]
+
+
 def ensure_ingest_table(spark: SparkSession, table: str, location: str) -> None:
-    """The raw table of the incremental ingest: partitioned by filedate, then by the batch that brought the rows."""
-    create_table(spark, table, INGEST_SCHEMA, "parquet", location, ["filedate", "load"])
+    """The raw table of the incremental ingest: partitioned by filedate, then by parts of bounded size."""
+    create_table(spark, table, INGEST_SCHEMA, "parquet", location, PARTITIONS)
 
 
 def _batch(spark: SparkSession, path: str, default_date: int) -> Row:
@@ -65,6 +75,24 @@ def _batch(spark: SparkSession, path: str, default_date: int) -> Row:
     return spark.read.parquet(path).first()
 
 
+def _parts(spark: SparkSession, table: str, dates: DataFrame, stream: str, path: str) -> dict[int, str]:
+    """The part that a batch adds to, by file date; recorded at `path` before anything is written.
+
+    It is the last part that this stream opened for the date, or a new one if that is full. Streams
+    never share a part, so several may write to one table. File names give a handful of dates.
+    """
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        found = [r[0] for r in dates.distinct().collect()]
+        own = spark.table(table).where(F.col("filedate").isin(found) & F.col("part").startswith(stream))
+        last = {r.filedate: r for r in own.groupBy(*PARTITIONS).count().orderBy("part").collect()}
+        new = []
+        for day in found:
+            number = int(last[day].part.rsplit("-", 1)[1]) + (last[day]["count"] >= FULL_PART) if day in last else 0
+            new.append((day, f"{stream}-{number:06d}"))
+        spark.createDataFrame(new, "filedate int, part string").write.mode("overwrite").parquet(path)
+    return {r.filedate: r.part for r in spark.read.schema("filedate int, part string").parquet(path).collect()}
+
+
 def ingest_new(
     spark: SparkSession,
     landing: str | None,
@@ -80,10 +108,12 @@ def ingest_new(
     """Load feed files not consumed before into the raw table, then stop.
 
     Unmapped file names take `default_date`, which is recorded in the checkpoint folder when a
-    batch first runs. Each batch replaces the (filedate, load) partitions that it wrote itself,
-    so a batch replayed later, even with another `default_date`, changes nothing, and files of
-    one date arriving in different runs all stay. A date has a partition for each batch that had
-    rows for it, however many files the batch took. `files`, a stream of
+    batch first runs. A batch adds its rows to the open part of each date: it writes the part
+    anew, with the rows of other batches and its own, and then switches the table to it. So a
+    batch replayed later, even with another `default_date`, changes nothing, files of one date
+    arriving in different runs all stay, and readers never see half a batch's part. A part is closed at
+    `FULL_PART` rows: partitions grow with dates and rows, not with files or batches. Replaced
+    files stay until removed, see `catalog.unused_folders`. `files`, a stream of
     (file_name, arrived_at, value), replaces the files of the landing folder.
     """
     default_date = validate_filedate(default_date)
@@ -92,9 +122,21 @@ def ingest_new(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # The batch belongs to the stream's own session; insert() sets the overwrite mode there.
-        first = _batch(spark, f"{checkpoint.rstrip('/')}/loads/{batch_id}", default_date)
-        rows = feed_listings(files_to_lines(batch), first.day).withColumn("load", F.lit(first.load))
-        insert(rows.select(*target_cols), table, mode="dynamic", partition_cols=["filedate", "load"])
+        session, folder = batch.sparkSession, checkpoint.rstrip("/")
+        stream = _batch(session, f"{folder}/loads/0", default_date).load
+        first = _batch(session, f"{folder}/loads/{batch_id}", default_date)
+        dates = batch.select(source_filedate("file_name", first.day))
+        session.catalog.refreshTable(table)
+        parts = _parts(session, table, dates, stream, f"{folder}/parts/{batch_id}")
+        if not parts:
+            return
+        pairs = [x for day, part in parts.items() for x in (F.lit(day), F.lit(part))]
+        rows = feed_listings(files_to_lines(batch), first.day).withColumns(
+            {"load": F.lit(first.load), "part": F.try_element_at(F.create_map(*pairs), F.col("filedate"))}
+        )
+        added_to = reduce(or_, [(F.col("filedate") == day) & (F.col("part") == part) for day, part in parts.items()])
+        others = session.table(table).where(added_to & (F.col("load") != first.load))
+        insert(others.select(*target_cols).unionByName(rows.select(*target_cols)), table, "switch", PARTITIONS)
 
     def run() -> None:
         stream = files
@@ -102,7 +144,7 @@ def ingest_new(
             stream = feed_file_stream(spark, landing, archive, max_files_per_batch=max_files_per_batch)
         writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
         writer.trigger(availableNow=True).start().awaitTermination()
-        spark.catalog.recoverPartitions(table.replace("`", ""))
+        spark.catalog.refreshTable(table)
 
     if run_log_table:
         with logged_run(spark, run_log_table, STEP_JSON_TO_CSV):

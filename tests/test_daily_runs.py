@@ -120,6 +120,33 @@ def test_ingest_takes_very_old_files_and_replays_with_the_first_date(spark, tmp_
     assert found.count() == 3
 
 
+def test_ingest_adds_to_open_parts_until_they_are_full(spark, tmp_path, monkeypatch):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    name = unique_name("ingest")
+    spark.sql(f"CREATE DATABASE {name}")
+    args = dict(landing=str(landing), table=f"`{name}`.`raw`", location=f"{tmp_path}/raw", default_date=20190620)
+    monkeypatch.setattr(ingest, "FULL_PART", 4)
+    partitions = []
+    for i in range(0, 10, 2):
+        (landing / f"dump_a_{i}.json").write_text(page(i, i + 1))
+        found = ingest.ingest_new(spark, **args, checkpoint=f"{tmp_path}/check")
+        assert sorted(r.restaurant_id for r in found.collect()) == list(range(i + 2))
+        partitions.append(spark.sql(f"SHOW PARTITIONS `{name}`.`raw`").count())
+    assert partitions == [1, 1, 2, 2, 3]
+
+    # the last batch is run again, as after a stop before it was committed
+    (last,) = [p for p in (tmp_path / "check" / "commits").iterdir() if p.name == "4"]
+    last.unlink()
+    (tmp_path / "check" / "commits" / ".4.crc").unlink(missing_ok=True)
+    found = ingest.ingest_new(spark, **args, checkpoint=f"{tmp_path}/check")
+    assert sorted(r.restaurant_id for r in found.collect()) == list(range(10))
+
+    # another stream into the same table has parts of its own
+    found = ingest.ingest_new(spark, **args, checkpoint=f"{tmp_path}/other")
+    assert sorted(r.restaurant_id for r in found.collect()) == sorted([*range(10)] * 2)
+
+
 def test_snapshot_survives_empty_batches_and_unfinished_versions(spark, small):
     from feedmart.sources import tables as src
 

@@ -14,7 +14,7 @@ from feedmart.operators.dedupe import dedupe, dedupe_loads
 from feedmart.operators.history import latest_rows
 from feedmart.plans.catalog import Tables, ensure_tables, insert
 from feedmart.plans.pipeline import RunConfig, load_countries, run_pipeline
-from feedmart.plans.runs import logged_run
+from feedmart.plans.runs import logged_run, merge_run_log
 from feedmart.plans.stages import load_summary
 from feedmart.schemas import RAW_COLUMNS, RAW_SCHEMA
 from feedmart.sources import tables as src
@@ -162,6 +162,28 @@ def test_logged_run_records_success_and_failure(spark):
     ]
 
 
+def test_past_months_of_the_run_log_are_merged(spark):
+    tables = _tables(spark)
+    log = tables.run_log_table
+    for _ in range(3):
+        with logged_run(spark, log, "LOAD-RAW"):
+            pass
+    now = dt.datetime.now(dt.timezone.utc)
+    before = spark.table(log).collect()
+
+    def files() -> int:
+        return spark.table(log).select("_metadata.file_path").distinct().count()
+
+    assert files() == 6 and merge_run_log(spark, log, now) == []
+    later = now + dt.timedelta(days=40)
+    assert merge_run_log(spark, log, later) == [now.year * 100 + now.month]
+    assert files() == 1 and sorted(map(str, spark.table(log).collect())) == sorted(map(str, before))
+    assert merge_run_log(spark, log, later) == []
+    with logged_run(spark, log, "LOAD-RAW"):
+        pass
+    assert spark.table(log).count() == 8
+
+
 def test_pipeline_validates_before_running(spark):
     tables = Tables(root=scratch(), database=unique_name("v"))
     config = RunConfig(landing=scratch(), export_root=scratch() + "/x", tables=tables, run_date=20191301)
