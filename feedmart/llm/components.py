@@ -16,8 +16,9 @@ def components(links: DataFrame) -> DataFrame:
 
     Each round points larger neighbours, then smaller ones, at the least node known
     nearby, until every node hangs directly under its component's least node. Minima are
-    reduced before they are shuffled, so a node with very many links does not land in one
-    task, and every round is stored, so a lost executor repeats one round at most.
+    reduced before they are shuffled. Joined back to its minimum, a node with very many links is
+    split over tasks by adaptive execution, which must be on. Every round is stored, so a
+    lost executor repeats one round at most.
     """
     links = stored(_downward(links.select(F.col("a").alias("u"), F.col("b").alias("v"))), "links")
     before = _digest(links)

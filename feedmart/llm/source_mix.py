@@ -15,6 +15,8 @@ from feedmart.workspace import stored
 
 #: Documents of a block, about; blocks are what is dealt out to shards.
 BLOCK = 1000
+#: Words of an output shard, about, unless the number of shards is given; small mixes have 16 shards.
+SHARD_WORDS = 20_000_000
 SEED = 11
 #: Documents of a block that are weighed against each other, at most. Only rows that repeat
 #: an id can make a block much larger than BLOCK.
@@ -106,7 +108,7 @@ def plan_mix(
     id_col: str = "doc_id",
     weights: tuple[float, ...] = (5, 2, 1),
     most: int = 3,
-    shards: int = 16,
+    shards: int | None = None,
 ) -> DataFrame:
     """Say how often, and in which output shards, a mix takes each document.
 
@@ -118,6 +120,7 @@ def plan_mix(
     left of the target; in a source of several blocks, a document longer than all others of
     its block together can still leave a gap, if nearly the whole source is taken. Reruns agree.
 
+    The number of shards grows with the words, unless it is given.
     Per source, only its number of documents and words reaches the driver. Documents fall
     into blocks by a hash, so a source of any size is spread over many groups. Repeated
     rows count one by one; documents without words may be taken but add nothing.
@@ -128,6 +131,7 @@ def plan_mix(
         row.alias("row"), F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("name"), F.col(size_col).alias("size")
     )
     sums = docs.groupBy("name").agg(F.count("*").alias("n"), F.sum("size").alias("size")).collect()
+    shards = shards or max(16, -(-sum(r["size"] for r in sums) // SHARD_WORDS))
     sums.sort(key=lambda r: (r["name"] is None, r["name"] or ""))
     wanted = targets([r["size"] for r in sums], [weights[i % len(weights)] for i in range(len(sums))], most)
     rows = []

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from feedmart.llm import source_mix
 from feedmart.llm.source_mix import mix_sources, nearest, plan_mix, share, targets
 
 
@@ -100,3 +101,12 @@ def test_mixed_documents(spark):
     words = sum(len((r.text or "").split()) for r in mixed.collect())
     assert abs(words - sum(len((t or "").split()) for _, t, *_ in rows)) <= 6
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_large_mixes_have_more_shards(spark, monkeypatch):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "CAST(id % 3 AS string) AS source", "10L AS size")
+    monkeypatch.setattr(source_mix, "BLOCK", 20)
+    monkeypatch.setattr(source_mix, "SHARD_WORDS", 1000)
+    found = plan_mix(docs, "size").select(F.explode("shards").alias("shard")).groupBy("shard").count().collect()
+    # 4000 documents are taken, so 100 a shard
+    assert len(found) == 40 and max(r["count"] for r in found) < 200
