@@ -22,7 +22,7 @@ from feedmart.functions.cleaning import fill_blanks, fill_nulls
 from feedmart.functions.dates import due_date, export_filedate, source_filedate
 from feedmart.functions.numbers import as_integer
 from feedmart.functions.status import format_status
-from feedmart.operators import event_logs, history, markets, reports, runlog
+from feedmart.operators import corrections, event_logs, history, markets, reports, runlog
 from feedmart.operators.dedupe import dedupe, dedupe_loads
 from feedmart.operators.filters import drop_blank, for_country_name, for_filedate
 from feedmart.operators.join import with_country
@@ -465,6 +465,11 @@ def city_cuisine_leaders(spark: SparkSession, folder: str, k: int = 10) -> DataF
     return markets.cuisine_leaders(src.listing_rows(spark, folder), k)
 
 
+def similar_restaurants(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For every restaurant, the others of its city with the most similar cuisines."""
+    return markets.similar_restaurants(src.listing_rows(spark, folder), k)
+
+
 def late_file_alerts(spark: SparkSession, folder: str, max_days: int = 2) -> DataFrame:
     """Feed files that arrived too long after the file date they carry, with their source's record."""
     return reports.late_files(src.read_table(spark, folder, "landed_files"), max_days)
@@ -522,6 +527,12 @@ def manual_correction_run(
     return spark.table(config.tables.summary_table).select(*SUMMARY_COLUMNS)
 
 
+def manual_load_plan(spark: SparkSession, folder: str, run_date: int = 20190709) -> DataFrame:
+    """File dates and countries to load again in manual mode after files were delivered again."""
+    landed = src.read_table(spark, folder, "landed_files")
+    return corrections.manual_load_plan(landed, src.country_codes(spark, folder), validate_filedate(run_date))
+
+
 def daily_new_file_runs(spark: SparkSession, folder: str, user: str = LOAD_USER, run_hour: int = 1) -> DataFrame:
     """The summary after daily runs over all deliveries, each run taking what arrived since the last.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.functions.cleaning import has_text
@@ -10,6 +10,12 @@ from feedmart.functions.numbers import as_integer, as_number
 from feedmart.operators.history import latest_rows
 
 
+def single_cuisines(text: str) -> Column:
+    """Each cuisine of a comma-separated text once, without outer spaces and tabs; empty for NULL."""
+    parts = F.transform(F.split(text, ","), lambda c: F.regexp_replace(c, r"^[ \t]+|[ \t]+\z", ""))
+    return F.coalesce(F.array_distinct(F.filter(parts, lambda c: c != "")), F.array().cast("array<string>"))
+
+
 def current_market(listings: DataFrame) -> DataFrame:
     """The current row of every restaurant with `city` filled, its `rating` and its `cuisine_list`.
 
@@ -17,7 +23,6 @@ def current_market(listings: DataFrame) -> DataFrame:
     of the comma-separated text once, without outer spaces and tabs.
     """
     rating = as_number("aggregate_rating")
-    parts = F.transform(F.split("cuisines", ","), lambda c: F.regexp_replace(c, r"^[ \t]+|[ \t]+\z", ""))
     return latest_rows(listings).select(
         "restaurant_id",
         "restaurant_name",
@@ -27,7 +32,7 @@ def current_market(listings: DataFrame) -> DataFrame:
         as_integer("votes", "bigint").alias("votes"),
         "price_range",
         "has_online_delivery",
-        F.coalesce(F.array_distinct(F.filter(parts, lambda c: c != "")), F.array().cast("array<string>")).alias("cuisine_list"),
+        single_cuisines("cuisines").alias("cuisine_list"),
     )
 
 
@@ -69,3 +74,56 @@ def cuisine_leaders(listings: DataFrame, k: int = 10) -> DataFrame:
         .where(F.col("place") <= k)
         .select("country_code", "city", "cuisine", "place", "restaurant_id", "restaurant_name", "rating", "votes")
     )
+
+
+def similar_restaurants(listings: DataFrame, k: int = 10) -> DataFrame:
+    """For every restaurant, the `k` others of its city with the most similar cuisines.
+
+    Similarity is the share of cuisines that both have among those that either has. Equally
+    similar ones come by rating, then id. Restaurants without a country, city or cuisine take no part.
+
+    Restaurants of a city that offer the same cuisines have the same neighbours, so menus (sets
+    of cuisines) are compared, not restaurants. A menu's list has one place more than asked for, as each
+    restaurant leaves itself out. At most k + 1 menus can fill it: those whose best restaurants come first.
+    """
+    city = ["country_code", "city"]
+    everyone = latest_rows(listings).where(F.col("country_code").isNotNull() & has_text("city")).select(
+        *city,
+        F.array_sort(single_cuisines("cuisines")).alias("menu"),
+        "restaurant_id",
+        "restaurant_name",
+        as_number("aggregate_rating").alias("rating"),
+    )
+    everyone = everyone.where(F.size("menu") > 0)
+    order = [F.desc_nulls_last("rating"), F.col("restaurant_id")]
+    best = everyone.withColumn("rank", F.row_number().over(Window.partitionBy(*city, "menu").orderBy(*order)))
+    best = best.where(F.col("rank") <= k + 1)
+
+    menus = best.where("rank = 1").drop("rank", "restaurant_name")
+    dishes = menus.withColumn("cuisine", F.explode("menu"))
+    own = dishes.select(*city, "cuisine", F.col("menu").alias("own_menu"))
+    common = F.count(F.lit(1))
+    pairs = own.join(dishes, [*city, "cuisine"]).groupBy(*city, "own_menu", "menu", "rating", "restaurant_id").agg(
+        (common / (F.size("own_menu") + F.size("menu") - common)).alias("similarity")
+    )
+    first = Window.partitionBy(*city, "own_menu").orderBy(F.desc("similarity"), *order)
+    near = pairs.withColumn("n", F.row_number().over(first)).where(F.col("n") <= k + 1)
+    near = near.select(*city, "own_menu", "menu", "similarity").join(best.drop("rank"), [*city, "menu"])
+    near = near.withColumn("n", F.row_number().over(first)).where(F.col("n") <= k + 1)
+    found = F.struct("n", F.col("restaurant_id").alias("id"), "restaurant_name", "similarity", "rating")
+    lists = near.groupBy(*city, F.col("own_menu").alias("menu")).agg(F.array_sort(F.collect_list(found)).alias("found"))
+
+    others = F.filter("found", lambda r: r["id"] != F.col("restaurant_id"))
+    return (
+        everyone.select(*city, "menu", "restaurant_id")
+        .join(lists, [*city, "menu"])
+        .select("restaurant_id", F.posexplode(F.slice(others, 1, k)).alias("at", "other"))
+        .select(
+            "restaurant_id",
+            (F.col("at") + 1).alias("place"),
+            F.col("other.id").alias("similar_id"),
+            F.col("other.restaurant_name").alias("similar_name"),
+            "other.similarity",
+            "other.rating",
+        )
+    )

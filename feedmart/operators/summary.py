@@ -48,6 +48,19 @@ def project_summary(
     return to_summary_layout(with_audit(with_classes(joined), at, user))
 
 
+def cleaned_rows(rows: DataFrame, dim: DataFrame, rules: str = "spec") -> DataFrame:
+    """Listing rows joined to their country, classified and with their text filled.
+
+    `country` stays as the dimension has it, and so do further columns of `rows`.
+    """
+    if rules not in RULE_SETS:
+        raise ValueError(f"rules must be one of {RULE_SETS}, not {rules!r}")
+    if rules == "spec":
+        rows = drop_blank(rows, "cuisines")
+    fill = fill_blanks if rules == "spec" else fill_nulls
+    return fill(with_classes(with_country(rows, dim)), STRING_COLUMNS)
+
+
 def build_summary(
     listings: DataFrame,
     dim: DataFrame,
@@ -64,13 +77,8 @@ def build_summary(
     Classification always reads the delivered values, before any fill. With
     `distinct=False` repeated rows are kept (for loads that deduplicate the stored table).
     """
-    if rules not in RULE_SETS:
-        raise ValueError(f"rules must be one of {RULE_SETS}, not {rules!r}")
-    rows = listings.select(*LISTING_COLUMNS, "filedate")
-    if rules == "spec":
-        rows = drop_blank(rows, "cuisines")
-    joined = with_classes(with_country(rows, dim))
+    cleaned = cleaned_rows(listings.select(*LISTING_COLUMNS, "filedate"), dim, rules)
     fill = fill_blanks if rules == "spec" else fill_nulls
-    filled = fill(joined, STRING_COLUMNS + ["country"])
+    filled = fill(cleaned, ["country"])
     laid_out = to_summary_layout(with_audit(filled, at, user))
     return dedupe(laid_out) if distinct else laid_out
