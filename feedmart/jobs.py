@@ -22,7 +22,7 @@ from feedmart.functions.cleaning import fill_blanks, fill_nulls
 from feedmart.functions.dates import due_date, export_filedate, source_filedate
 from feedmart.functions.numbers import as_integer
 from feedmart.functions.status import format_status
-from feedmart.operators import corrections, event_logs, history, markets, reports, runlog
+from feedmart.operators import corrections, event_logs, feed_schema, history, markets, reports, runlog
 from feedmart.operators.dedupe import dedupe, dedupe_loads
 from feedmart.operators.filters import drop_blank, for_country_name, for_filedate
 from feedmart.operators.join import with_country
@@ -465,6 +465,11 @@ def city_cuisine_leaders(spark: SparkSession, folder: str, k: int = 10) -> DataF
     return markets.cuisine_leaders(src.listing_rows(spark, folder), k)
 
 
+def feed_schema_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field of the feed files at any depth, with its JSON types and how often they occur."""
+    return feed_schema.schema_catalog(src.feed_lines(spark, folder))
+
+
 def similar_restaurants(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """For every restaurant, the others of its city with the most similar cuisines."""
     return markets.similar_restaurants(src.listing_rows(spark, folder), k)
