@@ -19,7 +19,8 @@ from feedmart.schemas import RAW_SCHEMA, listing_schema
 # Tab-separated text that round-trips every value: NULL is \N (text like it is escaped), '' is written quoted,
 # values holding tabs, newlines or quotes are quoted with doubled quotes, and no
 # padding is trimmed. Reading needs multiLine for values holding newlines, and a fixed
-# line separator so carriage returns inside values are kept as they are.
+# line separator so carriage returns inside values are kept as they are. Such a file is read by one task,
+# so a file holds a limited number of rows.
 TSV_WRITE_OPTIONS = {
     "sep": "\t",
     "header": "false",
@@ -31,6 +32,7 @@ TSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "lineSep": "\n",
     "encoding": "UTF-8",
+    "maxRecordsPerFile": "250000",
 }
 TSV_READ_OPTIONS = {
     "sep": "\t",
@@ -121,10 +123,14 @@ def write_partitions(
     partition_cols: Sequence[str],
     fmt: str,
     mode: str = "overwrite",
+    balance: bool = True,
 ) -> None:
-    """Write partitioned files; 'overwrite' replaces only the partitions present in `df`."""
+    """Write partitioned files; 'overwrite' replaces only the partitions present in `df`.
+
+    Rows are first gathered by `partition_cols`, unless `balance` is off as they already are.
+    """
     writer = (
-        rebalanced(df, partition_cols)
+        (rebalanced(df, partition_cols) if balance else df)
         .write.format(fmt)
         .options(**format_options(fmt))
         .partitionBy(*partition_cols)

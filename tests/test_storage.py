@@ -253,3 +253,10 @@ def test_read_feed_and_raw_from_files(spark, small, tmp_path):
     insert(rows.unionAll(rows), tables.raw_table, "dynamic", ["filedate"])
     dedupe_table(spark, tables.raw_table, ["filedate"])
     assert spark.table(tables.raw_table).count() == rows.distinct().count()
+
+
+def test_text_files_hold_a_limited_number_of_rows(spark, tmp_path):
+    """A file of this kind is read by one task."""
+    rows = spark.range(600_000).coalesce(1).selectExpr("id AS restaurant_id", "'Made-up Cafe' AS restaurant_name")
+    write_delimited(rows, str(tmp_path / "rows"))
+    assert len(list((tmp_path / "rows").glob("part-*"))) == 3
