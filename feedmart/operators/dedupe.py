@@ -20,19 +20,36 @@ def dedupe(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def dedupe_for_write(df: DataFrame, sizes: DataFrame, rows: int = ROWS_PER_TASK) -> DataFrame:
-    """Distinct rows, spread over tasks as a partitioned write needs them: one shuffle does for both.
+def _spread_for_write(df: DataFrame, content: Sequence[str], sizes: DataFrame, rows: int) -> DataFrame:
+    """Rows spread over tasks as a partitioned write needs them, those of equal `content` with the same `_task`.
 
     `sizes` has the number of rows (`count`) by the columns that the write partitions by, or by
     others that determine them. Groups of more than `rows` rows are shared out over several
-    tasks by the rows' content, so that equal rows still meet. There is at most one such group
+    tasks by the rows' content. There is at most one such group
     for every `rows` rows, so the list of them is small enough to broadcast.
     """
     by = [c for c in sizes.columns if c != "count"]
     large = sizes.where(F.col("count") > rows).select(*by, F.ceil(F.col("count") / rows).cast("int").alias("_tasks"))
     spread = df.join(F.broadcast(large), by, "left")
-    task = F.pmod(F.xxhash64(*df.columns), F.coalesce("_tasks", F.lit(1)))
-    return spread.select(*df.columns, task.alias("_task")).repartition(*by, "_task").distinct().drop("_task")
+    task = F.pmod(F.xxhash64(*content), F.coalesce("_tasks", F.lit(1)))
+    return spread.select(*df.columns, task.alias("_task")).repartition(*by, "_task")
+
+
+def dedupe_for_write(df: DataFrame, sizes: DataFrame, rows: int = ROWS_PER_TASK) -> DataFrame:
+    """Distinct rows, spread over tasks as a partitioned write needs them: one shuffle does for both.
+
+    `sizes` has the number of rows (`count`) by the columns that the write partitions by, or by
+    others that determine them.
+    """
+    return _spread_for_write(df, df.columns, sizes, rows).distinct().drop("_task")
+
+
+def dedupe_loads_for_write(
+    df: DataFrame, audit: Sequence[str], sizes: DataFrame, rows: int = ROWS_PER_TASK
+) -> DataFrame:
+    """The rows of `dedupe_loads`, spread over tasks like those of `dedupe_for_write`."""
+    content = [c for c in df.columns if c not in audit]
+    return dedupe_loads(_spread_for_write(df, content, sizes, rows), audit).drop("_task")
 
 
 def dedupe_loads(df: DataFrame, audit: Sequence[str]) -> DataFrame:

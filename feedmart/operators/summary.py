@@ -11,7 +11,7 @@ from feedmart.functions.audit import with_audit
 from feedmart.functions.cleaning import fill_blanks, fill_nulls
 from feedmart.functions.numbers import as_decimal
 from feedmart.functions.rules import cuisine_class, rating_colour_of
-from feedmart.operators.dedupe import dedupe
+from feedmart.operators.dedupe import dedupe, dedupe_for_write
 from feedmart.operators.filters import drop_blank
 from feedmart.operators.join import with_country
 from feedmart.schemas import LISTING_COLUMNS, STRING_COLUMNS, SUMMARY_COLUMNS

@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.functions.cleaning import NA
-from feedmart.operators.dedupe import dedupe_for_write
 from feedmart.operators.filters import for_country_name, for_filedate
-from feedmart.operators.summary import build_summary
+from feedmart.operators.summary import build_summary, summary_for_write
 from feedmart.plans.catalog import Tables, insert
 from feedmart.schemas import RAW_COLUMNS, SUMMARY_COLUMNS
 from feedmart.sources.export import loadable_rows
@@ -137,9 +136,7 @@ def load_summary(
     if dim.where("country_code is not null").isEmpty():
         raise ValueError("the country dimension is empty: load it before the summary")
     if filedate is None:
-        summary = build_summary(raw, dim, rules=rules, at=at, user=user, distinct=False)
-        sizes = raw.groupBy(F.col("filedate").alias("p_filedate"), "country_code").count()
-        insert(dedupe_for_write(summary, sizes), tables.summary_table, mode="replace")
+        insert(summary_for_write(raw, dim, rules, at, user), tables.summary_table, mode="replace")
         return spark.table(tables.summary_table)
     day = validate_filedate(filedate)
     slice_rows = build_summary(
