@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Rows of one stored partition that a task writes, at most about.
-ROWS_PER_TASK = 2_000_000
+#: Rows of one stored partition that go to the same task, at most about.
+ROWS_PER_TASK = 100_000
 
 
 def dedupe(df: DataFrame) -> DataFrame:
