@@ -14,10 +14,10 @@ ROWS_PER_TASK = 100_000
 def dedupe(df: DataFrame) -> DataFrame:
     """Rows equal in every column collapse to one; NULLs compare equal.
 
-    Planned as a hash aggregate with a map-side partial step, so repeats are
-    removed before the shuffle and the shuffle key is the whole row (no hot key).
+    Equal rows are first brought together, by the whole row. Otherwise each task would look for repeats in all
+    that it reads, and hold in memory every row of a file that is small only because it is compressed.
     """
-    return df.distinct()
+    return df.repartition(*df.columns).distinct()
 
 
 def _spread_for_write(df: DataFrame, content: Sequence[str], sizes: DataFrame, rows: int) -> DataFrame:

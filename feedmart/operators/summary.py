@@ -72,13 +72,25 @@ def build_summary(
     """The summary rows of every file date and country.
 
     spec:     drop blank cuisines, join, classify, fill NULL and blank text with 'NA',
-              stamp, lay out, remove repeated rows.
-    as_coded: join, classify, fill only NULLs, stamp, lay out, remove repeated rows.
+              remove repeated rows, stamp, lay out.
+    as_coded: join, classify, fill only NULLs, remove repeated rows, stamp, lay out.
     Classification always reads the delivered values, before any fill. With
     `distinct=False` repeated rows are kept (for loads that deduplicate the stored table).
     """
     cleaned = cleaned_rows(listings.select(*LISTING_COLUMNS, "filedate"), dim, rules)
     fill = fill_blanks if rules == "spec" else fill_nulls
     filled = fill(cleaned, ["country"])
-    laid_out = to_summary_layout(with_audit(filled, at, user))
-    return dedupe(laid_out) if distinct else laid_out
+    # the audit values are the same in every row, so repeats are found without them
+    return to_summary_layout(with_audit(dedupe(filled) if distinct else filled, at, user))
+
+
+def summary_for_write(
+    listings: DataFrame,
+    dim: DataFrame,
+    rules: str = "spec",
+    at: dt.datetime | str | None = None,
+    user: str | None = None,
+) -> DataFrame:
+    """The rows of `build_summary`, gathered by file date and country for a partitioned write in the same shuffle."""
+    sizes = listings.groupBy(F.col("filedate").alias("p_filedate"), "country_code").count()
+    return dedupe_for_write(build_summary(listings, dim, rules, at, user, distinct=False), sizes)
