@@ -22,6 +22,7 @@ def test_a_large_partition_is_shared_by_tasks(spark):
     "job",
     [
         jobs.cuisine_class_share,
+        jobs.load_reconciliation,
     ],
 )
 def test_repeats_are_looked_for_after_the_shuffle(spark, small, job):
