@@ -9,6 +9,7 @@ from feedmart.functions.cleaning import has_text
 from feedmart.functions.dates import export_filedate, export_token, is_calendar_date, named_filedate
 from feedmart.functions.numbers import as_decimal, as_number, is_decimal
 from feedmart.functions.rules import cuisine_class, expected_rating_text, rating_colour
+from feedmart.operators.dedupe import dedupe
 from feedmart.operators.join import unmatched_rows
 from feedmart.schemas import LISTING_COLUMNS, LISTING_TYPES, RAW_COLUMNS
 
@@ -77,10 +78,10 @@ def null_profile(listings: DataFrame) -> DataFrame:
 def duplicate_report(listings: DataFrame) -> DataFrame:
     """Per file date: rows, distinct raw rows, rows from re-sent files and source files.
 
-    Equal rows collapse first, so that both distinct counts are plain counts of groups.
+    Equal rows are brought together and collapse first, so that both distinct counts are plain counts of groups.
     """
     resent = _count_if(F.col("source_file").endswith("-resent.csv"))
-    contents = listings.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("rows"), resent.alias("resent"))
+    contents = listings.repartition(*RAW_COLUMNS).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("rows"), resent.alias("resent"))
     per_date = contents.groupBy("filedate").agg(
         F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"), F.sum("resent").alias("resent_rows")
     )
@@ -99,13 +100,11 @@ def _differs(c: str) -> Column:
 def conflicting_versions(listings: DataFrame) -> DataFrame:
     """Restaurants with more than one distinct version on one file date, and which columns differ.
 
-    Both steps aggregate map-side before their shuffle: repeated rows collapse before the
-    distinct's shuffle (keyed on the whole row), and each task sends one partial row per
-    (restaurant, date) to the comparison, so even a restaurant holding a large share of
-    the rows never lands whole in one task.
+    Repeated rows collapse first. Each task then sends one partial row per (restaurant, date) to the
+    comparison, so even a restaurant holding a large share of the rows never lands whole in one task.
     """
     keyed = listings.where(F.col("restaurant_id").isNotNull()).select(*RAW_COLUMNS)
-    versions = keyed.distinct()
+    versions = dedupe(keyed)
     others = [c for c in LISTING_COLUMNS if c != "restaurant_id"]
     grouped = versions.groupBy("restaurant_id", "filedate").agg(
         F.count(F.lit(1)).alias("versions"),

@@ -26,6 +26,7 @@ def test_a_large_partition_is_shared_by_tasks(spark):
         jobs.rating_colour_counts,
         jobs.summary_partition_counts,
         jobs.summary_partition_drift,
+        jobs.duplicate_load_report,
     ],
 )
 def test_repeats_are_looked_for_after_the_shuffle(spark, small, job):
